@@ -139,5 +139,14 @@ def discovered_repository_stars(spark: SparkSession, location: str) -> DataFrame
 
 
 def reference_sql() -> dict[str, str]:
-    """DuckDB statements of the queries whose result SQL can state, keyed by query name."""
-    return {}
+    """DuckDB statements of the queries whose result SQL can state, keyed by query name.
+
+    Each reads the raw tables as views named after them.
+    """
+    from synclens.plans import links_sql, monitoring_sql, stars_sql
+    out = {}
+    for module in (monitoring_sql, stars_sql, links_sql):
+        for name, value in vars(module).items():
+            if name.isupper() and not name.startswith("_") and name != "PREFIX":
+                out[name.lower()] = value
+    return out
