@@ -61,3 +61,8 @@ def to_double(text: Column) -> Column:
 
 def is_integer_text(text: Column) -> Column:
     return text.rlike(INTEGER_TEXT)
+
+
+def not_json(text: Column) -> Column:
+    """True when non-NULL text is not a valid JSON document of any shape."""
+    return text.isNotNull() & F.try_parse_json(text).isNull()

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from synclens.plans import links, monitoring, stars, staging
+from synclens.plans import links, monitoring, reports, stars, staging
 from synclens.sources.tables import read_source
 
 
+# The four tables a route-level report reads.
+_ROUTE_TABLES = ("jobs", "attempts", "connections", "actors")
+
+
 def _t(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
     return [read_source(spark, location, n) for n in names]
 
@@ -143,10 +147,93 @@ def reference_sql() -> dict[str, str]:
 
     Each reads the raw tables as views named after them.
     """
-    from synclens.plans import links_sql, monitoring_sql, stars_sql
+    from synclens.plans import links_sql, monitoring_sql, reports_sql, stars_sql
     out = {}
-    for module in (monitoring_sql, stars_sql, links_sql):
+    for module in (monitoring_sql, stars_sql, links_sql, reports_sql):
         for name, value in vars(module).items():
             if name.isupper() and not name.startswith("_") and name != "PREFIX":
                 out[name.lower()] = value
     return out
+
+
+# --- monitoring reports --------------------------------------------------------------------
+
+def latest_attempt_versions(spark: SparkSession, location: str) -> DataFrame:
+    return reports.latest_attempt_versions(*_t(spark, location, "attempts"))
+
+
+def latest_job_versions(spark: SparkSession, location: str) -> DataFrame:
+    return reports.latest_job_versions(*_t(spark, location, "jobs"))
+
+
+def sync_success_latest(spark: SparkSession, location: str) -> DataFrame:
+    return reports.sync_success_latest(*_t(spark, location, *_ROUTE_TABLES))
+
+
+def sync_success_by_connection(spark: SparkSession, location: str) -> DataFrame:
+    return reports.sync_success_by_connection(*_t(spark, location, *_ROUTE_TABLES))
+
+
+def checkpoint_stats_by_route(spark: SparkSession, location: str) -> DataFrame:
+    return reports.checkpoint_stats_by_route(*_t(spark, location, *_ROUTE_TABLES))
+
+
+def route_duration_percentiles(spark: SparkSession, location: str) -> DataFrame:
+    return reports.route_duration_percentiles(*_t(spark, location, *_ROUTE_TABLES))
+
+
+def retry_profile(spark: SparkSession, location: str) -> DataFrame:
+    return reports.retry_profile(*_t(spark, location, *_ROUTE_TABLES))
+
+
+def failure_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return reports.failure_breakdown(*_t(spark, location, "attempts", "jobs", "connections",
+                                         "actors"))
+
+
+def connection_schedules(spark: SparkSession, location: str) -> DataFrame:
+    return reports.connection_schedules(*_t(spark, location, "connections"))
+
+
+def schedule_adherence_daily(spark: SparkSession, location: str) -> DataFrame:
+    return reports.schedule_adherence_daily(*_t(spark, location, "jobs", "connections"))
+
+
+def daily_active_connections_approx(spark: SparkSession, location: str) -> DataFrame:
+    return reports.daily_active_connections_approx(*_t(spark, location, "attempts", "jobs"))
+
+
+def workspace_sync_daily(spark: SparkSession, location: str) -> DataFrame:
+    return reports.workspace_sync_daily(*_t(spark, location, *_ROUTE_TABLES))
+
+
+def stale_connections(spark: SparkSession, location: str) -> DataFrame:
+    return reports.stale_connections(*_t(spark, location, "connections", "jobs", "attempts"))
+
+
+def sync_volume_by_connection_daily(spark: SparkSession, location: str) -> DataFrame:
+    return reports.sync_volume_by_connection_daily(*_t(spark, location, "jobs", "attempts"))
+
+
+def failure_streaks(spark: SparkSession, location: str) -> DataFrame:
+    return reports.failure_streaks(*_t(spark, location, "jobs"))
+
+
+def late_attempt_updates(spark: SparkSession, location: str) -> DataFrame:
+    return reports.late_attempt_updates(*_t(spark, location, "attempts"))
+
+
+def attempt_json_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    return reports.attempt_json_quarantine(*_t(spark, location, "attempts"))
+
+
+def invalid_job_scopes(spark: SparkSession, location: str) -> DataFrame:
+    return reports.invalid_job_scopes(*_t(spark, location, "jobs"))
+
+
+def jobs_without_attempts(spark: SparkSession, location: str) -> DataFrame:
+    return reports.jobs_without_attempts(*_t(spark, location, "jobs", "attempts"))
+
+
+def orphan_attempts(spark: SparkSession, location: str) -> DataFrame:
+    return reports.orphan_attempts(*_t(spark, location, "attempts", "jobs"))
