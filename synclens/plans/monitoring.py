@@ -149,14 +149,15 @@ def attempt_facts(attempts: DataFrame, jobs: DataFrame, days: int = LOOKBACK_DAY
     return attempt_facts_from_staged(stage_attempts(attempts), stage_jobs(jobs), days)
 
 
-def route_names(connections: DataFrame, actors: DataFrame) -> DataFrame:
+def route_names_from_staged(staged_connections: DataFrame,
+                            staged_connectors: DataFrame) -> DataFrame:
     """One row per connection: its endpoint connector names and route label.
 
     Built once from the two small dimension tables so that the large job table joins a
     single pre-resolved dimension instead of three tables.
     """
-    conn = stage_connections(connections).select("connection_id", "source_id", "destination_id")
-    names = stage_connectors(actors).select("connector_id", "connector_name")
+    conn = staged_connections.select("connection_id", "source_id", "destination_id")
+    names = staged_connectors.select("connector_id", "connector_name")
     src = names.select(F.col("connector_id").alias("source_id"),
                        F.col("connector_name").alias("source_connector_name"))
     dst = names.select(F.col("connector_id").alias("destination_id"),
@@ -167,6 +168,11 @@ def route_names(connections: DataFrame, actors: DataFrame) -> DataFrame:
                     .alias("source2destination_name")))
 
 
+def route_names(connections: DataFrame, actors: DataFrame) -> DataFrame:
+    """``route_names_from_staged`` over the raw connections and actors."""
+    return route_names_from_staged(stage_connections(connections), stage_connectors(actors))
+
+
 SYNC_STATUS_COLUMNS = (
     "sync_unique_key", "status", "volume_rows", "volume_mb", "source_connector_name",
     "destination_connector_name", "sync_started", "sync_updated", "job_id", "config_type",
@@ -180,25 +186,33 @@ SYNC_STATUS_COLUMNS = (
     "attempt_succeeded", "source2destination_name")
 
 
+def sync_status_from_staged(staged_jobs: DataFrame, staged_attempts: DataFrame,
+                            facts: DataFrame, staged_connections: DataFrame,
+                            staged_connectors: DataFrame) -> DataFrame:
+    """``sync_status`` rows plus the job's ``connection_id`` from staged tables and the
+    attempt fact table."""
+    j = staged_jobs.select("job_id", "connection_id", "status",
+                           F.col("created_at").alias("sync_started"),
+                           F.col("updated_at").alias("sync_updated"))
+    a = staged_attempts.select(F.col("job_id").alias("_a_job_id"), "sync_unique_key",
+                               "volume_rows", "volume_mb")
+    m = facts.drop("connection_id", "dt").withColumnRenamed("sync_unique_key", "_m_key")
+    routes = route_names_from_staged(staged_connections, staged_connectors)
+    out = (j.join(a, j["job_id"] == a["_a_job_id"], "left")
+           .join(routes, "connection_id", "left")
+           .join(m, F.col("sync_unique_key") == m["_m_key"], "left"))
+    return out.select(*[(m["job_id"] if c == "job_id" else F.col(c)) for c in SYNC_STATUS_COLUMNS],
+                      "connection_id")
+
+
 def sync_status_with_connection(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
                                 actors: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """``sync_status`` plus the job's ``connection_id`` and the duration in microseconds
-    (``_duration_us``), for aggregations that need exact sums or a per-connection key."""
+    """``sync_status`` plus the job's ``connection_id``, for reports keyed by connection."""
     sj = stage_jobs(jobs)
     sa = stage_attempts(attempts)
     facts = attempt_facts_from_staged(sa, sj, days)
-    j = sj.select("job_id", "connection_id", "status", F.col("created_at").alias("sync_started"),
-                  F.col("updated_at").alias("sync_updated"))
-    a = sa.select(F.col("job_id").alias("_a_job_id"), "sync_unique_key", "volume_rows",
-                  "volume_mb")
-    m = facts.drop("connection_id", "dt").withColumnRenamed("sync_unique_key", "_m_key") \
-        .withColumn("_duration_us", micros_between("event_at", "ended_at"))
-    routes = route_names(connections, actors)
-    out = (j.join(a, j["job_id"] == a["_a_job_id"], "left")
-           .join(routes, "connection_id", "left")
-           .join(m, F.col("sync_unique_key") == m["_m_key"], "left"))
-    return out.select(*[(m["job_id"] if c == "job_id" else F.col(c)) for c in SYNC_STATUS_COLUMNS],
-                      "connection_id", "_duration_us")
+    return sync_status_from_staged(sj, sa, facts, stage_connections(connections),
+                                   stage_connectors(actors))
 
 
 def sync_status(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
@@ -221,8 +235,9 @@ MEASURE_COLUMNS = (
 def reliability_measures() -> list[Column]:
     """The ten measures of the reliability marts over ``sync_status`` rows.
 
-    Flags that are NULL count as false.  The duration is summed in whole microseconds so
-    that the total does not depend on the order rows are added in.
+    Flags that are NULL count as false.  The duration is summed in whole microseconds (from
+    the row's ``event_at`` and ``ended_at``) so that the total does not depend on the order
+    rows are added in.
     """
     total = F.count(F.lit(1))
     ok = F.count_if(F.col("attempt_succeeded"))
@@ -235,27 +250,34 @@ def reliability_measures() -> list[Column]:
         (ok * F.lit(100.0) / total).alias("success_rate"),
         (first * F.lit(100.0) / total).alias("success_rate_first_attempt"),
         F.count_if(F.col("attempt_running")).alias("attempt_running"),
-        (F.sum("_duration_us") / F.lit(1e6)).alias("sum_attempt_duration"),
+        (F.sum(micros_between("event_at", "ended_at")) / F.lit(1e6))
+        .alias("sum_attempt_duration"),
         F.sum("volume_rows").cast("bigint").alias("sum_volume_rows"),
         F.sum("volume_mb").alias("sum_volume_mb"),
     ]
 
 
 def success_by(status_rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """The ten reliability measures per group of ``sync_status_with_connection`` rows."""
+    """The ten reliability measures per group of ``sync_status`` rows."""
     return status_rows.groupBy(*keys).agg(*reliability_measures())
 
 
+def sync_success_from_status(status_rows: DataFrame) -> DataFrame:
+    return success_by(status_rows, "source2destination_name")
+
+
+def sync_success_daily_from_status(status_rows: DataFrame) -> DataFrame:
+    return success_by(status_rows, "source2destination_name",
+                      F.to_date("sync_updated").alias("sync_updated"))
+
+
 def sync_success(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
                  actors: DataFrame) -> DataFrame:
     """Ten reliability and volume measures per source->destination route (NULL one group)."""
-    return success_by(sync_status_with_connection(jobs, attempts, connections, actors),
-                      "source2destination_name")
+    return sync_success_from_status(sync_status(jobs, attempts, connections, actors))
 
 
 def sync_success_daily(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
                        actors: DataFrame) -> DataFrame:
     """The same measures per route and calendar day of the job's last update."""
-    rows = sync_status_with_connection(jobs, attempts, connections, actors)
-    return success_by(rows, "source2destination_name",
-                      F.to_date("sync_updated").alias("sync_updated"))
+    return sync_success_daily_from_status(sync_status(jobs, attempts, connections, actors))

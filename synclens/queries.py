@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from synclens.plans import links, monitoring, reports, stars, staging
+from synclens.plans import ingest, links, monitoring, refresh, reports, stars, staging
+from synclens.session import new_location
+from synclens.sources import io
+from synclens.sources.io import replace_table
+from synclens.sources.schemas import MONITORING_TABLES, RAW_SCHEMAS
 from synclens.sources.tables import read_source
 
 
@@ -147,9 +151,9 @@ def reference_sql() -> dict[str, str]:
 
     Each reads the raw tables as views named after them.
     """
-    from synclens.plans import links_sql, monitoring_sql, reports_sql, stars_sql
+    from synclens.plans import ingest_sql, links_sql, monitoring_sql, reports_sql, stars_sql
     out = {}
-    for module in (monitoring_sql, stars_sql, links_sql, reports_sql):
+    for module in (monitoring_sql, stars_sql, links_sql, reports_sql, ingest_sql):
         for name, value in vars(module).items():
             if name.isupper() and not name.startswith("_") and name != "PREFIX":
                 out[name.lower()] = value
@@ -237,3 +241,85 @@ def jobs_without_attempts(spark: SparkSession, location: str) -> DataFrame:
 
 def orphan_attempts(spark: SparkSession, location: str) -> DataFrame:
     return reports.orphan_attempts(*_t(spark, location, "attempts", "jobs"))
+
+
+# --- star loading --------------------------------------------------------------------------
+
+def _listed_repositories(spark: SparkSession, location: str) -> DataFrame:
+    return links.discovered_names(discover_repositories(spark, location))
+
+
+def star_records_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.star_quarantine(ingest.parse_star_records(
+        *_t(spark, location, "star_records")))
+
+
+def star_cursor_increment(spark: SparkSession, location: str) -> DataFrame:
+    records, history = _t(spark, location, "star_records", "stargazers")
+    valid = ingest.valid_stars(ingest.parse_star_records(records))
+    return ingest.cursor_increment(valid, ingest.repository_cursors(history)).select(
+        "record_id", "repository", "user_id", "starred_at")
+
+
+def star_append_dedup(spark: SparkSession, location: str) -> DataFrame:
+    records, history = _t(spark, location, "star_records", "stargazers")
+    valid = ingest.valid_stars(ingest.parse_star_records(records))
+    path = new_location(spark, "star_append_dedup")
+    replace_table(ingest.append_dedup(history, valid), path)
+    return spark.read.parquet(path)
+
+
+def star_user_normalize(spark: SparkSession, location: str) -> DataFrame:
+    valid = ingest.valid_stars(ingest.parse_star_records(*_t(spark, location, "star_records")))
+    root = new_location(spark, "star_user_normalize")
+    replace_table(ingest.star_parents(valid), f"{root}/stars")
+    replace_table(ingest.star_users(valid), f"{root}/star_users")
+    return spark.read.parquet(f"{root}/star_users")
+
+
+def star_sync_ingest(spark: SparkSession, location: str) -> DataFrame:
+    records, history = _t(spark, location, "star_records", "stargazers")
+    paths = ingest.load_stars(spark, records, history, _listed_repositories(spark, location),
+                              new_location(spark, "star_sync_ingest"))
+    return spark.read.parquet(paths["stargazers"])
+
+
+def replay_increments(spark: SparkSession, location: str) -> DataFrame:
+    records, history = _t(spark, location, "star_records", "stargazers")
+    path = ingest.replay_by_day(spark, records, history, _listed_repositories(spark, location),
+                                new_location(spark, "replay_increments"))
+    return spark.read.parquet(path)
+
+
+def stars_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return refresh.refresh_stars(spark, location, new_location(spark, "stars_refresh"))
+
+
+def monitoring_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return refresh.refresh_monitoring(spark, location, new_location(spark, "monitoring_refresh"))
+
+
+# --- export, replication and layout --------------------------------------------------------
+
+def snapshot_export(spark: SparkSession, location: str) -> DataFrame:
+    path = new_location(spark, "snapshot_export")
+    io.export_csv(read_source(spark, location, "attempts"), path)
+    return io.import_csv(spark, path, RAW_SCHEMAS["attempts"])
+
+
+def catalog_replicate(spark: SparkSession, location: str) -> DataFrame:
+    tables = {n: read_source(spark, location, n) for n in MONITORING_TABLES}
+    return io.replicate(spark, tables, new_location(spark, "catalog_replicate"))
+
+
+def table_replace(spark: SparkSession, location: str) -> DataFrame:
+    target = new_location(spark, "table_replace")
+    io.replace_table(read_source(spark, location, "stargazer_users"), target)
+    return spark.read.parquet(target)
+
+
+def partitioned_attempt_facts(spark: SparkSession, location: str) -> DataFrame:
+    facts = attempt_facts(spark, location)
+    path = new_location(spark, "partitioned_attempt_facts")
+    io.write_partitioned(facts, path, "dt", ("job_id", "attempt_id"))
+    return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
