@@ -91,11 +91,13 @@ def distinct_except(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
     return df.drop(*ignore).distinct()
 
 
-def lookback_join(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str,
-                  days: int = 4) -> DataFrame:
-    """Inner join on ``key`` keeping right rows whose day is on or after the left row's day
-    minus ``days``.  Planned as an equi-join on ``key`` with a residual filter."""
-    cond = (left[key] == right[key]) & (right[right_day] >= F.date_sub(left[left_day], days))
+def lookback_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                  left_day: str, right_day: str, days: int = 4) -> DataFrame:
+    """Inner join on ``left_key = right_key`` keeping right rows whose day is on or after
+    the left row's day minus ``days`` (NULL days never match).  Planned as an equi-join
+    with a residual filter.  Column names must differ between the two sides."""
+    cond = (F.col(left_key) == F.col(right_key)) & (
+        F.col(right_day) >= F.date_sub(F.col(left_day), days))
     return left.join(right, cond, "inner")
 
 

@@ -164,10 +164,16 @@ def load_stars(spark: SparkSession, records: DataFrame, history: DataFrame,
 
 
 def replay_by_day(spark: SparkSession, records: DataFrame, history: DataFrame,
-                  repositories: DataFrame | None, target: str, start: str = START) -> str:
+                  repositories: DataFrame | None, target: str, start: str = START,
+                  moving_cursor: bool = False) -> str:
     """Apply the star load one landing day at a time, in date order, each step reading
     the history snapshot the previous step wrote.  Returns the final snapshot's path.
 
+    By default every step uses the cursors of the history the replay started from, so the
+    result equals one full load of all records however they are split into days.  With
+    ``moving_cursor`` each step takes its cursors from the snapshot it reads; a late star
+    older than a star taken on an earlier day is then not loaded.
+
     Records are parsed once and written partitioned by landing day, so each step reads
     only its own day.  The list of days is bounded by the landing period.
     """
@@ -184,10 +190,14 @@ def replay_by_day(spark: SparkSession, records: DataFrame, history: DataFrame,
         repositories.select("repository").distinct().write.mode("overwrite").parquet(listed_path)
         listed = spark.read.parquet(listed_path)
     current = history.select(*STAR_KEY, "starred_at")
+    cursors_path = f"{root}/cursors"
+    repository_cursors(current).write.mode("overwrite").parquet(cursors_path)
+    initial_cursors = spark.read.parquet(cursors_path)
     path = None
     for i, day in enumerate(days):
         batch = valid_stars(landed.where(F.col("landing_day") == F.lit(day)))
-        taken = cursor_increment(batch, repository_cursors(current), start, listed)
+        cursors = repository_cursors(current) if moving_cursor else initial_cursors
+        taken = cursor_increment(batch, cursors, start, listed)
         path = f"{root}/history/step={i:05d}"
         append_dedup(current, taken).write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)

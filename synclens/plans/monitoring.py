@@ -68,11 +68,12 @@ def attempt_job_lookback(attempt_versions: DataFrame, job_versions: DataFrame,
                          days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each attempt version with every job version of its job updated no more than ``days``
     days before the attempt's day, or any time after."""
-    a = attempt_versions.select("sync_unique_key", "job_id", F.col("dt").alias("attempt_dt"))
+    a = attempt_versions.select("sync_unique_key", F.col("job_id").alias("_a_job_id"),
+                                F.col("dt").alias("attempt_dt"))
     j = job_versions.select("job_id", F.col("dt").alias("job_dt"),
                             F.col("status").alias("job_status"))
-    return lookback_join(a, j, "job_id", "attempt_dt", "job_dt", days).select(
-        "sync_unique_key", a["job_id"], "attempt_dt", "job_dt", "job_status")
+    return lookback_join(a, j, "_a_job_id", "job_id", "attempt_dt", "job_dt", days).select(
+        "sync_unique_key", "job_id", "attempt_dt", "job_dt", "job_status")
 
 
 ATTEMPT_FACT_COLUMNS = (
@@ -98,40 +99,41 @@ def outcome_flags(status: Column, attempt_number: Column) -> dict[str, Column]:
 
 def attempt_facts_from_staged(staged_attempts: DataFrame, staged_jobs: DataFrame,
                               days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Attempt fact table from staged attempts and jobs (see ``attempt_facts``)."""
+    """Attempt fact table from staged attempts and jobs (see ``attempt_facts``).
+
+    The job side's columns are renamed before the joins, so inputs that share lineage
+    (for example a table filtered by a frame derived from itself) resolve unambiguously.
+    """
     versions = distinct_attempts(staged_attempts)
-    latest = latest_failure_per_attempt(staged_attempts)
+    latest = latest_failure_per_attempt(staged_attempts).select(
+        F.col("sync_unique_key").alias("_f_key"), F.col("job_id").alias("_f_job_id"),
+        F.col("attempt_id").alias("_f_attempt_id"), F.col("dt").alias("_f_dt"),
+        "failure_reasons")
     jobs = distinct_jobs(staged_jobs).select(
-        "job_id", "connection_id", "config_type", F.col("dt").alias("_job_dt"),
+        F.col("job_id").alias("_j_job_id"), F.col("connection_id").alias("_j_connection_id"),
+        F.col("config_type").alias("_j_config_type"), F.col("dt").alias("_j_dt"),
         F.col("created_at").alias("jobs_created_at"),
         F.col("cpu_request").alias("jobs_cpu_request"),
         F.col("memory_request").alias("jobs_memory_request"),
         F.col("source_docker_image").alias("jobs_source_docker_image"),
         F.col("destination_docker_image").alias("jobs_destination_docker_image"))
-    a = versions.alias("a")
-    f = latest.alias("f")
-    with_failure = a.join(
-        f, [F.col("a.job_id") == F.col("f.job_id"), F.col("a.attempt_id") == F.col("f.attempt_id"),
-            F.col("a.sync_unique_key") == F.col("f.sync_unique_key"),
-            F.col("a.dt") == F.col("f.dt")], "left"
-    ).select("a.*", F.col("f.failure_reasons"))
-    joined = lookback_join(with_failure, jobs, "job_id", "dt", "_job_dt", days)
-    status, number = with_failure["status"], with_failure["attempt_id"]
+    with_failure = versions.join(
+        latest, (F.col("job_id") == F.col("_f_job_id"))
+        & (F.col("attempt_id") == F.col("_f_attempt_id"))
+        & (F.col("sync_unique_key") == F.col("_f_key")) & (F.col("dt") == F.col("_f_dt")),
+        "left")
+    joined = lookback_join(with_failure, jobs, "job_id", "_j_job_id", "dt", "_j_dt", days)
+    status, number = F.col("status"), F.col("attempt_id")
     cols = {
-        "sync_unique_key": with_failure["sync_unique_key"],
-        "connection_id": jobs["connection_id"],
-        "job_id": jobs["job_id"],
-        "config_type": jobs["config_type"],
-        "dt": with_failure["dt"],
-        "event_at": with_failure["created_at"],
-        "ended_at": with_failure["ended_at"],
-        "standard_sync_summary": with_failure["standard_sync_summary"],
-        "attempt_volume_mb": with_failure["volume_mb"],
-        "attempt_volume_rows": with_failure["volume_rows"],
-        "failure_reasons": with_failure["failure_reasons"],
+        "connection_id": F.col("_j_connection_id"),
+        "job_id": F.col("_j_job_id"),
+        "config_type": F.col("_j_config_type"),
+        "event_at": F.col("created_at"),
+        "attempt_volume_mb": F.col("volume_mb"),
+        "attempt_volume_rows": F.col("volume_rows"),
         "attempt_id": ordinal(number),
-        "attempt_ended": with_failure["ended_at"].isNotNull(),
-        "attempt_duration": seconds_between(with_failure["created_at"], with_failure["ended_at"]),
+        "attempt_ended": F.col("ended_at").isNotNull(),
+        "attempt_duration": seconds_between(F.col("created_at"), F.col("ended_at")),
         **outcome_flags(status, number),
     }
     return joined.select(*[(cols[c] if c in cols else F.col(c)).alias(c)
@@ -191,18 +193,17 @@ def sync_status_from_staged(staged_jobs: DataFrame, staged_attempts: DataFrame,
                             staged_connectors: DataFrame) -> DataFrame:
     """``sync_status`` rows plus the job's ``connection_id`` from staged tables and the
     attempt fact table."""
-    j = staged_jobs.select("job_id", "connection_id", "status",
+    j = staged_jobs.select(F.col("job_id").alias("_j_job_id"), "connection_id", "status",
                            F.col("created_at").alias("sync_started"),
                            F.col("updated_at").alias("sync_updated"))
     a = staged_attempts.select(F.col("job_id").alias("_a_job_id"), "sync_unique_key",
                                "volume_rows", "volume_mb")
     m = facts.drop("connection_id", "dt").withColumnRenamed("sync_unique_key", "_m_key")
     routes = route_names_from_staged(staged_connections, staged_connectors)
-    out = (j.join(a, j["job_id"] == a["_a_job_id"], "left")
+    out = (j.join(a, F.col("_j_job_id") == F.col("_a_job_id"), "left")
            .join(routes, "connection_id", "left")
-           .join(m, F.col("sync_unique_key") == m["_m_key"], "left"))
-    return out.select(*[(m["job_id"] if c == "job_id" else F.col(c)) for c in SYNC_STATUS_COLUMNS],
-                      "connection_id")
+           .join(m, F.col("sync_unique_key") == F.col("_m_key"), "left"))
+    return out.select(*SYNC_STATUS_COLUMNS, "connection_id")
 
 
 def sync_status_with_connection(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
