@@ -58,16 +58,33 @@ CSV_OPTIONS = {
 }
 
 
+# Text that is the NULL marker followed by zero or more underscores.  On export such text
+# gets one more underscore and on import loses one, so a stored value equal to the marker
+# survives and only the bare marker reads as NULL.
+_MARKED = r"\A\\N_*\z"
+_ESCAPED = r"\A\\N_+\z"
+
+
+def _map_text(df: DataFrame, pattern: str, change) -> DataFrame:
+    cols = [F.when(F.col(f.name).rlike(pattern), change(F.col(f.name)))
+            .otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in df.schema.fields]
+    return df.select(*cols)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Snapshot a table, JSON text included, as a CSV folder."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    escaped = _map_text(df, _MARKED, lambda c: F.concat(c, F.lit("_")))
+    escaped.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def import_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load a CSV snapshot with a declared schema; a malformed record fails the read."""
     read_opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("quoteAll", "emptyValue")}
-    return (spark.read.schema(schema).options(**read_opts).option("emptyValue", "")
-            .option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.schema(schema).options(**read_opts).option("emptyValue", "")
+           .option("mode", "FAILFAST").csv(path))
+    return _map_text(raw, _ESCAPED, lambda c: F.substring(c, F.lit(1), F.length(c) - 1))
 
 
 def replicate(spark: SparkSession, tables: Mapping[str, DataFrame], destination: str,
