@@ -124,13 +124,15 @@ def ordered_join(df: DataFrame, keys: Sequence[str], value: str, order: str, sep
                  limit: int | None = None, name: str = "joined") -> DataFrame:
     """Per group, the ``value``s in ``order`` joined with ``sep``; at most ``limit`` of them.
 
-    The list is built per group and is bounded by the group's own row, for example the
-    anchors of one page.
+    With ``limit`` the rows are first ranked per group and cut to the first ``limit``, so
+    the list collected per group never holds more than ``limit`` items; the rank window
+    and the aggregation share one shuffle on ``keys``.
     """
+    if limit is not None:
+        w = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order))
+        df = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit)
     items = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"),
                                                  F.col(value).alias("v"))))
-    if limit is not None:
-        items = F.slice(items, 1, limit)
     return df.groupBy(*keys).agg(F.array_join(F.transform(items, lambda x: x["v"]), sep)
                                  .alias(name))
 

@@ -103,7 +103,14 @@ def attempt_facts_from_staged(staged_attempts: DataFrame, staged_jobs: DataFrame
 
     The job side's columns are renamed before the joins, so inputs that share lineage
     (for example a table filtered by a frame derived from itself) resolve unambiguously.
+
+    Attempts and jobs are each shuffled once by ``job_id``.  Every later key (the distinct
+    versions, the newest-failure groups, the failure join and the lookback join) contains
+    ``job_id``, so they all reuse that layout instead of shuffling whole rows again; a job
+    id holds only its own few versions, so the layout is free of hot keys.
     """
+    staged_attempts = staged_attempts.repartition("job_id")
+    staged_jobs = staged_jobs.repartition("job_id")
     versions = distinct_attempts(staged_attempts)
     latest = latest_failure_per_attempt(staged_attempts).select(
         F.col("sync_unique_key").alias("_f_key"), F.col("job_id").alias("_f_job_id"),

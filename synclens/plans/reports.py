@@ -139,6 +139,36 @@ def failure_breakdown(attempts: DataFrame, jobs: DataFrame, connections: DataFra
         F.count(F.lit(1)).alias("failed_attempts"), F.count_distinct("job_id").alias("jobs"))
 
 
+# --- catalogue use -----------------------------------------------------------------------
+
+def connector_usage(definitions: DataFrame, actors: DataFrame, connections: DataFrame) -> DataFrame:
+    """Per catalogue connector, including unused ones: configured actors, live actors, and
+    connections whose source or destination is one of those actors.
+
+    Connections are resolved to a definition through the actor table (one row per actor
+    id, so the join is many-to-one) and counted per definition before joining the catalogue.
+    """
+    a = actors.select(F.col("id").alias("actor_id"), "actor_definition_id", "tombstone")
+    per_def = a.groupBy("actor_definition_id").agg(
+        F.count(F.lit(1)).alias("actors"),
+        F.count_if(~F.coalesce(F.col("tombstone"), F.lit(False))).alias("live_actors"))
+
+    def endpoint_counts(column: str, name: str) -> DataFrame:
+        ends = connections.select(F.col(column).alias("actor_id")).join(a, "actor_id")
+        return ends.groupBy("actor_definition_id").agg(F.count(F.lit(1)).alias(name))
+
+    d = definitions.select(F.col("id").alias("actor_definition_id"),
+                           F.col("name").alias("connector_name"))
+    out = (d.join(per_def, "actor_definition_id", "left")
+           .join(endpoint_counts("source_id", "source_connections"), "actor_definition_id", "left")
+           .join(endpoint_counts("destination_id", "destination_connections"),
+                 "actor_definition_id", "left"))
+    counts = ["actors", "live_actors", "source_connections", "destination_connections"]
+    return out.select(F.col("actor_definition_id").alias("connector_definition_id"),
+                      "connector_name",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 # --- schedules and activity --------------------------------------------------------------
 
 # Runs per day of one schedule unit, by time unit.

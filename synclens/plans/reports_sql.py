@@ -188,3 +188,19 @@ where id not in (select job_id from attempts)"""
 ORPHAN_ATTEMPTS = """
 select id, min(job_id) as job_id, count(*) as versions from attempts
 where job_id not in (select id from jobs) group by id"""
+
+CONNECTOR_USAGE = """
+with a as (select id, actor_definition_id, tombstone from actors),
+per as (select actor_definition_id, count(*) as actors,
+               count(*) filter (where tombstone is not true) as live_actors
+        from a group by 1),
+src as (select a.actor_definition_id, count(*) as n from connections c
+        join a on a.id = c.source_id group by 1),
+dst as (select a.actor_definition_id, count(*) as n from connections c
+        join a on a.id = c.destination_id group by 1)
+select d.id as connector_definition_id, d.name as connector_name,
+  coalesce(per.actors, 0) as actors, coalesce(per.live_actors, 0) as live_actors,
+  coalesce(src.n, 0) as source_connections, coalesce(dst.n, 0) as destination_connections
+from actor_definitions d left join per on per.actor_definition_id = d.id
+left join src on src.actor_definition_id = d.id
+left join dst on dst.actor_definition_id = d.id"""

@@ -195,6 +195,11 @@ def failure_breakdown(spark: SparkSession, location: str) -> DataFrame:
                                          "actors"))
 
 
+def connector_usage(spark: SparkSession, location: str) -> DataFrame:
+    return reports.connector_usage(*_t(spark, location, "actor_definitions", "actors",
+                                       "connections"))
+
+
 def connection_schedules(spark: SparkSession, location: str) -> DataFrame:
     return reports.connection_schedules(*_t(spark, location, "connections"))
 
