@@ -66,3 +66,17 @@ def is_integer_text(text: Column) -> Column:
 def not_json(text: Column) -> Column:
     """True when non-NULL text is not a valid JSON document of any shape."""
     return text.isNotNull() & F.try_parse_json(text).isNull()
+
+
+def json_value(col: Column | str, path: str | list[str | int], dtype: T.DataType | str,
+               strict: bool = True) -> Column:
+    """Text at a key path cast to ``dtype``.  With ``strict`` a value that does not cast
+    fails the query (ANSI cast); otherwise it becomes NULL."""
+    parts = [path] if isinstance(path, (str, int)) else list(path)
+    text = json_text(col, *parts)
+    return text.cast(dtype) if strict else text.try_cast(dtype)
+
+
+def json_subtree(col: Column | str, *path: str | int) -> Column:
+    """A sub-document at a key path as JSON text (objects and arrays keep their braces)."""
+    return json_text(col, *path)

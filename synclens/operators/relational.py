@@ -137,5 +137,28 @@ def ordered_join(df: DataFrame, keys: Sequence[str], value: str, order: str, sep
                                  .alias(name))
 
 
+def first_n(df: DataFrame, order: Sequence[str], n: int, per: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows in ``order`` (ascending, NULL last), per group of ``per``
+    columns or overall.  Overall it plans as a top-k (each task keeps its own first ``n``);
+    per group it ranks within each group."""
+    ordering = [F.asc_nulls_last(c) for c in order]
+    if not per:
+        return df.orderBy(*ordering).limit(n)
+    w = Window.partitionBy(*per).orderBy(*ordering)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n) \
+        .drop("_rank")
+
+
+def normalize_nested(df: DataFrame, key: str, nested: Sequence[str]) -> dict[str, DataFrame]:
+    """Split rows with nested struct columns into a parent table (every other column) and
+    one child table per nested column (``key`` plus the struct's fields, one row per
+    parent row whose struct is not NULL)."""
+    out = {"parent": df.drop(*nested)}
+    for name in nested:
+        out[name] = df.where(F.col(name).isNotNull()).select(key, f"{name}.*")
+    return out
+
+
 def order_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort by ``keys`` ascending with NULL last."""
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
