@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 
 from synclens.sources.schemas import CORRUPT
 
-PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Parse options: keep unreadable documents as corrupt records, and accept only standard
+# JSON (no single-quoted strings, no NaN or Infinity).
+PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+              "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A JSON integer, or a quoted string of decimal digits, as read into text.
 INTEGER_TEXT = r"\A-?[0-9]+\z"
@@ -63,9 +66,15 @@ def is_integer_text(text: Column) -> Column:
     return text.rlike(INTEGER_TEXT)
 
 
-def not_json(text: Column) -> Column:
-    """True when non-NULL text is not a valid JSON document of any shape."""
-    return text.isNotNull() & F.try_parse_json(text).isNull()
+def not_json(text: Column, parsed: Column | None = None) -> Column:
+    """True when non-NULL text is not a JSON document of any shape (objects with repeated
+    keys count as JSON).  With ``parsed`` (the text parsed by ``parse``), an object that
+    only a lenient reader accepts, such as one with single-quoted strings, is not JSON
+    either."""
+    bad = F.get_json_object(text, "$").isNull()
+    if parsed is not None:
+        bad = bad | (is_unparseable(parsed) & F.ltrim(text).startswith("{"))
+    return text.isNotNull() & bad
 
 
 def json_value(col: Column | str, path: str | list[str | int], dtype: T.DataType | str,

@@ -17,7 +17,7 @@ from synclens.operators.relational import DESC_NULLS_FIRST, DESC_NULLS_LAST, lat
 from synclens.plans.monitoring import (reliability_measures, route_names,
                                        sync_status_with_connection)
 from synclens.plans.staging import stage_attempts, stage_connections
-from synclens.sources.schemas import ATTEMPT_OUTPUT, SYNC_SUMMARY
+from synclens.sources.schemas import ATTEMPT_OUTPUT, FAILURE_SUMMARY, SYNC_SUMMARY
 
 STALE_DAYS = 7
 LATE_DAYS = 4
@@ -356,11 +356,11 @@ def attempt_json_quarantine(attempts: DataFrame) -> DataFrame:
         return v.isNotNull() & ~J.is_integer_text(v)
 
     checks = [
-        ("output", "unparseable", J.not_json(F.col("output"))),
-        ("output", "bad_volume", ~J.not_json(F.col("output")) & ~J.is_unparseable(o)
+        ("output", "unparseable", J.not_json(F.col("output"), o)),
+        ("output", "bad_volume", ~J.not_json(F.col("output"), o) & ~J.is_unparseable(o)
          & F.coalesce(bad_volume("recordsSynced") | bad_volume("bytesSynced"), F.lit(False))),
         ("failure_summary", "unparseable", F.col("failure_summary").isNotNull()
-         & J.not_json(F.col("failure_summary"))),
+         & J.not_json(F.col("failure_summary"), J.parse("failure_summary", FAILURE_SUMMARY))),
     ]
     flagged = attempts.select("id", "updated_at", F.explode(F.array(*[
         F.when(cond, F.struct(F.lit(col).alias("bad_column"), F.lit(reason).alias("reason")))

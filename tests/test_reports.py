@@ -90,3 +90,24 @@ def test_star_growth_law(spark, small_dir):
     top = growth.groupBy("repository").agg(F.max("cumulative_stargazers").alias("m"))
     assert top.join(detail, "repository").where("m != count").count() == 0
     assert stars.GROWTH_COLUMNS == tuple(growth.columns)
+
+
+def test_attempt_json_quarantine_edge_documents(spark):
+    t = dt.datetime(2024, 1, 1)
+    # Made-up documents: repeated keys are still JSON; NaN, single quotes, truncation and
+    # non-integer volumes are not readable as declared.
+    docs = {
+        1: ('{"sync":{"standardSyncSummary":{"recordsSynced":1,"recordsSynced":2}}}', None),
+        2: ('{"sync":{"standardSyncSummary":{"bytesSynced":NaN}}}', None),
+        3: ("{'sync':{}}", None),
+        4: ('{"sync":{"standardSyncSummary":{"recordsSynced":', '{"failures":['),
+        5: ('{"sync":{"standardSyncSummary":{"recordsSynced":"12","bytesSynced":1.5}}}', None),
+        6: ('{"sync":{"standardSyncSummary":{"recordsSynced":"7","bytesSynced":null}}}', "{}"),
+    }
+    rows = [(i, 1, 0, "failed", o, f, None, None, t, t, t) for i, (o, f) in docs.items()]
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["attempts"])
+    got = sorted((r.id, r.bad_column, r.reason)
+                 for r in reports.attempt_json_quarantine(df).collect())
+    assert got == [(2, "output", "unparseable"), (3, "output", "unparseable"),
+                   (4, "failure_summary", "unparseable"), (4, "output", "unparseable"),
+                   (5, "output", "bad_volume")]
