@@ -292,12 +292,11 @@ def failure_streaks(jobs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*seg).orderBy(F.asc_nulls_first("created_at"), "id")
     j = j.withColumn("_ok_before", F.sum((~F.col("failed")).cast("int")).over(
         in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    j = j.withColumn("_last", F.last("status").over(
-        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     runs = j.where("failed").groupBy(*seg, "_ok_before").agg(F.count(F.lit(1)).alias("_run"))
+    position = F.struct(F.col("created_at").isNotNull(), "created_at", "id")
     seg_stats = j.groupBy(*seg).agg(
         F.count(F.lit(1)).alias("n"), F.sum((~F.col("failed")).cast("int")).alias("_oks"),
-        F.first("_last").alias("last_status"))
+        F.max_by("status", position).alias("last_status"))
     run_stats = runs.groupBy(*seg).agg(
         F.max("_run").alias("best"),
         F.max(F.when(F.col("_ok_before") == 0, F.col("_run"))).alias("_head"),

@@ -204,3 +204,20 @@ select d.id as connector_definition_id, d.name as connector_name,
 from actor_definitions d left join per on per.actor_definition_id = d.id
 left join src on src.actor_definition_id = d.id
 left join dst on dst.actor_definition_id = d.id"""
+
+WORKSPACE_SYNC_DAILY = f"""
+with {_LATEST},
+sa as ({m.STAGE_ATTEMPTS.replace(" from attempts)", " from latest_attempts)")}),
+per_job as (select job_id, count(*) as n, sum(volume_rows) as r, sum(volume_mb) as mb
+            from sa group by job_id),
+ws as (select c.id as connection_id, a.workspace_id from connections c
+       left join actors a on a.id = c.source_id)
+select ws.workspace_id, cast(j.created_at as date) as day, count(*) as sync_jobs,
+  count(*) filter (where j.status = 'succeeded') as succeeded_jobs,
+  cast(coalesce(sum(per_job.n), 0) as bigint) as attempts,
+  cast(coalesce(sum(per_job.r), 0) as bigint) as volume_rows,
+  coalesce(sum(per_job.mb), 0.0) as volume_mb
+from latest_jobs j left join per_job on per_job.job_id = j.id
+left join ws on ws.connection_id = lower(j.scope)
+where j.config_type = 'sync'
+group by 1, 2"""
