@@ -169,6 +169,40 @@ def connector_usage(definitions: DataFrame, actors: DataFrame, connections: Data
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
+def connector_reliability(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
+                          actors: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Attempt outcomes and volumes per catalogue connector and role (source or
+    destination), over newest versions: each attempt counts once under its connection's
+    source connector and once under its destination connector.
+
+    The connector of each connection end is resolved in a small dimension (one row per
+    connection and role) before the attempts join it, so the attempt side is joined
+    many-to-one and aggregated map-side per connector.
+    """
+    a = stage_attempts(latest_attempt_versions(attempts)).select(
+        "job_id", "status", "volume_rows", "volume_mb")
+    j = latest_job_versions(jobs).select(F.col("id").alias("job_id"),
+                                         _connection().alias("connection_id"))
+    acts = actors.select(F.col("id").alias("actor_id"), "actor_definition_id")
+    ends = connections.select(F.col("id").alias("connection_id"), F.explode(F.array(
+        F.struct(F.lit("source").alias("role"), F.col("source_id").alias("actor_id")),
+        F.struct(F.lit("destination").alias("role"),
+                 F.col("destination_id").alias("actor_id")))).alias("e")).select(
+        "connection_id", "e.role", "e.actor_id").join(acts, "actor_id").join(
+        definitions.select(F.col("id").alias("actor_definition_id"),
+                           F.col("name").alias("connector_name")), "actor_definition_id")
+    rows = a.join(j, "job_id").join(ends, "connection_id")
+    ok = F.count_if(F.col("status") == "succeeded")
+    return rows.groupBy(F.col("actor_definition_id").alias("connector_definition_id"),
+                        "connector_name", "role").agg(
+        F.count_distinct("job_id").alias("jobs"), F.count(F.lit(1)).alias("attempts"),
+        ok.alias("attempt_succeeded"),
+        F.count_if(F.col("status") == "failed").alias("attempt_failed"),
+        (ok * F.lit(100.0) / F.count(F.lit(1))).alias("success_rate"),
+        F.sum("volume_rows").cast("bigint").alias("volume_rows"),
+        F.sum("volume_mb").alias("volume_mb"))
+
+
 # --- schedules and activity --------------------------------------------------------------
 
 # Runs per day of one schedule unit, by time unit.

@@ -221,3 +221,23 @@ from latest_jobs j left join per_job on per_job.job_id = j.id
 left join ws on ws.connection_id = lower(j.scope)
 where j.config_type = 'sync'
 group by 1, 2"""
+
+CONNECTOR_RELIABILITY = f"""
+with {_LATEST},
+sa as ({m.STAGE_ATTEMPTS.replace(" from attempts)", " from latest_attempts)")}),
+ends as (
+  select c.id as connection_id, 'source' as role, c.source_id as actor_id from connections c
+  union all
+  select c.id, 'destination', c.destination_id from connections c),
+e as (select ends.connection_id, ends.role, a.actor_definition_id, d.name as connector_name
+      from ends join actors a on a.id = ends.actor_id
+      join actor_definitions d on d.id = a.actor_definition_id)
+select e.actor_definition_id as connector_definition_id, e.connector_name, e.role,
+  count(distinct sa.job_id) as jobs, count(*) as attempts,
+  count(*) filter (where sa.status = 'succeeded') as attempt_succeeded,
+  count(*) filter (where sa.status = 'failed') as attempt_failed,
+  100.0::double * count(*) filter (where sa.status = 'succeeded') / count(*) as success_rate,
+  cast(sum(sa.volume_rows) as bigint) as volume_rows, sum(sa.volume_mb) as volume_mb
+from sa join latest_jobs j on j.id = sa.job_id
+join e on e.connection_id = lower(j.scope)
+group by 1, 2, 3"""

@@ -104,3 +104,21 @@ def repo_distinct_stargazers_approx(stars: DataFrame, rsd: float = 0.01) -> Data
         F.count(F.lit(1)).alias("stars"),
         F.approx_count_distinct("user_id", rsd).alias("approx_stargazers"))
 
+
+
+def repository_star_velocity(stars: DataFrame, weeks: int = 4) -> DataFrame:
+    """Stars per repository and calendar week (weeks start on Monday), with the stars of
+    the trailing ``weeks`` calendar weeks ending with that one.  Weeks without stars have
+    no row but still count as weeks in the trailing window.
+
+    Stars are first reduced to one row per (repository, week), so the window per
+    repository sees one small row per week however many stars the repository has.
+    """
+    weekly = stars.where(F.col("starred_at").isNotNull()).groupBy(
+        "repository", F.to_date(F.date_trunc("week", "starred_at")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("stars"))
+    index = F.floor(F.datediff("week_start", F.lit("1970-01-05").cast("date")) / 7)
+    w = (Window.partitionBy("repository").orderBy(index.cast("bigint"))
+         .rangeBetween(-(weeks - 1), Window.currentRow))
+    return weekly.select("repository", "week_start", "stars",
+                         F.sum("stars").over(w).cast("bigint").alias(f"trailing_{weeks}w_stars"))

@@ -43,3 +43,14 @@ select cast(row_number() over (order by stargazers desc, repository) as integer)
 from (select repository, count(distinct user_id) as stargazers, count(*) as stars
       from stargazers group by repository)
 order by stargazers desc, repository limit 10"""
+
+REPOSITORY_STAR_VELOCITY = """
+with weekly as (
+  select repository, cast(date_trunc('week', starred_at) as date) as week_start,
+         count(*) as stars
+  from stargazers where starred_at is not null group by 1, 2)
+select w.repository, w.week_start, w.stars,
+  cast((select sum(x.stars) from weekly x where x.repository = w.repository
+        and x.week_start > w.week_start - interval 28 day
+        and x.week_start <= w.week_start) as bigint) as trailing_4w_stars
+from weekly w"""

@@ -115,6 +115,10 @@ def top_repositories(spark: SparkSession, location: str) -> DataFrame:
     return stars.top_repositories(*_t(spark, location, "stargazers"))
 
 
+def repository_star_velocity(spark: SparkSession, location: str) -> DataFrame:
+    return stars.repository_star_velocity(*_t(spark, location, "stargazers"))
+
+
 def repo_distinct_stargazers_approx(spark: SparkSession, location: str) -> DataFrame:
     return stars.repo_distinct_stargazers_approx(*_t(spark, location, "stargazers"))
 
@@ -200,6 +204,11 @@ def connector_usage(spark: SparkSession, location: str) -> DataFrame:
                                        "connections"))
 
 
+def connector_reliability(spark: SparkSession, location: str) -> DataFrame:
+    return reports.connector_reliability(*_t(spark, location, *_ROUTE_TABLES,
+                                             "actor_definitions"))
+
+
 def connection_schedules(spark: SparkSession, location: str) -> DataFrame:
     return reports.connection_schedules(*_t(spark, location, "connections"))
 
