@@ -279,7 +279,7 @@ def stale_connections(connections: DataFrame, jobs: DataFrame, attempts: DataFra
     """Active connections whose newest successful attempt ended before the latest attempt
     update minus ``days``, or that never succeeded.
 
-    The reference time is a scalar subquery over ``attempts``, planned with the query.
+    The as-of time is a scalar subquery over ``attempts``, planned with the query.
     """
     as_of = attempts.select(F.max("updated_at")).scalar()
     ok = latest_attempt_versions(attempts).where(F.col("status") == "succeeded") \
