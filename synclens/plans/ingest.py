@@ -193,11 +193,23 @@ def replay_by_day(spark: SparkSession, records: DataFrame, history: DataFrame,
     cursors_path = f"{root}/cursors"
     repository_cursors(current).write.mode("overwrite").parquet(cursors_path)
     initial_cursors = spark.read.parquet(cursors_path)
+    if not moving_cursor:
+        # With fixed cursors every day's taken stars are known up front: one job selects
+        # them all, and each step below only merges its own day.
+        taken_path = f"{root}/taken"
+        cursor_increment(valid_stars(landed), initial_cursors, start, listed).select(
+            *STAR_KEY, "starred_at", "landing_day").write.mode("overwrite") \
+            .partitionBy("landing_day").parquet(taken_path)
+        taken_all = spark.read.schema(
+            "repository string, user_id bigint, starred_at timestamp_ntz, landing_day date"
+        ).parquet(taken_path)
     path = None
     for i, day in enumerate(days):
-        batch = valid_stars(landed.where(F.col("landing_day") == F.lit(day)))
-        cursors = repository_cursors(current) if moving_cursor else initial_cursors
-        taken = cursor_increment(batch, cursors, start, listed)
+        if moving_cursor:
+            batch = valid_stars(landed.where(F.col("landing_day") == F.lit(day)))
+            taken = cursor_increment(batch, repository_cursors(current), start, listed)
+        else:
+            taken = taken_all.where(F.col("landing_day") == F.lit(day))
         path = f"{root}/history/step={i:05d}"
         append_dedup(current, taken).write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
