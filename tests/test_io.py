@@ -73,3 +73,15 @@ def test_partitioned_layout_and_refresh(spark, tmp_path):
     # Window starts at 2025-01-08: day 9 is emptied, day 8 replaced, older days kept.
     assert sorted(tuple(r) for r in got.collect() if r.dt is not None) == [
         (1, d(1)), (5, d(8)), (6, d(12))]
+
+
+def test_replicate_copies_rows_and_schema(spark, small_dir, tmp_path):
+    from synclens.sources.tables import read_source
+    tables = {n: read_source(spark, small_dir, n) for n in ("jobs", "workspaces")}
+    report = io.replicate(spark, tables, str(tmp_path / "dest"), prefix="raw_")
+    counts = {r.source_table: (r.target_table, r.row_count) for r in report.collect()}
+    for name, df in tables.items():
+        copy = spark.read.parquet(str(tmp_path / "dest" / f"raw_{name}"))
+        assert copy.schema == df.schema
+        assert diff(spark_rows(df), spark_rows(copy)) is None
+        assert counts[name] == (f"raw_{name}", df.count())
