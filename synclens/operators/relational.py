@@ -86,6 +86,35 @@ def latest_by_desc_nulls_first(df: DataFrame, keys: Sequence[str], order: Sequen
                        ).select(*output)
 
 
+def row_digest(*cols: str) -> Column:
+    """A 64-bit hash of the columns' values together with which of them are NULL (so that
+    NULLs in different columns cannot alias)."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0"))
+                       for c in cols])
+    return F.xxhash64(nulls, *[F.col(c) for c in cols])
+
+
+def distinct_with_digest(df: DataFrame, keep: Sequence[str], compare: Sequence[str],
+                         partition: Sequence[str] = ()) -> DataFrame:
+    """``DISTINCT`` over ``keep`` and ``compare`` columns that outputs only ``keep``.
+
+    The ``compare`` columns travel through the shuffle as one 8-byte digest instead of
+    their values, so long texts that must be compared but are not needed afterwards (JSON
+    documents, messages) are never shuffled.  Rows differing only in ``compare`` columns
+    stay separate rows, as in the full ``DISTINCT``.  A digest collision matters only
+    between rows equal in every ``keep`` column; when ``keep`` holds a fine key (an id),
+    that is a handful of rows per key, so a wrong merge has a chance of about 2^-64 per
+    pair of such rows.
+
+    With ``partition`` (a subset of ``keep``) the narrowed rows are shuffled by those
+    columns, so the distinct and later operators keyed by them reuse that layout.
+    """
+    narrow = df.select(*keep, row_digest(*compare).alias("_digest"))
+    if partition:
+        narrow = narrow.repartition(*partition)
+    return narrow.distinct().drop("_digest")
+
+
 def distinct_except(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
     """``DISTINCT`` over every column but ``ignore``; NULLs compare equal."""
     return df.drop(*ignore).distinct()

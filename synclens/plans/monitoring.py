@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from synclens.functions.expressions import (micros_between, null_if_placeholder, ordinal,
                                             route_label, seconds_between)
-from synclens.operators.relational import latest_by_desc_nulls_first, lookback_join
+from synclens.operators.relational import (distinct_with_digest, latest_by_desc_nulls_first,
+                                           lookback_join)
 from synclens.plans.staging import stage_attempts, stage_connections, stage_connectors, stage_jobs
 
 # The 25 staged attempt columns that identify an attempt version (catalog text, failure
@@ -49,6 +50,30 @@ def distinct_jobs(staged_jobs: DataFrame) -> DataFrame:
     }).distinct()
 
 
+# Attempt version columns the fact table uses; the other version columns are compared
+# through a digest only.
+FACT_ATTEMPT_KEEP = (
+    "sync_unique_key", "job_id", "attempt_id", "dt", "status", "created_at", "ended_at",
+    "standard_sync_summary", "volume_rows", "volume_mb", "count_state_messages_from_source",
+    "count_state_messages_from_destination", "max_seconds_before_source_state_message_emitted",
+    "max_seconds_between_state_message_emit_and_commit")
+
+# Job version columns the fact table uses.
+FACT_JOB_KEEP = ("job_id", "connection_id", "config_type", "dt", "created_at", "cpu_request",
+                 "memory_request", "source_docker_image", "destination_docker_image")
+
+
+def distinct_jobs_by_digest(staged_jobs: DataFrame) -> DataFrame:
+    """``distinct_jobs`` projected to the fact table's job columns; the rest (settings,
+    catalog, state) is compared through a digest."""
+    jobs = staged_jobs.withColumns({
+        "cpu_request": null_if_placeholder("cpu_request"),
+        "memory_request": null_if_placeholder("memory_request"),
+    })
+    return distinct_with_digest(jobs, FACT_JOB_KEEP,
+                                [c for c in jobs.columns if c not in FACT_JOB_KEEP], ["job_id"])
+
+
 def latest_failure_per_attempt(staged_attempts: DataFrame) -> DataFrame:
     """Newest version of each (attempt id, job, attempt number, workflow) with its failure list.
 
@@ -104,19 +129,21 @@ def attempt_facts_from_staged(staged_attempts: DataFrame, staged_jobs: DataFrame
     The job side's columns are renamed before the joins, so inputs that share lineage
     (for example a table filtered by a frame derived from itself) resolve unambiguously.
 
-    Attempts and jobs are each shuffled once by ``job_id``.  Every later key (the distinct
+    Attempt and job versions are narrowed before any shuffle: columns the facts compare
+    but never output (documents, messages, settings, catalog) travel as one digest.  The
+    narrowed rows are then shuffled once by ``job_id``; every later key (the distinct
     versions, the newest-failure groups, the failure join and the lookback join) contains
-    ``job_id``, so they all reuse that layout instead of shuffling whole rows again; a job
-    id holds only its own few versions, so the layout is free of hot keys.
+    ``job_id``, so they all reuse that layout.  A job id holds only its own few versions,
+    so the layout is free of hot keys.
     """
-    staged_attempts = staged_attempts.repartition("job_id")
-    staged_jobs = staged_jobs.repartition("job_id")
-    versions = distinct_attempts(staged_attempts)
-    latest = latest_failure_per_attempt(staged_attempts).select(
+    versions = distinct_with_digest(staged_attempts, FACT_ATTEMPT_KEEP, [
+        c for c in ATTEMPT_VERSION_COLUMNS if c not in FACT_ATTEMPT_KEEP], ["job_id"])
+    latest = latest_failure_per_attempt(staged_attempts.repartition("job_id")).select(
         F.col("sync_unique_key").alias("_f_key"), F.col("job_id").alias("_f_job_id"),
         F.col("attempt_id").alias("_f_attempt_id"), F.col("dt").alias("_f_dt"),
         "failure_reasons")
-    jobs = distinct_jobs(staged_jobs).select(
+    job_versions = distinct_jobs_by_digest(staged_jobs)
+    jobs = job_versions.select(
         F.col("job_id").alias("_j_job_id"), F.col("connection_id").alias("_j_connection_id"),
         F.col("config_type").alias("_j_config_type"), F.col("dt").alias("_j_dt"),
         F.col("created_at").alias("jobs_created_at"),
