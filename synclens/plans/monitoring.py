@@ -234,8 +234,10 @@ def sync_status_from_staged(staged_jobs: DataFrame, staged_attempts: DataFrame,
                                "volume_rows", "volume_mb")
     m = facts.drop("connection_id", "dt").withColumnRenamed("sync_unique_key", "_m_key")
     routes = route_names_from_staged(staged_connections, staged_connectors)
-    out = (j.join(a, F.col("_j_job_id") == F.col("_a_job_id"), "left")
-           .join(routes, "connection_id", "left")
+    # Routes join the job rows before attempts multiply them: the connection key is the
+    # skewed one (a hot connection), and there it meets one row per job version only.
+    out = (j.join(routes, "connection_id", "left")
+           .join(a, F.col("_j_job_id") == F.col("_a_job_id"), "left")
            .join(m, F.col("sync_unique_key") == F.col("_m_key"), "left"))
     return out.select(*SYNC_STATUS_COLUMNS, "connection_id")
 
