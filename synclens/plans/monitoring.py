@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from synclens.functions.expressions import (micros_between, null_if_placeholder, ordinal,
                                             route_label, seconds_between)
-from synclens.operators.relational import (distinct_with_digest, latest_by_desc_nulls_first,
-                                           lookback_join)
+from synclens.operators.relational import (distinct_except, distinct_with_digest,
+                                           latest_by_desc_nulls_first, lookback_join)
 from synclens.plans.staging import stage_attempts, stage_connections, stage_connectors, stage_jobs
 
 # The 25 staged attempt columns that identify an attempt version (catalog text, failure
@@ -34,12 +34,16 @@ ATTEMPT_VERSION_COLUMNS = (
     "mean_seconds_between_state_message_emit_and_commit", "failure_type", "failure_origin",
     "internal_message", "external_message", "created_at", "updated_at", "ended_at")
 
+# Staged attempt columns that do not tell versions apart.
+ATTEMPT_IGNORED_COLUMNS = ("number_of_streams", "failure_reasons", "loaded_at")
+
 LOOKBACK_DAYS = 4
 
 
 def distinct_attempts(staged_attempts: DataFrame) -> DataFrame:
     """Distinct attempt versions over the 25 identifying staged columns."""
-    return staged_attempts.select(*ATTEMPT_VERSION_COLUMNS).distinct()
+    return distinct_except(staged_attempts, ATTEMPT_IGNORED_COLUMNS).select(
+        *ATTEMPT_VERSION_COLUMNS)
 
 
 def distinct_jobs(staged_jobs: DataFrame) -> DataFrame:

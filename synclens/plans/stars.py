@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from synclens.functions.expressions import month_of
-from synclens.operators.relational import latest_by, order_series, running_total
+from synclens.operators.relational import latest_by, order_series, period_counts, running_total
 
 GROWTH_COLUMNS = ("repository", "starred_at_month", "sum_stars", "cumulative_stargazers")
 
@@ -68,8 +68,7 @@ def star_growth_unique_users(stars: DataFrame, users: DataFrame) -> DataFrame:
     joined = stars.select("repository", "user_id",
                           month_of("starred_at").alias("starred_at_month")) \
         .join(unique, F.col("user_id") == unique["_uid"], "left")
-    monthly = joined.groupBy("repository", "starred_at_month").agg(
-        F.count(F.lit(1)).alias("sum_stars"))
+    monthly = period_counts(joined, ["repository", "starred_at_month"], name="sum_stars")
     return growth_from_counts(monthly)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,16 +52,3 @@ def work_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

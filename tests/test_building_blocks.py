@@ -66,3 +66,25 @@ def test_normalize_nested(spark):
     parts = R.normalize_nested(df, "id", ["user"])
     assert parts["parent"].columns == ["id", "repo"]
     assert [tuple(r) for r in parts["user"].collect()] == [("k1", "u", 1)]
+
+
+def test_latest_by_matches_brute_force_on_random_ties(spark):
+    import random
+    rng = random.Random(11)
+    rows = [(rng.randrange(6), rng.choice([None, 1, 2, 3]), rng.choice([None, "a", "b"]),
+             rng.choice([None, 10, 20])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k int, t int, s string, x int")
+    got = {r.k: tuple(r) for r in R.latest_by(
+        df, ["k"], [("t", R.DESC_NULLS_FIRST), ("x", R.ASC_NULLS_LAST)],
+        tie_break=["s"]).collect()}
+
+    def rank(row):
+        _, t, s, x = row
+        return ((0 if t is None else 1, -(t or 0)), (1 if x is None else 0, x or 0),
+                (1 if s is None else 0, s or ""))
+
+    expect = {}
+    for row in rows:
+        if row[0] not in expect or rank(row) < rank(expect[row[0]]):
+            expect[row[0]] = row
+    assert {k: (v[0], v[1], v[2], v[3]) for k, v in got.items()} == expect
