@@ -10,9 +10,10 @@ batches change nothing.
 ``star_growth_stream`` keeps monthly star counts per repository from stars arriving in any
 order: each micro-batch is reduced to counts per (repository, month), joined first to the
 user multiplicity table so that each user row multiplies its stars as in ``star_growth``,
-and written as a delta; after each batch the growth table is rebuilt from the summed
-monthly deltas, which are small next to the stars, so a late star updates its month and
-every later cumulative value.
+and added to the totals the previous batch wrote, giving a new totals snapshot named by
+the batch id; the growth table is rebuilt from it.  The totals have one row per
+repository and month, small next to the stars, so each batch costs the same however
+many came before, and a late star updates its month and every later cumulative value.
 """
 
 from __future__ import annotations
@@ -74,17 +75,28 @@ def star_growth_stream(spark: SparkSession, landing: str, users: DataFrame, targ
     mult = spark.read.parquet(mult_path)
     growth_path = f"{root}/star_growth"
 
+    totals_root = f"{root}/monthly_totals"
+
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("repository", "user_id",
                             month_of("starred_at").alias("starred_at_month")) \
             .join(mult, F.col("user_id") == mult["_uid"], "left")
         monthly = rows.groupBy("repository", "starred_at_month").agg(
             F.sum(F.coalesce("_mult", F.lit(1))).cast("bigint").alias("sum_stars"))
-        monthly.write.mode("overwrite").parquet(f"{root}/monthly/batch_id={batch_id}")
-        totals = spark.read.parquet(f"{root}/monthly").groupBy(
-            "repository", "starred_at_month").agg(
+        previous = read_if_written(spark, totals_root)
+        if previous is not None:
+            # The newest totals written by an earlier batch; a partial write of this
+            # batch (before a restart) has this batch's id and is ignored.
+            last = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                monthly = monthly.unionByName(previous.where(F.col("batch_id") == last)
+                                              .drop("batch_id"))
+        totals = monthly.groupBy("repository", "starred_at_month").agg(
             F.sum("sum_stars").cast("bigint").alias("sum_stars"))
-        replace_table(growth_from_counts(totals).select(*GROWTH_COLUMNS), growth_path)
+        path = f"{totals_root}/batch_id={batch_id}"
+        totals.write.mode("overwrite").parquet(path)
+        replace_table(growth_from_counts(spark.read.parquet(path)).select(*GROWTH_COLUMNS),
+                      growth_path)
 
     stream = file_stream(spark, landing, RAW_SCHEMAS["stargazers"], files_per_batch)
     run_available(stream, count_batch, f"{root}/checkpoint")
