@@ -49,3 +49,29 @@ def test_star_growth_stream_late_month(spark, tmp_path):
     path = stream_stars.star_growth_stream(spark, landing, users, target)
     expect = stars.star_growth(spark.createDataFrame(rows, schema), users)
     assert diff(spark_rows(spark.read.parquet(path)), spark_rows(expect)) is None
+
+
+def test_daily_success_stream_restart_equals_batch(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from synclens.plans import monitoring
+    from synclens.sources.tables import read_source
+    from synclens.streaming import monitoring as stream_monitoring
+
+    jobs = read_source(spark, small_dir, "jobs")
+    attempts = read_source(spark, small_dir, "attempts")
+    connections = read_source(spark, small_dir, "connections")
+    actors = read_source(spark, small_dir, "actors")
+    cut = F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")
+    jl, al, target = str(tmp_path / "jobs"), str(tmp_path / "attempts"), str(tmp_path / "mart")
+    early = F.coalesce(F.col("updated_at") < cut, F.lit(True))
+    jobs.where(early).write.parquet(jl)
+    attempts.where(early).write.parquet(al)
+    stream_monitoring.daily_success_stream(spark, jl, al, connections, actors, target)
+    # The stream stops; later rows arrive, among them versions of jobs already counted.
+    jobs.where(~early).write.mode("append").parquet(jl)
+    attempts.where(~early).write.mode("append").parquet(al)
+    path = stream_monitoring.daily_success_stream(spark, jl, al, connections, actors, target)
+    got = stream_monitoring.read_daily_mart(spark, path)
+    expect = monitoring.sync_success_daily(jobs, attempts, connections, actors)
+    assert diff(spark_rows(got), spark_rows(expect)) is None
