@@ -26,11 +26,18 @@ def host_of(prefix: str) -> str:
     return prefix.split("://", 1)[-1].split("/", 1)[0]
 
 
+def page_anchors(pages: DataFrame) -> DataFrame:
+    """One row per anchor href of every page with the page's own URL beside it, so that
+    later rules on the URL need no join back to the pages."""
+    exploded = pages.select("page_id", "url",
+                            F.posexplode(anchor_hrefs(F.col("html"))).alias("pos", "raw"))
+    return exploded.select("page_id", "url", F.col("pos").cast("int").alias("pos"),
+                           clean_href(F.col("raw")).alias("href"))
+
+
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per anchor href of every page: ``page_id``, 0-based ``pos``, decoded ``href``."""
-    exploded = pages.select("page_id", F.posexplode(anchor_hrefs(F.col("html"))).alias("pos", "raw"))
-    return exploded.select("page_id", F.col("pos").cast("int").alias("pos"),
-                           clean_href(F.col("raw")).alias("href"))
+    return page_anchors(pages).select("page_id", "pos", "href")
 
 
 def filter_links(links: DataFrame, prefix: str = PREFIX, self_url: str = "url",
@@ -47,8 +54,7 @@ def filter_links(links: DataFrame, prefix: str = PREFIX, self_url: str = "url",
 
 def link_candidates(pages: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """Per page, the links that look like repository addresses, before the liveness check."""
-    links = extract_links(pages).join(pages.select("page_id", "url"), "page_id")
-    return filter_links(links, prefix).select("page_id", "pos", "link")
+    return filter_links(page_anchors(pages), prefix).select("page_id", "pos", "link")
 
 
 def live_links(pages: DataFrame, link_status: DataFrame, prefix: str = PREFIX) -> DataFrame:
