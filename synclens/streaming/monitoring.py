@@ -56,7 +56,6 @@ def daily_success_stream(spark: SparkSession, jobs_landing: str, attempts_landin
         _unwrap(batch, "attempt").write.mode("overwrite").parquet(
             f"{attempts_path}/batch_id={batch_id}")
         touched = batch.select(F.col("_job_id").alias("id")).distinct()
-        batch.unpersist()
         jobs = spark.read.schema(RAW_SCHEMAS["jobs"]).parquet(jobs_path)
         attempts = read_if_written(spark, attempts_path)
         attempts = (spark.read.schema(RAW_SCHEMAS["attempts"]).parquet(attempts_path)
@@ -73,6 +72,7 @@ def daily_success_stream(spark: SparkSession, jobs_landing: str, attempts_landin
         mart = monitoring.sync_success_daily_from_status(status)
         (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("sync_updated").parquet(mart_path))
+        batch.unpersist()
 
     jobs_stream = _envelope(file_stream(spark, jobs_landing, RAW_SCHEMAS["jobs"],
                                         files_per_batch), "job")
