@@ -85,3 +85,14 @@ def test_replicate_copies_rows_and_schema(spark, small_dir, tmp_path):
         assert copy.schema == df.schema
         assert diff(spark_rows(df), spark_rows(copy)) is None
         assert counts[name] == (f"raw_{name}", df.count())
+
+
+def test_catalog_tables_by_name(spark):
+    first = spark.createDataFrame([(1, "a")], "id bigint, scope string")
+    io.replace_table(first, "jobs_by_name")
+    io.append_checked(spark, first, "jobs_by_name")
+    assert io.read_table(spark, "jobs_by_name").count() == 2
+    with pytest.raises(io.SchemaDriftError):
+        io.append_checked(spark, first.withColumn("x", F.lit(1)), "jobs_by_name")
+    io.replace_table(spark.createDataFrame([(3,)], "other int"), "jobs_by_name")
+    assert [tuple(r) for r in io.read_table(spark, "jobs_by_name").collect()] == [(3,)]
