@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from synclens.functions.expressions import epoch_micros
+from synclens.functions.expressions import days_before, epoch_micros
 
 # Sort directions understood by ``latest_by``.
 ASC_NULLS_LAST = "asc_nulls_last"
@@ -126,7 +126,7 @@ def lookback_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     the left row's day minus ``days`` (NULL days never match).  Planned as an equi-join
     with a residual filter.  Column names must differ between the two sides."""
     cond = (F.col(left_key) == F.col(right_key)) & (
-        F.col(right_day) >= F.date_sub(F.col(left_day), days))
+        F.col(right_day) >= days_before(left_day, days))
     return left.join(right, cond, "inner")
 
 

@@ -23,6 +23,3 @@ def read_source(spark: SparkSession, location: str, name: str,
     schema = RAW_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(location, physical_name or name))
 
-
-def read_sources(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, location, n) for n in names]
