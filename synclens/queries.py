@@ -242,7 +242,9 @@ def late_attempt_updates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def attempt_json_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    return reports.attempt_json_quarantine(*_t(spark, location, "attempts"))
+    target = new_location(spark, "attempt_json_quarantine")
+    replace_table(reports.attempt_json_quarantine(*_t(spark, location, "attempts")), target)
+    return spark.read.parquet(target)
 
 
 def invalid_job_scopes(spark: SparkSession, location: str) -> DataFrame:
