@@ -165,3 +165,28 @@ def refresh_recent(spark: SparkSession, fresh: DataFrame, current: DataFrame, ta
     recent = fresh.where(F.col(by) >= cutoff)
     write_partitioned(kept.unionByName(recent), target, by, cluster)
     return cutoff
+
+
+def overwrite_recent_partitions(spark: SparkSession, fresh: DataFrame, target: str,
+                                by: str = "dt", days: int = 4,
+                                cluster: Sequence[str] = ()) -> list:
+    """In place: replace the day folders of ``target`` inside the refresh window (from the
+    greatest ``by`` of ``fresh`` minus ``days``) with the rows of ``fresh``, by dynamic
+    partition overwrite; folders before the window are not touched.
+
+    Days inside the window that ``fresh`` no longer has cannot be emptied by a write; they
+    are returned (a list bounded by the window's days) for the caller to drop with its
+    table format, because this library removes no folder it did not make in the same run.
+    ``refresh_recent`` gives the exact result in a new folder instead.
+    """
+    cutoff = fresh.select(F.date_sub(F.max(by), days)).first()[0]
+    if cutoff is None:
+        return []
+    recent = fresh.where(F.col(by) >= F.lit(cutoff))
+    present = {r[0] for r in recent.select(by).distinct().collect()}
+    existing = spark.read.parquet(target).where(F.col(by) >= F.lit(cutoff))
+    emptied = sorted(r[0] for r in existing.select(by).distinct().collect()
+                     if r[0] not in present)
+    (recent.hint("rebalance", by).sortWithinPartitions(by, *cluster).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(target))
+    return emptied

@@ -96,3 +96,19 @@ def test_catalog_tables_by_name(spark):
         io.append_checked(spark, first.withColumn("x", F.lit(1)), "jobs_by_name")
     io.replace_table(spark.createDataFrame([(3,)], "other int"), "jobs_by_name")
     assert [tuple(r) for r in io.read_table(spark, "jobs_by_name").collect()] == [(3,)]
+
+
+def test_overwrite_recent_partitions_in_place(spark, tmp_path):
+    def d(n):
+        return dt.date(2025, 1, n)
+
+    schema = "job_id bigint, dt date"
+    path = str(tmp_path / "facts")
+    io.write_partitioned(spark.createDataFrame([(1, d(1)), (2, d(8)), (3, d(9))], schema),
+                         path, "dt", ("job_id",))
+    fresh = spark.createDataFrame([(5, d(8)), (6, d(12)), (7, d(2))], schema)
+    emptied = io.overwrite_recent_partitions(spark, fresh, path, "dt", 4, ("job_id",))
+    assert emptied == [d(9)]
+    got = spark.read.schema(schema).parquet(path).select("job_id", "dt")
+    assert sorted(tuple(r) for r in got.collect()) == [(1, d(1)), (3, d(9)), (5, d(8)),
+                                                       (6, d(12))]
