@@ -4,9 +4,12 @@ Both streams are read into one query (rows wrapped as typed structs and unioned)
 each micro-batch sees the job and attempt rows that arrived together and batches run one
 after another.  A batch first appends its rows to the raw history (a folder per batch id,
 written with overwrite so that a re-run batch replaces itself), then finds the days it
-affects: the update days of every job version of every job the batch touches.  Only those
-days of the mart are recomputed, from the full history of the jobs that have a version on
-those days, and written with dynamic partition overwrite; every other day keeps its rows.
+affects: the update days of every version of every job the batch touches, where a job is
+touched when it is in the batch or shares an attempt id with one that is (attempt facts
+join on the attempt id alone).  Only those days of the mart are recomputed, from the
+history of the jobs that have a version on those days and the facts of every version of
+their attempt ids, and written with dynamic partition overwrite; every other day keeps
+its rows.
 A late attempt version therefore rewrites the days of its job instead of being dropped.
 Job rows are never removed, so an affected day never becomes empty.
 """
@@ -17,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synclens.plans import monitoring
+from synclens.plans.staging import (stage_attempts, stage_connections, stage_connectors,
+                                    stage_jobs)
 from synclens.sources.schemas import RAW_SCHEMAS
 from synclens.streaming.common import file_stream, read_if_written, run_available
 
@@ -55,24 +60,43 @@ def daily_success_stream(spark: SparkSession, jobs_landing: str, attempts_landin
             f"{jobs_path}/batch_id={batch_id}")
         _unwrap(batch, "attempt").write.mode("overwrite").parquet(
             f"{attempts_path}/batch_id={batch_id}")
-        touched = batch.select(F.col("_job_id").alias("id")).distinct()
         jobs = spark.read.schema(RAW_SCHEMAS["jobs"]).parquet(jobs_path)
         attempts = read_if_written(spark, attempts_path)
         attempts = (spark.read.schema(RAW_SCHEMAS["attempts"]).parquet(attempts_path)
                     if attempts is not None else spark.createDataFrame([], RAW_SCHEMAS["attempts"]))
+        # Jobs whose status rows may change: those in the batch, and every job that shares
+        # an attempt id with them or with the batch's attempts (attempt facts join on the
+        # attempt id alone).
+        in_batch = batch.select(F.col("_job_id").alias("job_id")).distinct()
+        keys = attempts.join(in_batch, "job_id", "left_semi").select("id").unionByName(
+            _unwrap(batch, "attempt").select("id")).distinct()
+        touched = attempts.join(keys, "id", "left_semi").select("job_id").unionByName(
+            in_batch).distinct().withColumnRenamed("job_id", "id")
+        # The day and id sets are small and used by several branches below; they are kept
+        # cached for this batch only.
         days = jobs.join(touched, "id", "left_semi").select(
-            F.to_date("updated_at").alias("day")).distinct()
+            F.to_date("updated_at").alias("day")).distinct().persist()
         on_days = jobs.join(days, F.to_date("updated_at").eqNullSafe(days["day"]), "left_semi") \
-            .select("id").distinct()
+            .select("id").distinct().persist()
+        # Status rows come from the jobs on those days and their attempts; their facts
+        # come from every version of those attempt ids and every version of their jobs.
         j = jobs.join(on_days, "id", "left_semi")
         a = attempts.join(on_days.select(F.col("id").alias("job_id")), "job_id", "left_semi")
-        status = monitoring.sync_status(j, a, connections, actors)
+        fact_keys = a.select("id").distinct().persist()
+        fact_attempts = attempts.join(fact_keys, "id", "left_semi")
+        fact_jobs = jobs.join(fact_attempts.select(F.col("job_id").alias("id")).distinct(),
+                              "id", "left_semi")
+        sj, sa = stage_jobs(j), stage_attempts(a)
+        facts = monitoring.attempt_facts(fact_attempts, fact_jobs)
+        status = monitoring.sync_status_from_staged(
+            sj, sa, facts, stage_connections(connections), stage_connectors(actors))
         status = status.join(days, F.to_date("sync_updated").eqNullSafe(days["day"]),
                              "left_semi")
         mart = monitoring.sync_success_daily_from_status(status)
         (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("sync_updated").parquet(mart_path))
-        batch.unpersist()
+        for cached in (batch, days, on_days, fact_keys):
+            cached.unpersist()
 
     jobs_stream = _envelope(file_stream(spark, jobs_landing, RAW_SCHEMAS["jobs"],
                                         files_per_batch), "job")

@@ -75,3 +75,36 @@ def test_daily_success_stream_restart_equals_batch(spark, small_dir, tmp_path):
     got = stream_monitoring.read_daily_mart(spark, path)
     expect = monitoring.sync_success_daily(jobs, attempts, connections, actors)
     assert diff(spark_rows(got), spark_rows(expect)) is None
+
+
+def test_daily_success_stream_shared_attempt_id(spark, tmp_path):
+    from synclens.plans import monitoring
+    from synclens.streaming import monitoring as stream_monitoring
+
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
+    conn = "c1000000-0000-0000-0000-000000000001"
+    actors = spark.createDataFrame([("a1", "src", False, "source", None, None, None),
+                                    ("a2", "dst", False, "destination", None, None, None)],
+                                   RAW_SCHEMAS["actors"])
+    connections = spark.createDataFrame(
+        [(conn, "c", False, None, "active", None, None, "a1", "a2", None, None, None)],
+        RAW_SCHEMAS["connections"])
+    jobs = [(1, conn, "succeeded", "sync", None, day(10), day(10)),
+            (2, conn, "succeeded", "sync", None, day(12), day(12))]
+    # Made-up attempt rows: one attempt id recorded under two different jobs.
+    attempts = [(100, 1, 0, "succeeded", None, None, None, "w", day(10), day(10), day(10)),
+                (100, 2, 0, "succeeded", None, None, None, "w", day(12), day(12), day(12))]
+    jl, al = str(tmp_path / "jobs"), str(tmp_path / "attempts")
+    target = str(tmp_path / "mart")
+    for i in range(2):
+        spark.createDataFrame([jobs[i]], RAW_SCHEMAS["jobs"]).write.mode("append").parquet(jl)
+        spark.createDataFrame([attempts[i]], RAW_SCHEMAS["attempts"]).write.mode("append") \
+            .parquet(al)
+        path = stream_monitoring.daily_success_stream(spark, jl, al, connections, actors, target)
+    expect = monitoring.sync_success_daily(
+        spark.createDataFrame(jobs, RAW_SCHEMAS["jobs"]),
+        spark.createDataFrame(attempts, RAW_SCHEMAS["attempts"]), connections, actors)
+    got = stream_monitoring.read_daily_mart(spark, path)
+    assert diff(spark_rows(got), spark_rows(expect)) is None
