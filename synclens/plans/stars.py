@@ -121,3 +121,28 @@ def repository_star_velocity(stars: DataFrame, weeks: int = 4) -> DataFrame:
          .rangeBetween(-(weeks - 1), Window.currentRow))
     return weekly.select("repository", "week_start", "stars",
                          F.sum("stars").over(w).cast("bigint").alias(f"trailing_{weeks}w_stars"))
+
+
+# Login suffix that marks automated accounts.
+BOT_SUFFIX = "[bot]"
+
+
+def repository_stargazer_types(stars: DataFrame, users: DataFrame) -> DataFrame:
+    """Stars per repository by kind of user: people, bots (type ``Bot`` or a login ending
+    in ``[bot]``), organisations, and users with no row.  Each star counts once: users are
+    first reduced to one row per id.
+
+    The reduced user table has one row per id, so the star table joins it many-to-one and
+    is aggregated per repository right after, partially in every task.
+    """
+    u = unique_stargazer_users(users).select(F.col("id").alias("_uid"), "login", "user_type")
+    kind = (F.when(F.col("_uid").isNull(), "unknown")
+            .when((F.col("user_type") == "Bot") | F.col("login").endswith(BOT_SUFFIX), "bot")
+            .when(F.col("user_type") == "Organization", "organization")
+            .otherwise("user"))
+    rows = stars.select("repository", "user_id").join(u, F.col("user_id") == u["_uid"], "left")
+    rows = rows.select("repository", kind.alias("kind"))
+    return rows.groupBy("repository").agg(
+        F.count(F.lit(1)).alias("stars"),
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_stars")
+          for k in ("user", "bot", "organization", "unknown")])

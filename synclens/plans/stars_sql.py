@@ -54,3 +54,19 @@ select w.repository, w.week_start, w.stars,
         and x.week_start > w.week_start - interval 28 day
         and x.week_start <= w.week_start) as bigint) as trailing_4w_stars
 from weekly w"""
+
+REPOSITORY_STARGAZER_TYPES = f"""
+with u as ({UNIQUE_STARGAZER_USERS}),
+k as (
+  select s.repository,
+    case when u.id is null then 'unknown'
+         when u.user_type = 'Bot' or ends_with(u.login, '[bot]') then 'bot'
+         when u.user_type = 'Organization' then 'organization'
+         else 'user' end as kind
+  from stargazers s left join u on s.user_id = u.id)
+select repository, count(*) as stars,
+  count(*) filter (where kind = 'user') as user_stars,
+  count(*) filter (where kind = 'bot') as bot_stars,
+  count(*) filter (where kind = 'organization') as organization_stars,
+  count(*) filter (where kind = 'unknown') as unknown_stars
+from k group by repository"""

@@ -115,6 +115,11 @@ def top_repositories(spark: SparkSession, location: str) -> DataFrame:
     return stars.top_repositories(*_t(spark, location, "stargazers"))
 
 
+def repository_stargazer_types(spark: SparkSession, location: str) -> DataFrame:
+    return stars.repository_stargazer_types(*_t(spark, location, "stargazers",
+                                                "stargazer_users"))
+
+
 def repository_star_velocity(spark: SparkSession, location: str) -> DataFrame:
     return stars.repository_star_velocity(*_t(spark, location, "stargazers"))
 
