@@ -7,8 +7,9 @@ rows, the attempt facts and the connection's endpoint names; the marts aggregate
 
 Deliberate properties of these tables, kept because reports built on them depend on them:
 duplicates are not removed before ``sync_status`` (copies multiply), ``total_attempts``
-counts rows, and routes group by endpoint *names*.  The ``*_latest`` variants in
-``monitoring_reports`` reduce versions first for readers who want one row per attempt.
+counts rows, and routes group by endpoint *names*.  ``reports.sync_success_latest``
+reduces versions first for readers who want one row per attempt, and
+``reports.sync_success_by_connection`` keeps connections with equal names apart.
 """
 
 from __future__ import annotations
