@@ -112,6 +112,23 @@ def append_dedup(history: DataFrame, batch: DataFrame) -> DataFrame:
         F.max("starred_at").alias("starred_at"))
 
 
+def merge_into(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """``append_dedup`` for a history already unique per (repository, user) and a batch
+    that is small next to it.
+
+    History rows whose key the batch does not hold pass through an anti-join on the
+    batch's keys (a small side that adaptive execution can broadcast, leaving the history
+    unshuffled); only the rows of keys the batch holds are re-aggregated.
+    """
+    cols = [*STAR_KEY, "starred_at"]
+    keys = batch.select(*STAR_KEY).distinct()
+    untouched = history.select(*cols).join(keys, list(STAR_KEY), "left_anti")
+    touched = history.select(*cols).join(keys, list(STAR_KEY), "left_semi")
+    merged = touched.unionByName(batch.select(*cols)).groupBy(*STAR_KEY).agg(
+        F.max("starred_at").alias("starred_at"))
+    return untouched.unionByName(merged)
+
+
 def star_parents(valid: DataFrame) -> DataFrame:
     """The star parent table: one row per valid record."""
     return valid.select("record_id", "repository", "user_id", "starred_at")
@@ -211,7 +228,10 @@ def replay_by_day(spark: SparkSession, records: DataFrame, history: DataFrame,
         else:
             taken = taken_all.where(F.col("landing_day") == F.lit(day))
         path = f"{root}/history/step={i:05d}"
-        append_dedup(current, taken).write.mode("overwrite").parquet(path)
+        # The first step also reduces the starting history to one row per key; later
+        # steps read a snapshot that already is, and merge only the day's keys.
+        step = append_dedup(current, taken) if i == 0 else merge_into(current, taken)
+        step.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
     if path is None:
         path = f"{root}/history/step=initial"
