@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 8-4-4-4-12 hexadecimal digits, either case, nothing around them.
@@ -87,3 +87,11 @@ def strip_slash(col: Column | str) -> Column:
 def slug(col: Column | str, prefix: str) -> Column:
     """Remove every occurrence of ``prefix``."""
     return F.replace(_c(col), F.lit(prefix), F.lit(""))
+
+
+def conform(df: DataFrame, types: dict) -> DataFrame:
+    """Cast the named columns to the given types, keeping column order; other columns pass
+    through.  Casts follow the session's ANSI setting, so a value that does not cast fails
+    the query rather than turning NULL."""
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
+                       for c in df.columns])

@@ -117,6 +117,14 @@ ATTEMPT_FACT_COLUMNS = (
     "attempt_succeeded")
 
 
+def with_outcome_flags(attempts: DataFrame, status: str = "status",
+                       attempt_number: str = "attempt_id") -> DataFrame:
+    """Staged attempts with the ended flag and the four outcome flags added."""
+    return attempts.withColumns({
+        "attempt_ended": F.col("ended_at").isNotNull(),
+        **outcome_flags(F.col(status), F.col(attempt_number))})
+
+
 def outcome_flags(status: Column, attempt_number: Column) -> dict[str, Column]:
     """The outcome flags of an attempt; NULL status gives NULL flags."""
     return {
@@ -235,18 +243,33 @@ def sync_status_from_staged(staged_jobs: DataFrame, staged_attempts: DataFrame,
     j = staged_jobs.select(F.col("job_id").alias("_j_job_id"), "connection_id", "status",
                            F.col("created_at").alias("sync_started"),
                            F.col("updated_at").alias("sync_updated"))
-    a = staged_attempts.select(F.col("job_id").alias("_a_job_id"), "sync_unique_key",
-                               "volume_rows", "volume_mb")
-    m = facts.drop("connection_id", "dt").withColumnRenamed("sync_unique_key", "_m_key")
     routes = route_names_from_staged(staged_connections, staged_connectors)
     # Routes join the job rows before attempts multiply them: the connection key is the
     # skewed one (a hot connection), and there it meets one row per job version only.
-    out = (j.join(routes, "connection_id", "left")
-           .join(a, F.col("_j_job_id") == F.col("_a_job_id"), "left")
-           .join(m, F.col("sync_unique_key") == F.col("_m_key"), "left"))
+    out = attach_attempt_facts(jobs_with_attempts(attach_route(j, routes), staged_attempts),
+                               facts)
     return out.select(*SYNC_STATUS_COLUMNS, "connection_id")
 
 
+def attach_route(job_rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """Left lookup of each job row's connection endpoints and route label."""
+    return job_rows.join(routes, "connection_id", "left")
+
+
+def jobs_with_attempts(job_rows: DataFrame, staged_attempts: DataFrame) -> DataFrame:
+    """Each job row with each of its raw attempt rows (and their volumes); a job without
+    attempts keeps one row with NULL attempt fields."""
+    a = staged_attempts.select(F.col("job_id").alias("_a_job_id"), "sync_unique_key",
+                               "volume_rows", "volume_mb")
+    return job_rows.join(a, F.col("_j_job_id") == F.col("_a_job_id"), "left")
+
+
+def attach_attempt_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Left join of rows to the attempt fact rows with the same attempt key."""
+    m = facts.drop("connection_id", "dt").withColumnRenamed("sync_unique_key", "_m_key")
+    return rows.join(m, F.col("sync_unique_key") == F.col("_m_key"), "left")
+
+
 def sync_status_with_connection(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
                                 actors: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """``sync_status`` plus the job's ``connection_id``, for reports keyed by connection."""
@@ -274,24 +297,34 @@ MEASURE_COLUMNS = (
     "sum_volume_rows", "sum_volume_mb")
 
 
-def reliability_measures() -> list[Column]:
-    """The ten measures of the reliability marts over ``sync_status`` rows.
-
-    Flags that are NULL count as false.  The duration is summed in whole microseconds (from
-    the row's ``event_at`` and ``ended_at``) so that the total does not depend on the order
-    rows are added in.
-    """
-    total = F.count(F.lit(1))
-    ok = F.count_if(F.col("attempt_succeeded"))
-    first = F.count_if(F.col("attempt_succeeded_first_attempt"))
+def outcome_counts() -> list[Column]:
+    """Rows, and rows whose succeeded, failed, first-try and running flags are true (NULL
+    flags count as false)."""
     return [
-        total.alias("total_attempts"),
-        ok.alias("attempt_succeeded"),
+        F.count(F.lit(1)).alias("total_attempts"),
+        F.count_if(F.col("attempt_succeeded")).alias("attempt_succeeded"),
         F.count_if(F.col("attempt_failed")).alias("attempt_failed"),
-        first.alias("attempt_succeeded_first_attempt"),
-        (ok * F.lit(100.0) / total).alias("success_rate"),
-        (first * F.lit(100.0) / total).alias("success_rate_first_attempt"),
+        F.count_if(F.col("attempt_succeeded_first_attempt"))
+        .alias("attempt_succeeded_first_attempt"),
         F.count_if(F.col("attempt_running")).alias("attempt_running"),
+    ]
+
+
+def success_rates() -> list[Column]:
+    """Succeeded and first-try rows as unrounded percentages of all rows."""
+    total = F.count(F.lit(1))
+    return [
+        (F.count_if(F.col("attempt_succeeded")) * F.lit(100.0) / total).alias("success_rate"),
+        (F.count_if(F.col("attempt_succeeded_first_attempt")) * F.lit(100.0) / total)
+        .alias("success_rate_first_attempt"),
+    ]
+
+
+def volume_totals() -> list[Column]:
+    """Sums of duration, rows and MiB; each NULL when all its inputs are.  The duration is
+    summed in whole microseconds (from the row's ``event_at`` and ``ended_at``) so that the
+    total does not depend on the order rows are added in."""
+    return [
         (F.sum(micros_between("event_at", "ended_at")) / F.lit(1e6))
         .alias("sum_attempt_duration"),
         F.sum("volume_rows").cast("bigint").alias("sum_volume_rows"),
@@ -299,6 +332,13 @@ def reliability_measures() -> list[Column]:
     ]
 
 
+def reliability_measures() -> list[Column]:
+    """The ten measures of the reliability marts over ``sync_status`` rows, in mart order."""
+    counts, rates, volumes = outcome_counts(), success_rates(), volume_totals()
+    return [counts[0], counts[1], counts[2], counts[3], rates[0], rates[1], counts[4],
+            *volumes]
+
+
 def success_by(status_rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The ten reliability measures per group of ``sync_status`` rows."""
     return status_rows.groupBy(*keys).agg(*reliability_measures())

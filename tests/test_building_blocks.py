@@ -88,3 +88,18 @@ def test_latest_by_matches_brute_force_on_random_ties(spark):
         if row[0] not in expect or rank(row) < rank(expect[row[0]]):
             expect[row[0]] = row
     assert {k: (v[0], v[1], v[2], v[3]) for k, v in got.items()} == expect
+
+
+def test_conform_and_outcome_flags(spark):
+    from synclens.functions.expressions import conform
+    from synclens.plans.monitoring import with_outcome_flags
+    df = spark.createDataFrame([("7", "succeeded", 0, None), (None, None, 1, "2024-01-01")],
+                               "id string, status string, attempt_id int, ended_at string")
+    typed = conform(df, {"id": "bigint", "ended_at": "timestamp_ntz"})
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == [
+        "bigint", "string", "int", "timestamp_ntz"]
+    flags = with_outcome_flags(typed).select(
+        "attempt_ended", "attempt_running", "attempt_failed",
+        "attempt_succeeded_first_attempt", "attempt_succeeded").collect()
+    assert [tuple(r) for r in flags] == [(False, False, False, True, True),
+                                         (True, None, None, None, None)]
