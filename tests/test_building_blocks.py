@@ -102,4 +102,4 @@ def test_conform_and_outcome_flags(spark):
         "attempt_ended", "attempt_running", "attempt_failed",
         "attempt_succeeded_first_attempt", "attempt_succeeded").collect()
     assert [tuple(r) for r in flags] == [(False, False, False, True, True),
-                                         (True, None, None, None, None)]
+                                         (True, None, None, False, None)]
