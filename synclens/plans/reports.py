@@ -122,12 +122,14 @@ def failure_breakdown(attempts: DataFrame, jobs: DataFrame, connections: DataFra
     bare failure object.
     """
     failed = latest_attempt_versions(attempts).where(F.col("status") == "failed")
-    fs = F.col("failure_summary")
-    has_list = J.json_text(fs, "failures").isNotNull()
+    # The summary is parsed once; the first failure is then read from the list's own text.
+    failed = failed.select("job_id", J.parse("failure_summary", FAILURE_SUMMARY).alias("_fs"))
+    doc = F.col("_fs")
+    failures = J.field(doc, "failures")
 
     def pick(key: str) -> Column:
-        return F.when(has_list, J.json_text(fs, "failures", 0, key)).otherwise(
-            J.json_text(fs, key))
+        return F.when(failures.isNotNull(), J.json_text(failures, 0, key)).otherwise(
+            J.field(doc, key))
 
     f = failed.select("job_id", pick("failureOrigin").alias("failure_origin"),
                       pick("failureType").alias("failure_type"))
