@@ -3,7 +3,7 @@
 This is a narrow, predictable reader rather than an HTML parser: comments, scripts and
 styles are cut out first (an unclosed one runs to the end of the page), then every
 ``<a ... href=...>`` tag gives its attribute value in document order.  Tag and attribute
-names ignore case.  A ``>`` inside an earlier attribute of the same tag hides the link.
+names ignore case, and quoted attribute values may hold any character, ``>`` included.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 HIDDEN_MARKUP = (r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
                  r"|<style\b.*?(?:</style\s*>|\z)")
 
-# An anchor tag's href value: double-quoted, single-quoted or bare.
-ANCHOR_HREF = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)"""
+# An anchor tag's href value: double-quoted, single-quoted or bare.  Earlier attributes
+# are skipped whole, quoted values included, so a ">" inside one does not end the tag.
+ANCHOR_HREF = (r"""(?is)<a\s+(?:(?:[^\s>"']|"[^"]*"|'[^']*')+\s+)*?"""
+               r"""href\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""")
 
 # The character references decoded in an href, in decoding order (the ampersand last, so
 # that "&amp;lt;" becomes "&lt;").

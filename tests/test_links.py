@@ -8,7 +8,7 @@ PAGE = """<html><body>
 <!-- <a href="https://codehost.example/hidden/comment">x</a> -->
 <script>var s = '<a href="https://codehost.example/hidden/script">';</script>
 <A HREF="https://codehost.example/own/one">1</A>
-<a class="c" href='https://codehost.example/own/two/'>2</a>
+<a class="c" title="1 > 0" href='https://codehost.example/own/two/'>2</a>
 <a name="no-href">3</a>
 <a href="https://codehost.example/own/three?tab=a&amp;b=1">4</a>
 <a href="https://codehost.example/own">owner only</a>
