@@ -70,3 +70,59 @@ def test_failure_streaks_match_python(spark, jobs):
             best = max(best, run)
         expect[conn] = (len(seq), best, run, seq[-1])
     assert got == expect
+
+
+class _Anchors:
+    """Anchor hrefs in document order by the standard library's HTML parser."""
+
+    def __init__(self, page: str):
+        from html.parser import HTMLParser
+
+        found = []
+
+        class Parser(HTMLParser):
+            def handle_starttag(self, tag, attrs):
+                if tag == "a":
+                    for name, value in attrs:
+                        if name == "href" and value is not None:
+                            found.append(value)
+                            break
+
+        Parser(convert_charrefs=True).feed(page)
+        self.hrefs = found
+
+
+words = st.text(alphabet="abcxyz/:.-#?=", min_size=1, max_size=12)
+entities = st.sampled_from(["", "&amp;", "&lt;", "&gt;", "&quot;", "&#39;"])
+
+
+@st.composite
+def anchors(draw):
+    value = draw(words) + draw(entities) + draw(words)
+    quote = draw(st.sampled_from(['"', "'"]))
+    extra = draw(st.sampled_from(["", ' class="c"', ' title="1 > 0"', " data-href='no'"]))
+    tag = draw(st.sampled_from(["a", "A"]))
+    attr = draw(st.sampled_from(["href", "HREF"]))
+    before = draw(st.booleans())
+    pair = f"{attr}={quote}{value}{quote}"
+    attrs = f"{extra} {pair}" if before else f" {pair}{extra}"
+    return f"<{tag}{attrs}>t</{tag}>"
+
+
+noise = st.sampled_from(["<p>text</p>", "<!-- <a href='hidden'>x</a> -->",
+                         "<script>var a = '<a href=\"hidden\">';</script>", "<a name='n'>x</a>",
+                         "<style>a{}</style>", "<div class='x'>y</div>"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.one_of(anchors(), noise), max_size=8), min_size=1, max_size=5))
+def test_extract_links_matches_html_parser(spark, pages):
+    from synclens.plans import links
+    texts = ["<html><body>" + "".join(parts) + "</body></html>" for parts in pages]
+    df = spark.createDataFrame([(i, "https://h.example/p", t, None) for i, t in enumerate(texts)],
+                               RAW_SCHEMAS["web_pages"])
+    got = {}
+    for r in links.extract_links(df).orderBy("page_id", "pos").collect():
+        got.setdefault(r.page_id, []).append(r.href)
+    for i, t in enumerate(texts):
+        assert got.get(i, []) == _Anchors(t).hrefs
