@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 HIDDEN_MARKUP = (r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
                  r"|<style\b.*?(?:</style\s*>|\z)")
 
-# An anchor tag's href value: double-quoted, single-quoted or bare.  Earlier attributes
-# are skipped whole, quoted values included, so a ">" inside one does not end the tag.
-ANCHOR_HREF = (r"""(?is)<a\s+(?:(?:[^\s>"']|"[^"]*"|'[^']*')+\s+)*?"""
-               r"""href\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""")
+# An anchor tag's href value: double-quoted, single-quoted or bare.  Earlier attributes are
+# skipped whole, so a ">" inside a quoted value does not end the tag.  Space between
+# attributes is optional.  The runs are possessive: they never backtrack, and a value of any
+# length is read in a loop.
+ANCHOR_HREF = (r"""(?is)<a\s++(?:(?:[^\s>"'=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"']++))?+"""
+               r"""|"[^"]*+"|'[^']*+'|=)\s*+)*?"""
+               r"""href\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>"']++)""")
 
 # The character references decoded in an href, in decoding order (the ampersand last, so
 # that "&amp;lt;" becomes "&lt;").

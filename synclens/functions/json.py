@@ -66,15 +66,15 @@ def is_integer_text(text: Column) -> Column:
     return text.rlike(INTEGER_TEXT)
 
 
-def not_json(text: Column, parsed: Column | None = None) -> Column:
-    """True when non-NULL text is not a JSON document of any shape (objects with repeated
-    keys count as JSON).  With ``parsed`` (the text parsed by ``parse``), an object that
-    only a lenient reader accepts, such as one with single-quoted strings, is not JSON
-    either."""
-    bad = F.get_json_object(text, "$").isNull()
-    if parsed is not None:
-        bad = bad | (is_unparseable(parsed) & F.ltrim(text).startswith("{"))
-    return text.isNotNull() & bad
+def not_json(text: Column) -> Column:
+    """True when non-NULL text is not one JSON document, of any shape.
+
+    Inside brackets a document is an array of one value, so text after it shows.
+    """
+    options = {k: v for k, v in PERMISSIVE.items() if k.startswith("allow")}
+    held = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
+    one = F.get_json_object(text, "$").isNotNull() & (F.size(held) == 1)
+    return text.isNotNull() & ~F.coalesce(one, F.lit(False))
 
 
 def json_value(col: Column | str, path: str | list[str | int], dtype: T.DataType | str,

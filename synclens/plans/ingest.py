@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from synclens.functions import json as J
 from synclens.operators.relational import DESC_NULLS_LAST, latest_by
-from synclens.sources.schemas import STAR_PAYLOAD
+from synclens.sources.schemas import STAR_PAYLOAD, STAR_USER
 
 START = "2020-01-01 00:00:00"
 STAR_KEY = ("repository", "user_id")
 
-# An ISO-8601 date and time with optional fraction and optional zone (Z or +hh:mm).
-ISO_TIME = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
+# An ISO-8601 date and time with optional seconds, fraction and zone (Z or +hh:mm).
+ISO_TIME = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
             r"(Z|[+-][0-9]{2}:?[0-9]{2})?\z")
 
 # Reasons a landed record cannot be loaded, in the order they are tested.
@@ -63,15 +63,18 @@ def parse_star_records(records: DataFrame) -> DataFrame:
     time_text = J.field(doc, "starred_at")
     user_id = J.to_long(user_text)
     starred_at = iso_time_utc(time_text)
+    # A user that is not an object is left out; its star still counts.
+    user = J.field(doc, "user")
+    user = J.parse(F.when(user.startswith("{"), user), STAR_USER)
     reason = (F.when(F.col("payload").isNull(), "null_payload")
-              .when(J.is_unparseable(doc), "unparseable")
+              .when(J.not_json(F.col("payload")), "unparseable")
               .when(repository.isNull() | (repository == ""), "missing_repository")
               .when(user_id.isNull(), "bad_user_id")
               .when(time_text.isNull(), "missing_starred_at")
               .when(starred_at.isNull(), "bad_starred_at"))
     return rows.select("record_id", "emitted_at", repository.alias("repository"),
                        user_id.alias("user_id"), starred_at.alias("starred_at"),
-                       J.field(doc, "user").alias("user"), reason.alias("reason"))
+                       user.alias("user"), reason.alias("reason"))
 
 
 def star_quarantine(landed: DataFrame) -> DataFrame:
@@ -89,9 +92,11 @@ def repository_cursors(history: DataFrame) -> DataFrame:
 
 
 def cursor_increment(valid: DataFrame, cursors: DataFrame, start: str = START,
-                     repositories: DataFrame | None = None) -> DataFrame:
+                     repositories: DataFrame | None = None, both: bool = True) -> DataFrame:
     """Valid records at or after ``start`` and at or after their repository's cursor.
 
+    Without ``both``, ``start`` counts only for repositories that have no cursor.
+
     With ``repositories`` (a frame with a ``repository`` column) only listed repositories
     are taken.  The cursor table has one row per repository, so the join is many-to-one.
     """
@@ -100,7 +105,7 @@ def cursor_increment(valid: DataFrame, cursors: DataFrame, start: str = START,
         rows = rows.join(repositories.select("repository").distinct(), "repository",
                          "left_semi")
     rows = rows.join(cursors, "repository", "left")
-    bound = F.greatest(F.lit(start).cast("timestamp_ntz"), F.col("cursor"))
+    bound = (F.greatest if both else F.coalesce)("cursor", F.lit(start).cast("timestamp_ntz"))
     return rows.where(F.col("starred_at") >= bound).drop("cursor")
 
 

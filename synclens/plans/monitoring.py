@@ -195,7 +195,7 @@ def attempt_facts(attempts: DataFrame, jobs: DataFrame, days: int = LOOKBACK_DAY
     The failure list comes from the newest version of the attempt and is set only on
     versions updated that same day.
     """
-    return attempt_facts_from_staged(stage_attempts(attempts), stage_jobs(jobs), days)
+    return attempt_facts_from_staged(stage_attempts(attempts), stage_jobs(jobs, strict=False), days)
 
 
 def route_names_from_staged(staged_connections: DataFrame,
@@ -273,7 +273,7 @@ def attach_attempt_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
 def sync_status_with_connection(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
                                 actors: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """``sync_status`` plus the job's ``connection_id``, for reports keyed by connection."""
-    sj = stage_jobs(jobs)
+    sj = stage_jobs(jobs, strict=False)
     sa = stage_attempts(attempts)
     facts = attempt_facts_from_staged(sa, sj, days)
     return sync_status_from_staged(sj, sa, facts, stage_connections(connections),

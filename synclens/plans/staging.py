@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from synclens.functions import json as J
 from synclens.functions.expressions import as_uuid, day_of, or_zero, to_mib
 from synclens.sources.schemas import (ATTEMPT_OUTPUT, FAILURE, FAILURE_SUMMARY, JOB_CONFIG,
-                                      RESOURCE_REQUIREMENTS, SCHEDULE, SYNC_SUMMARY)
+                                      RESOURCE_REQUIREMENTS, SCHEDULE, SYNC_SUMMARY, TOTAL_STATS)
 
 
 def stage_connectors(actors: DataFrame) -> DataFrame:
@@ -109,8 +109,9 @@ def stage_attempts(attempts: DataFrame) -> DataFrame:
         # The four failure fields are read only when the failure list is a single object.
         J.parse(F.when(F.ltrim("failure_reasons").startswith("{"), F.col("failure_reasons")),
                 FAILURE).alias("_x"))
+    p = p.select("*", J.parse(J.field(F.col("_s"), "totalStats"), TOTAL_STATS).alias("_t"))
     s = F.col("_s")
-    stats = {name: J.to_long(J.field(s, "totalStats", key)).alias(name)
+    stats = {name: J.to_long(J.field(F.col("_t"), key)).alias(name)
              for name, key in STAT_KEYS.items()}
     failures = {name: J.field(F.col("_x"), key).alias(name) for name, key in FAILURE_KEYS.items()}
     cols = {
@@ -147,7 +148,7 @@ def stage_jobs(jobs: DataFrame, strict: bool = True) -> DataFrame:
     """Jobs with the connection id from ``scope`` and twelve values of ``config.sync``.
 
     ``scope`` becomes a canonical lower-case uuid; with ``strict`` a non-NULL scope that is
-    not a uuid fails the job, otherwise it becomes NULL.
+    not a uuid fails the job, otherwise it is only lower-cased.
     """
     p = jobs.select("*", J.parse("config", JOB_CONFIG).alias("_c"))
     p = p.select("*", *[J.field(F.col("_c"), "sync", key).alias(name)
@@ -155,7 +156,7 @@ def stage_jobs(jobs: DataFrame, strict: bool = True) -> DataFrame:
     p = p.withColumn("_r", J.parse("resource_requirements", RESOURCE_REQUIREMENTS))
     cols = {
         "job_id": F.col("id"),
-        "connection_id": as_uuid("scope", strict=strict),
+        "connection_id": as_uuid("scope") if strict else F.lower("scope"),
         "cpu_request": J.field(F.col("_r"), "cpu_request"),
         "memory_request": J.field(F.col("_r"), "memory_request"),
         "dt": day_of("updated_at"),

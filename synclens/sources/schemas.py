@@ -62,13 +62,15 @@ ATTEMPT_OUTPUT = _struct(("sync", _struct(("standardSyncSummary", S), ("output_c
 # output.sync.standardSyncSummary
 SYNC_SUMMARY = _struct(
     ("recordsSynced", S), ("bytesSynced", S),
-    ("totalStats", _struct(
+    ("totalStats", S), (CORRUPT, S))
+
+# output.sync.standardSyncSummary.totalStats
+TOTAL_STATS = _struct(
         ("sourceStateMessagesEmitted", S), ("destinationStateMessagesEmitted", S),
         ("maxSecondsBeforeSourceStateMessageEmitted", S),
         ("meanSecondsBeforeSourceStateMessageEmitted", S),
         ("maxSecondsBetweenStateMessageEmittedandCommitted", S),
-        ("meanSecondsBetweenStateMessageEmittedandCommitted", S))),
-    (CORRUPT, S))
+        ("meanSecondsBetweenStateMessageEmittedandCommitted", S), (CORRUPT, S))
 
 # The fields of one failure object.
 FAILURE_FIELDS = ("failureType", "failureOrigin", "internalMessage", "externalMessage")
@@ -89,5 +91,5 @@ SCHEDULE = _struct(("timeUnit", S), ("units", S), (CORRUPT, S))
 
 # star_records.payload: a star with its nested user object.
 STAR_USER = _struct(("login", S), ("id", S), ("node_id", S), ("type", S), ("site_admin", S))
-STAR_PAYLOAD = _struct(("repository", S), ("user_id", S), ("starred_at", S), ("user", STAR_USER),
+STAR_PAYLOAD = _struct(("repository", S), ("user_id", S), ("starred_at", S), ("user", S),
                        (CORRUPT, S))

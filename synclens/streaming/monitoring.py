@@ -86,7 +86,7 @@ def daily_success_stream(spark: SparkSession, jobs_landing: str, attempts_landin
         fact_attempts = attempts.join(fact_keys, "id", "left_semi")
         fact_jobs = jobs.join(fact_attempts.select(F.col("job_id").alias("id")).distinct(),
                               "id", "left_semi")
-        sj, sa = stage_jobs(j), stage_attempts(a)
+        sj, sa = stage_jobs(j, strict=False), stage_attempts(a)
         facts = monitoring.attempt_facts(fact_attempts, fact_jobs)
         status = monitoring.sync_status_from_staged(
             sj, sa, facts, stage_connections(connections), stage_connectors(actors))
