@@ -118,7 +118,9 @@ def write_partitioned(df: DataFrame, path: str, by: str = "dt",
     tail of small days turns into one huge task or many tiny files.
     """
     laid = df.hint("rebalance", by).sortWithinPartitions(by, *cluster)
-    laid.write.mode("overwrite").partitionBy(by).parquet(path)
+    # Static: a replaced table keeps no folder of its old contents.
+    (laid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by)
+     .parquet(path))
 
 
 class SchemaDriftError(ValueError):
@@ -156,12 +158,13 @@ def refresh_recent(spark: SparkSession, fresh: DataFrame, current: DataFrame, ta
     rows of ``fresh`` inside it.
 
     The window starts at the greatest ``by`` of ``fresh`` minus ``days``; days inside it
-    that ``fresh`` no longer has disappear, days before it keep their old rows.  The start
-    is a scalar subquery of the same plan.  ``target`` must be a new folder: the table
+    that ``fresh`` no longer has disappear, days before it keep their old rows, and so do rows
+    without a day.  Without any day in ``fresh`` the whole table stays.  The start is a scalar
+    subquery of the same plan.  ``target`` must be a new folder: the table
     being read is never written over.  Returns the window start as a Column.
     """
     cutoff = F.date_sub(fresh.select(F.max(by)).scalar(), days)
-    kept = current.where(F.col(by) < cutoff)
+    kept = current.where(F.coalesce(F.col(by) < cutoff, F.lit(True)))
     recent = fresh.where(F.col(by) >= cutoff)
     write_partitioned(kept.unionByName(recent), target, by, cluster)
     return cutoff

@@ -35,6 +35,7 @@ def read_jdbc(spark: SparkSession, url: str, asset_key: str | Sequence[str],
              f"from {table}) bounds", properties=props).first()
     if bounds is None or bounds["lo"] is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=partition_column, lowerBound=bounds["lo"],
-                           upperBound=bounds["hi"], numPartitions=num_partitions,
-                           properties=props)
+    # As text the bounds may be numbers, dates or timestamps.
+    return (spark.read.format("jdbc").options(**props).option("url", url).option("dbtable", table)
+            .option("partitionColumn", partition_column).option("lowerBound", str(bounds["lo"]))
+            .option("upperBound", str(bounds["hi"])).option("numPartitions", num_partitions).load())
