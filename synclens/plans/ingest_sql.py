@@ -1,7 +1,7 @@
 """The star-loading, export and refresh queries stated as DuckDB SQL over the raw tables
 (see ``monitoring_sql``)."""
 
-from synclens.plans import links_sql, monitoring_sql, stars_sql
+from synclens.plans import links_sql, stars_sql
 
 _ISO = ("'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?"
         "(Z|[+-][0-9]{2}:?[0-9]{2})?'")
@@ -96,23 +96,6 @@ union all select 'star_growth', count(*) from (
   select distinct s.repository, strftime(s.starred_at, '%Y-%m')
   from ingested s left join stargazer_users u on s.user_id = u.id)"""
 
-_MONITORING_COUNTS = {
-    "stage_attempts": "select * from attempts",
-    "stage_jobs": "select * from jobs",
-    "stage_connections": "select * from connections",
-    "stage_connectors": "select * from actors",
-    "stage_connector_definitions": "select * from actor_definitions",
-    "stage_workspaces": "select * from workspaces",
-    "attempt_facts": monitoring_sql.ATTEMPT_FACTS,
-    "sync_status": monitoring_sql.SYNC_STATUS,
-    "sync_success": monitoring_sql.SYNC_SUCCESS,
-    "sync_success_daily": monitoring_sql.SYNC_SUCCESS_DAILY,
-}
-
-MONITORING_REFRESH = "\nunion all\n".join(
-    f"select '{name}' as table_name, count(*) as row_count from ({sql})"
-    for name, sql in _MONITORING_COUNTS.items())
-
 _RAW = ("attempts", "jobs", "connections", "actors", "actor_definitions", "workspaces")
 
 CATALOG_REPLICATE = "\nunion all\n".join(
@@ -122,5 +105,3 @@ CATALOG_REPLICATE = "\nunion all\n".join(
 SNAPSHOT_EXPORT = "select * from attempts"
 
 TABLE_REPLACE = "select * from stargazer_users"
-
-PARTITIONED_ATTEMPT_FACTS = monitoring_sql.ATTEMPT_FACTS

@@ -1,10 +1,11 @@
 """The link queries stated as DuckDB SQL over the raw tables (see ``monitoring_sql``).
 
-DuckDB's regular expressions (RE2) accept the same patterns as the Spark jobs, so the
-anchor rule is written once more here with its own explode and position numbering.
+DuckDB's regular expressions never backtrack, so anchors have a simpler pattern here.
 """
 
-from synclens.functions import html
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)"
+_ANCHOR = (r"""(?is)<a\s(?:[^>"']|"[^"]*"|'[^']*')*?"""
+           r"""\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""")
 
 PREFIX = "https://codehost.example"
 
@@ -16,7 +17,7 @@ def _lit(text: str) -> str:
 EXTRACT_LINKS = f"""
 with raw as (
   select page_id, regexp_extract_all(
-           regexp_replace(html, {_lit(html.HIDDEN_MARKUP)}, ' ', 'g'), {_lit(html.ANCHOR_HREF)}, 1) as hrefs
+           regexp_replace(html, {_lit(_HIDDEN)}, ' ', 'g'), {_lit(_ANCHOR)}, 1) as hrefs
   from web_pages),
 exploded as (
   select page_id, unnest(hrefs) as raw, unnest(range(len(hrefs))) as pos from raw),

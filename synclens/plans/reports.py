@@ -238,42 +238,41 @@ def schedule_adherence_daily(jobs: DataFrame, connections: DataFrame) -> DataFra
         "connection_id", "day", "actual_jobs", "succeeded_jobs", "expected_runs")
 
 
-def daily_active_connections_approx(attempts: DataFrame, jobs: DataFrame,
-                                    rsd: float = 0.02) -> DataFrame:
-    """Per day of attempt creation: exact distinct attempts and approximate distinct
-    connections among attempts whose job exists.
-
-    Both sides are reduced to distinct keys before the join, so replicated versions do
-    not multiply rows; connections are counted with a HyperLogLog++ sketch that merges
-    map-side.
+def daily_active_connections_approx(attempts: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per day of attempt creation: distinct attempts, and distinct connections among them.
+
+    Only attempts whose job exists count.  A day has few connections, so they are counted
+    exactly: each measure is reduced to distinct pairs map-side, and the two meet by day.
     """
     a = attempts.select("id", "job_id", day_of("created_at").alias("day")).distinct()
     j = jobs.select(F.col("id").alias("job_id"), _connection().alias("connection")).distinct()
     rows = a.join(j, "job_id")
-    return rows.groupBy("day").agg(
-        F.count_distinct("id").alias("attempts"),
-        F.approx_count_distinct("connection", rsd).alias("active_connections"))
+    per_day = rows.select("day", "id").distinct().groupBy("day").agg(F.count("*").alias("attempts"))
+    active = rows.select("day", "connection").distinct().groupBy("day").agg(
+        F.count("connection").alias("active_connections"))
+    same = per_day["day"].eqNullSafe(active["day"])
+    return per_day.join(active, same).select(per_day["day"], "attempts", "active_connections")
 
 
 def workspace_sync_daily(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
                          actors: DataFrame) -> DataFrame:
-    """Sync activity per workspace (of the connection's source) and day of job creation:
-    sync jobs, succeeded jobs, newest attempts, and rows and MiB they moved."""
-    sa = stage_attempts(latest_attempt_versions(attempts)).groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("_attempts"), F.sum("volume_rows").alias("_rows"),
-        F.sum("volume_mb").alias("_mb"))
-    j = latest_job_versions(jobs).where(F.col("config_type") == "sync").select(
+    """Newest jobs per workspace and day of their last update, with the rows that their
+    newest succeeded attempts moved.
+
+    A job belongs to the workspace of its connection's source; jobs without one are left out.
+    """
+    moved = stage_attempts(latest_attempt_versions(attempts).where(F.col("status") == "succeeded"))
+    moved = moved.groupBy("job_id").agg(F.sum("volume_rows").alias("rows"))
+    workspaces = connections.select(F.col("id").alias("connection_id"), "source_id").join(
+        actors.select(F.col("id").alias("source_id"), "workspace_id"), "source_id")
+    j = latest_job_versions(jobs).select(
         F.col("id").alias("job_id"), "status", _connection().alias("connection_id"),
-        day_of("created_at").alias("day"))
-    ws = connections.select(F.col("id").alias("connection_id"), "source_id").join(
-        actors.select(F.col("id").alias("source_id"), "workspace_id"), "source_id", "left")
-    rows = j.join(sa, "job_id", "left").join(ws, "connection_id", "left")
+        day_of("updated_at").alias("day"))
+    rows = j.join(workspaces.where("workspace_id is not null"), "connection_id").join(
+        moved, "job_id", "left")
     return rows.groupBy("workspace_id", "day").agg(
-        F.count(F.lit(1)).alias("sync_jobs"),
-        F.count_if(F.col("status") == "succeeded").alias("succeeded_jobs"),
-        F.coalesce(F.sum("_attempts"), F.lit(0)).cast("bigint").alias("attempts"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("volume_rows"),
-        F.coalesce(F.sum("_mb"), F.lit(0.0)).alias("volume_mb"))
+        F.count("*").alias("jobs"), F.count_if(F.col("status") == "succeeded").alias("succeeded_jobs"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("volume_rows"))
 
 
 def stale_connections(connections: DataFrame, jobs: DataFrame, attempts: DataFrame,
@@ -388,14 +387,15 @@ def attempt_json_quarantine(attempts: DataFrame) -> DataFrame:
 
     def bad_volume(key: str) -> Column:
         v = J.field(s, key)
-        return v.isNotNull() & ~J.is_integer_text(v)
+        # Quoted numbers have digits only.
+        signed = J.field(o, "sync", "standardSyncSummary").rlike(rf'"{key}"\s*:\s*"-')
+        return v.isNotNull() & (~J.is_integer_text(v) | signed)
 
     checks = [
-        ("output", "unparseable", J.not_json(F.col("output"), o)),
-        ("output", "bad_volume", ~J.not_json(F.col("output"), o) & ~J.is_unparseable(o)
+        ("output", "unparseable", J.not_json(F.col("output"))),
+        ("output", "bad_volume", ~J.not_json(F.col("output")) & ~J.is_unparseable(o)
          & F.coalesce(bad_volume("recordsSynced") | bad_volume("bytesSynced"), F.lit(False))),
-        ("failure_summary", "unparseable", F.col("failure_summary").isNotNull()
-         & J.not_json(F.col("failure_summary"), J.parse("failure_summary", FAILURE_SUMMARY))),
+        ("failure_summary", "unparseable", J.not_json(F.col("failure_summary"))),
     ]
     flagged = attempts.select("id", "updated_at", F.explode(F.array(*[
         F.when(cond, F.struct(F.lit(col).alias("bad_column"), F.lit(reason).alias("reason")))

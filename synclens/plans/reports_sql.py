@@ -26,35 +26,12 @@ _LATEST = (f"latest_attempts as ({LATEST_ATTEMPT_VERSIONS}), "
            f"latest_jobs as ({LATEST_JOB_VERSIONS})")
 
 
-def _over_latest(sql: str) -> str:
-    """A statement of ``monitoring_sql`` rewritten to read the newest versions."""
-    assert sql.startswith("with ")
-    body = (sql[len("with "):].replace(" from attempts)", " from latest_attempts)")
-            .replace(" from jobs)", " from latest_jobs)"))
-    return f"with {_LATEST}, {body}"
-
-
 _ROUTES = """
 routes as (
   select c.id as connection_id, s.name || '->' || d.name as source2destination_name
   from connections c left join actors s on s.id = c.source_id
   left join actors d on d.id = c.destination_id)"""
 
-SYNC_SUCCESS_LATEST = _over_latest(m.SYNC_SUCCESS)
-
-SYNC_SUCCESS_BY_CONNECTION = f"""{m._WITH_STATUS}
-select connection_id, max(source2destination_name) as source2destination_name, {m._MEASURES}
-from sync_status group by connection_id"""
-
-CHECKPOINT_STATS_BY_ROUTE = f"""{m._WITH_STATUS}
-select source2destination_name,
-  count(count_state_messages_from_source) as attempts_with_stats,
-  cast(sum(count_state_messages_from_source) as bigint) as sum_source_state_messages,
-  cast(sum(count_state_messages_from_destination) as bigint) as sum_destination_state_messages,
-  max(max_seconds_before_source_state_message_emitted) as max_seconds_before_source_state,
-  max(max_seconds_between_state_message_emit_and_commit) as max_seconds_emit_to_commit
-from sync_status group by source2destination_name"""
-
 RETRY_PROFILE = f"""
 with {_LATEST}, {_ROUTES},
 per as (select job_id, count(*) as n from latest_attempts group by job_id)
@@ -205,23 +182,6 @@ from actor_definitions d left join per on per.actor_definition_id = d.id
 left join src on src.actor_definition_id = d.id
 left join dst on dst.actor_definition_id = d.id"""
 
-WORKSPACE_SYNC_DAILY = f"""
-with {_LATEST},
-sa as ({m.STAGE_ATTEMPTS.replace(" from attempts)", " from latest_attempts)")}),
-per_job as (select job_id, count(*) as n, sum(volume_rows) as r, sum(volume_mb) as mb
-            from sa group by job_id),
-ws as (select c.id as connection_id, a.workspace_id from connections c
-       left join actors a on a.id = c.source_id)
-select ws.workspace_id, cast(j.created_at as date) as day, count(*) as sync_jobs,
-  count(*) filter (where j.status = 'succeeded') as succeeded_jobs,
-  cast(coalesce(sum(per_job.n), 0) as bigint) as attempts,
-  cast(coalesce(sum(per_job.r), 0) as bigint) as volume_rows,
-  coalesce(sum(per_job.mb), 0.0) as volume_mb
-from latest_jobs j left join per_job on per_job.job_id = j.id
-left join ws on ws.connection_id = lower(j.scope)
-where j.config_type = 'sync'
-group by 1, 2"""
-
 CONNECTOR_RELIABILITY = f"""
 with {_LATEST},
 sa as ({m.STAGE_ATTEMPTS.replace(" from attempts)", " from latest_attempts)")}),

@@ -85,12 +85,12 @@ def repository_star_summary(stars: DataFrame, year: int = 2024) -> DataFrame:
 def top_repositories(stars: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` repositories with the most distinct stargazers (ties by name), ranked."""
     counts = stars.groupBy("repository").agg(
-        F.count_distinct("user_id").alias("stargazers"), F.count(F.lit(1)).alias("stars"))
+        F.count_distinct("user_id").alias("stargazers"))
     ranking = [F.desc("stargazers"), F.asc("repository")]
     # The limit keeps n rows, so the rank window below sees n rows in one partition.
     top = counts.orderBy(*ranking).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*ranking)).alias("rank"),
-                      "repository", "stargazers", "stars").orderBy("rank")
+                      "repository", "stargazers").orderBy("rank")
 
 
 def repo_distinct_stargazers_approx(stars: DataFrame, rsd: float = 0.01) -> DataFrame:

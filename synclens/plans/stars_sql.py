@@ -39,8 +39,8 @@ from stargazers group by repository"""
 
 TOP_REPOSITORIES = """
 select cast(row_number() over (order by stargazers desc, repository) as integer) as rank,
-       repository, stargazers, stars
-from (select repository, count(distinct user_id) as stargazers, count(*) as stars
+       repository, stargazers
+from (select repository, count(distinct user_id) as stargazers
       from stargazers group by repository)
 order by stargazers desc, repository limit 10"""
 

@@ -278,7 +278,7 @@ def star_records_quarantine(spark: SparkSession, location: str) -> DataFrame:
 def star_cursor_increment(spark: SparkSession, location: str) -> DataFrame:
     records, history = _t(spark, location, "star_records", "stargazers")
     valid = ingest.valid_stars(ingest.parse_star_records(records))
-    return ingest.cursor_increment(valid, ingest.repository_cursors(history)).select(
+    return ingest.cursor_increment(valid, ingest.repository_cursors(history), both=False).select(
         "record_id", "repository", "user_id", "starred_at")
 
 

@@ -71,8 +71,16 @@ def test_partitioned_layout_and_refresh(spark, tmp_path):
     io.refresh_recent(spark, fresh, current, after, "dt", 4, ("job_id",))
     got = spark.read.schema(old.schema).parquet(after).select(*old.columns)
     # Window starts at 2025-01-08: day 9 is emptied, day 8 replaced, older days kept.
-    assert sorted(tuple(r) for r in got.collect() if r.dt is not None) == [
-        (1, d(1)), (5, d(8)), (6, d(12))]
+    # The row without a day is in no refreshed partition.
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, d(1)), (4, None), (5, d(8)), (6, d(12))]
+    io.refresh_recent(spark, fresh.where("false"), current, str(tmp_path / "same"), "dt", 4)
+    same = spark.read.schema(old.schema).parquet(str(tmp_path / "same")).select(*old.columns)
+    assert diff(spark_rows(old), spark_rows(same)) is None
+    # Replacing a table leaves no folder of its old days.
+    io.write_partitioned(fresh, path, "dt")
+    again = spark.read.schema(old.schema).parquet(path).select(*old.columns)
+    assert diff(spark_rows(fresh), spark_rows(again)) is None
 
 
 def test_replicate_copies_rows_and_schema(spark, small_dir, tmp_path):
