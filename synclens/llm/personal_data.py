@@ -26,7 +26,7 @@ PATTERNS = {
     "number": r"(?<![A-Za-z0-9+.])\(?[0-9]++(?:[\x20()/.-]{1,2}+[0-9]++){1,6}+(?![A-Za-z0-9])",
 }
 BASE = ("email", "ip", "card", "phone")
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # Words that come before personal numbers, and before other ones.
 PERSONAL_WORDS = "phone|tel|telephone|call|mobile|cell|fax|ssn|passport|account|iban|licence|license"
 OTHER_WORDS = "page|version|chapter|section|isbn|issn|order|invoice|year|total|price|figure|table"
