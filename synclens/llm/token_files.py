@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +30,7 @@ WIDTHS = tuple(60 // n for n in COUNTS)
 RUN_IDS = 1 << 20
 # Cached pieces of text per Python worker.
 CACHED = 600_000
+SIGHTINGS = 1 << 24
 FILE_SCHEMA = ("part int, run int, first long, doc_ids array<long>, lengths array<long>, "
                "blocks array<int>, words binary")
 
@@ -110,27 +112,47 @@ class ByteLevelEncoder:
         # The vocabulary writes printable bytes as themselves, the others from 256 on.
         hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
         self.visible = {b: 256 + i for i, b in enumerate(hidden)}
+        self.space = chr(self.visible[ord(" ")])
         self.pieces: dict[str, bytes] = {}
-
-    def _encode(self, piece: str) -> bytes:
-        return np.array([token.id for part in self.PRETOKENS.findall(piece) for token in
-                         self.model.tokenize(part.encode().decode("latin-1").translate(self.visible))],
-                        np.uint32).tobytes()
+        self.seen = bytearray(SIGHTINGS)
+        self.part = lru_cache(maxsize=10_000)(self._token)
+
+    def _token(self, part: str) -> bytes:
+        """Ids of a part that the tokenizer never joins with its neighbours."""
+        if not part.isascii() or not part.isprintable():
+            part = part.encode().decode("latin-1").translate(self.visible)
+        else:
+            part = part.replace(" ", self.space)
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a space and ``piece``."""
+        if piece.isalpha():
+            return self._token(" " + piece)
+        first, *others = self.PRETOKENS.findall(" " + piece)
+        # Most new pieces are known words with other punctuation.
+        known = self.pieces.get(first[1:]) if others else None
+        return (known or self._token(first)) + b"".join(map(self.part, others))
 
     def __call__(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit numbers."""
         if self.WHOLE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                            np.uint32).tobytes()
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *pieces = self.CUT.split(text) if self.RUN.search(text) else text.split(" ")
+        start = b"".join(map(self.part, self.PRETOKENS.findall(first)))
         found = self.pieces
         try:
-            return self._encode(first) + b"".join([found[p] for p in pieces])
+            return start + b"".join([found[p] for p in pieces])
         except KeyError:
-            new = {p: self._encode(" " + p) for p in set(pieces) if p not in found}
-        ids = self._encode(first) + b"".join([found[p] if p in found else new[p] for p in pieces])
+            new = {p: self._piece(p) for p in set(pieces) if p not in found}
+        ids = start + b"".join([new[p] if p in new else found[p] for p in pieces])
         if len(found) < CACHED:
-            found.update(new)
+            # Pieces are remembered from their second text on; most never come back.
+            for piece, tokens in new.items():
+                place = hash(piece) & (SIGHTINGS - 1)
+                if self.seen[place]:
+                    found[piece] = tokens
+                self.seen[place] = 1
         return ids
 
 
