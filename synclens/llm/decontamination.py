@@ -87,7 +87,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark the words of each document that lie in a window of one of its found items."""
     hasher = WordHasher(SEPARATORS)
     for batch in batches:
-        words, bounds = hasher(*text_bytes(batch["text"]))
+        words, bounds = hasher(*text_bytes(batch["row"].field("text")))
         items = batch["items"]
         n_hit, n_items = np.zeros(len(items), np.int64), np.zeros(len(items), np.int64)
         digests = [hashlib.sha256(b"").hexdigest()] * len(items)
@@ -143,9 +143,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = found.join(prints, "print").select("doc_id", "item").distinct()
     pairs = pairs.alias("p").join(items.alias("i"), F.col("p.item").eqNullSafe(F.col("i.item")))
     held = pairs.groupBy("p.doc_id").agg(F.collect_list(F.struct("i.item", "i.text")).alias("items"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").alias("d").join(
+    rows = docs.select(F.struct("*").alias("row"), "doc_id").alias("d").join(
         held.alias("h"), F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")), "left")
-    rows = rows.select("row", "text", "items")
+    rows = rows.select("row", "items")
     out = rows.select("row").schema.add("n_words", "long").add("n_hit", "long").add(
         "n_items", "long").add("items_sha256", "string").add("contaminated", "boolean")
     return rows.mapInArrow(_extend, out)

@@ -29,15 +29,19 @@ UNIT = 1024
 Model = tuple[tuple[str, bytes, bytes], ...]
 
 
-def _contexts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Each byte with the two before it in its text, as one number; zeros before the start."""
-    code = data.astype(np.int32)
+def _contexts(data: np.ndarray, rows: np.ndarray, at: int) -> np.ndarray:
+    """Each byte of a slice with the two before it in its text, as one number.
+
+    Zeros stand before the start of a text.
+    """
+    code = data[at:at + SLICE].astype(np.int32)
+    first = rows[np.searchsorted(rows, at - 1):np.searchsorted(rows, at + len(code))] - at
     for back in (1, 2):
-        before = np.zeros(len(data), np.int32)
-        before[back:] = data[:-back]
-        for j in range(back):
-            first = rows[:-1] + j
-            before[first[first < rows[1:]]] = 0
+        earlier = data[max(at - back, 0):at + len(code) - back]
+        before = np.zeros(len(code), np.int32)
+        before[len(code) - len(earlier):] = earlier
+        for place in (first, first + 1)[:back]:
+            before[place[(place >= 0) & (place < len(code))]] = 0
         code |= before << (8 * back)
     return code
 
@@ -45,14 +49,17 @@ def _contexts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, rows = text_bytes(batch["text"])
-        codes = _contexts(data, rows)
         langs = batch["lang"].dictionary_encode()
-        of_byte = np.repeat(langs.indices.to_numpy(), np.diff(rows))
-        for k, lang in enumerate(langs.dictionary.to_pylist()):
-            code, n = np.unique(codes[of_byte == k], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(code), pa.string()), pa.array(code), pa.array(n)],
-                ["lang", "code", "n"])
+        of_row = langs.indices.to_numpy()
+        for at in range(0, len(data), SLICE):
+            codes = _contexts(data, rows, at)
+            ends = np.clip(rows, at, at + len(codes))
+            of_byte = np.repeat(of_row, np.diff(ends))
+            for k, lang in enumerate(langs.dictionary.to_pylist()):
+                code, n = np.unique(codes[of_byte == k], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(code), pa.string()), pa.array(code), pa.array(n)],
+                    ["lang", "code", "n"])
 
 
 def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
@@ -65,7 +72,8 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     rows = labelled.dropna(subset=["text", "lang"]).select("text", "lang")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.join(sizes, "lang").filter(part * F.col("n") < texts).select("text", "lang")
+    # One row for each language that the model will hold.
+    sample = rows.join(F.broadcast(sizes), "lang").filter(part * F.col("n") < texts).select("text", "lang")
     counts = sample.mapInArrow(_count, "lang string, code int, n long")
     found = counts.groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
     langs, codes, n = (found[c].to_numpy() for c in ("lang", "code", "n"))
@@ -119,10 +127,9 @@ class _Scorer:
     def __call__(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Code length of each text in each language."""
         total = np.zeros((len(rows) - 1, len(self.langs)), np.int64)
-        codes = _contexts(data, rows)
         full = np.flatnonzero(np.diff(rows))
         for at in range(0, len(data), SLICE):
-            code = codes[at:at + SLICE]
+            code = _contexts(data, rows, at)
             place = self.place[code]
             bits = self.known[place]
             new = np.flatnonzero(place < 0)
@@ -154,7 +161,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             worded = np.flatnonzero(batch["worded"].to_numpy(zero_copy_only=False))
             if shared.value and len(worded):
                 scorer = _scorer(shared.value)
-                bits = scorer(*text_bytes(batch["text"]))[worded] / UNIT
+                bits = scorer(*text_bytes(batch["row"].field("text")))[worded] / UNIT
                 best = bits.argmin(axis=1)
                 names[worded] = np.array(scorer.langs, object)[best]
                 odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
@@ -163,7 +170,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 [batch["row"], pa.array(names, pa.string()), pa.array(score)],
                 ["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), "text",
+    rows = docs.select(F.struct("*").alias("row"),
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("worded"))
     return rows.mapInArrow(run, rows.select("row").schema.add("lang_pred", "string").add(
         "score", "double"))
