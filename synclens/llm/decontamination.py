@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synclens.llm.text import (WordHasher, gram_hashes, materialise, row_of, text_bytes,
-                               within_rows)
+from synclens.llm.text import (gram_hashes, in_slices, materialise, row_of, text_bytes,
+                               within_rows, word_hasher)
 
 WINDOW = 13
 GRAM = 5
@@ -43,7 +43,7 @@ def _winnow(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _item_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher(SEPARATORS)
+    hasher = word_hasher(SEPARATORS)
     for batch in batches:
         words, bounds = hasher(*text_bytes(batch["text"]))
         prints, rows = _winnow(words, bounds)
@@ -63,9 +63,9 @@ def _document_fingerprints(lengths: list[int], bits: np.ndarray):
     shift = np.uint64(64 - FILTER_BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(SEPARATORS)
+        hasher = word_hasher(SEPARATORS)
         table = np.unpackbits(bits, bitorder="little").astype(bool)
-        for batch in batches:
+        for batch in in_slices(batches):
             words, bounds = hasher(*text_bytes(batch["text"]))
             found = [_winnow(words, bounds)]
             found[0] = tuple(x[table[found[0][0] >> shift]] for x in found[0])
@@ -85,8 +85,8 @@ def _document_fingerprints(lengths: list[int], bits: np.ndarray):
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark the words of each document that lie in a window of one of its found items."""
-    hasher = WordHasher(SEPARATORS)
-    for batch in batches:
+    hasher = word_hasher(SEPARATORS)
+    for batch in in_slices(batches, lambda b: b["row"].field("text")):
         words, bounds = hasher(*text_bytes(batch["row"].field("text")))
         items = batch["items"]
         n_hit, n_items = np.zeros(len(items), np.int64), np.zeros(len(items), np.int64)

@@ -11,14 +11,13 @@ scored by table lookup.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synclens.llm.text import SLICE, text_bytes
+from synclens.llm.text import SLICE, text_bytes, worker_state
 
 UNKNOWN = "und"
 # Texts per language that train its tree.
@@ -139,12 +138,6 @@ class _Scorer:
         return total
 
 
-@lru_cache(maxsize=1)
-def _scorer(model: Model) -> _Scorer:
-    """The scorer of a model, kept between the tasks of a Python worker."""
-    return _Scorer(model)
-
-
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Predict the language of each text.
 
@@ -160,7 +153,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             names, score = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
             worded = np.flatnonzero(batch["worded"].to_numpy(zero_copy_only=False))
             if shared.value and len(worded):
-                scorer = _scorer(shared.value)
+                scorer = worker_state(shared.value, lambda: _Scorer(shared.value))
                 bits = scorer(*text_bytes(batch["row"].field("text")))[worded] / UNIT
                 best = bits.argmin(axis=1)
                 names[worded] = np.array(scorer.langs, object)[best]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synclens.llm.components import components
-from synclens.llm.text import WordHasher, gram_hashes, materialise, text_bytes
+from synclens.llm.text import WordHasher, gram_hashes, in_slices, materialise, text_bytes, word_hasher
 
 SHINGLE = 3
 # Links need 100 * shared >= SIMILAR * all.
@@ -62,9 +62,9 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher(WHITE_SPACE)
+    hasher = word_hasher(WHITE_SPACE)
     weights = MULTIPLIERS[:ROWS]
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = shingle_sets(hasher, batch["text"])
         full = np.flatnonzero([len(s) for s in sets])
         minima = _minima([sets[i] for i in full])
@@ -90,7 +90,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(group: pa.Table) -> pa.Table:
     """Links that connect what is linked within a candidate group, one fewer than its members."""
-    ids, sets = group["id"].to_numpy(), shingle_sets(WordHasher(WHITE_SPACE), group["text"])
+    ids, sets = group["id"].to_numpy(), shingle_sets(word_hasher(WHITE_SPACE), group["text"])
     bits = np.frombuffer(b"".join(group["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
     size = np.array([len(s) for s in sets])
     starts = np.cumsum(size) - size

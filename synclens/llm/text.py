@@ -7,6 +7,9 @@ time, so their memory follows the number of words and not the longest text.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from synclens.session import new_location
 
 SLICE = 1 << 20
+BATCH_BYTES = 4 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OFFSETS = 1 << 16
 
@@ -48,12 +52,40 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[first:last], starts.astype(np.int64) - first
 
 
+_kept: list = [None, None]
+
+
+def worker_state(key: Any, make: Callable[[], Any]) -> Any:
+    """What a Python worker keeps between its tasks; a new kind of task drops the old."""
+    if _kept[0] != key:
+        _kept[:] = [None, None]
+        _kept[:] = [key, make()]
+    return _kept[1]
+
+
+def in_slices(batches: Iterator[pa.RecordBatch],
+              text: Callable[[pa.RecordBatch], pa.Array] = lambda b: b["text"]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text, at least one row each."""
+    for batch in batches:
+        _, rows = text_bytes(text(batch))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(rows, rows[at] + BATCH_BYTES, side="right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(29))
 
 
+def word_hasher(separators: str) -> WordHasher:
+    """The worker's hasher of words between the given ASCII characters."""
+    return worker_state(separators, lambda: WordHasher(separators))
+
+
 class WordHasher:
     """Hashes the words of texts, a word being a longest run of the given bytes.
 

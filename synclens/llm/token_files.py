@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from synclens.llm.text import worker_state
+
 BLOCK = 1024
 # Ids per word for selectors 0 to 13; each takes 60 / ids bits.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
@@ -156,12 +158,6 @@ class ByteLevelEncoder:
         return ids
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> ByteLevelEncoder:
-    """The encoder of a vocabulary file, kept between the tasks of a Python worker."""
-    return ByteLevelEncoder(path)
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) -> None:
     """Encode the whole text of every document and write the ids in order of ``doc_id``.
 
@@ -170,7 +166,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     ``tokenizer`` is a byte-level BPE vocabulary that every executor can open.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer)
+        encode = worker_state(tokenizer, lambda: ByteLevelEncoder(tokenizer))
         end = np.uint32(end_id).tobytes()
         part, run, first = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
