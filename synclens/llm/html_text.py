@@ -176,6 +176,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     joined = kept.groupBy("page.row").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("at", "block.text"))), lambda b: b["text"]), "\n\n")
         .alias("found"))
-    text = F.coalesce("text", "found", F.lit(""))
-    return parsed.join(joined, F.col("page.row") == F.col("row"), "left").select(
-        "page.page_id", "page.url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    # Texts that markup settled stay where they are; only the other pages are joined.
+    pages = parsed.filter(F.col("text").isNull()).select("page")
+    others = pages.join(joined, F.col("page.row") == F.col("row"), "left").select(
+        "page", F.coalesce("found", F.lit("")).alias("text"))
+    texts = parsed.filter(F.col("text").isNotNull()).select("page", "text").unionByName(others)
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
