@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synclens.llm.components import components
@@ -31,8 +31,11 @@ BITS = 2
 CHANCE = 2.0 ** -BITS
 # Five standard errors of the estimate at the threshold.
 MARGIN = 0.16
-# Members of a candidate group that one task compares with as many others.
+# Texts and word sequences of a candidate group that are compared at a time.
 BLOCK = 1000
+BLOCK_SHINGLES = 1 << 21
+# Members of a large group that stand in each of its blocks.
+PIVOTS = 16
 WHITE_SPACE = " \t\n\v\f\r"
 MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -89,14 +92,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(group: pa.Table) -> pa.Table:
-    """Links that connect what is linked within a candidate group, one fewer than its members."""
+    """Links between texts of a block that ``known`` does not connect yet, as few as connect them."""
     ids, sets = group["id"].to_numpy(), shingle_sets(word_hasher(WHITE_SPACE), group["text"])
     bits = np.frombuffer(b"".join(group["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
     size = np.array([len(s) for s in sets])
     starts = np.cumsum(size) - size
     known, values = np.unique(np.concatenate(sets), return_inverse=True)
     low = np.uint64(0x5555555555555555)
-    label = np.arange(len(ids))
+    _, heads, known_label = np.unique(group["known"].to_numpy(), return_index=True, return_inverse=True)
+    label = heads[known_label]
     for i in range(len(ids) - 1):
         differ = bits[i + 1:] ^ bits[i]
         differ = np.bitwise_count((differ | (differ >> np.uint64(1))) & low).sum(axis=1)
@@ -113,8 +117,38 @@ def _links(group: pa.Table) -> pa.Table:
             linked = near[100 * shared >= SIMILAR * (size[i] + size[near] - shared)]
             if len(linked):
                 label[np.isin(label, label[linked])] = label[i]
-    root = ids[label]
-    return pa.table({"a": ids[ids != root], "b": root[ids != root]})
+    a, b = ids[heads], ids[label[heads]]
+    return pa.table({"a": a[a != b], "b": b[a != b]})
+
+
+def _blocks(count: Column, shingles: Column) -> Column:
+    """Number of blocks for so many texts with so many word sequences."""
+    return F.ceil(F.greatest(count / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """What is left to compare in groups of several blocks, given the links found so far.
+
+    Most of a large group is connected by then.  Only texts outside its largest cluster can
+    bring new links, so these, in ``parts`` of their own, meet every block of the group.
+    """
+    rows = members.filter("blocks > 1").join(
+        linked.select("id", F.col("component").alias("known")), "id", "left").withColumn(
+        "known", F.coalesce("known", "id"))
+    clusters = rows.groupBy("component", "known").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    rest = clusters.groupBy("component").agg(
+        F.max(F.struct("n", "shingles", "known")).alias("main"), F.sum("n").alias("n"),
+        F.sum("shingles").alias("shingles")).select(
+        "component", F.col("main.known").alias("main"),
+        _blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("parts"))
+    rows = rows.join(rest.filter("parts > 0"), "component")
+    columns = ["component", "id", "bits", "known"]
+    every = rows.select(*columns, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block")
+    outside = rows.filter("known <> main").select(
+        *columns, F.pmod(F.xxhash64(F.lit(2), "id"), F.col("parts")).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return every.unionByName(outside).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -139,17 +173,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     groups = components(keys.join(first, "key").select(F.col("id").alias("a"), "b"))
     groups = groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # A large group is compared block by block; each member meets every block once.
-    groups = groups.join(blocks, "component").withColumn(
+    members = materialise(groups.join(sets.select("id", "n_shingles", "bits"), "id"), "candidates")
+    sizes = members.groupBy("component").agg(
+        F.count("*").alias("n"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    members = members.join(sizes, "component").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("block"))))
-    members = groups.join(sets.select("id", "bits"), "id").join(
-        docs.select(F.col("doc_id").alias("id"), "text"), "id").select("*", other.alias("other"))
-    links = members.groupBy("component", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(
-        _links, "a long, b long")
-    linked = components(links)
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+
+    def links(blocks: DataFrame) -> DataFrame:
+        return blocks.join(texts, "id").groupBy("component", "part", "block").applyInArrow(
+            _links, "a long, b long")
+
+    # A large group is first compared block by block.  The same few members stand in each
+    # block, so that what is alike in different blocks is connected through them.
+    pivot = F.pmod(F.xxhash64(F.lit(1), "id"), F.greatest(F.lit(PIVOTS), F.floor(F.col("n") / PIVOTS))) == 0
+    linked = components(links(members.select(
+        "component", "id", "bits", F.col("id").alias("known"), F.lit(0).alias("part"), F.explode(
+            F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))).alias("block"))))
+    rest = materialise(_unsettled(members, linked), "unsettled")
+    if not rest.isEmpty():
+        linked = components(links(rest).unionByName(
+            linked.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     found = sets.select(*same, "id").join(linked, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component"))

@@ -75,13 +75,25 @@ def test_near_duplicates(texts, docs):
     assert rows(near_dedup.near_duplicates(docs)) == want
 
 
-def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("limit", ["BLOCK", "BLOCK_SHINGLES"])
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch, limit):
+    """Copies of one text drift apart, so that some are linked only through others."""
     rng = random.Random(3)
     base = sentence(rng, 300).split()
-    near = [" ".join(base[:k] + [f"new{k}"] + base[k + 1:]) for k in range(60)]
-    df = spark.createDataFrame(list(enumerate(near)), "doc_id long, text string")
-    monkeypatch.setattr(near_dedup, "BLOCK", 20)
-    assert {r[1] for r in rows(near_dedup.near_duplicates(df)).values()} == {0}
+    near = [base[:k] + [f"new{k}"] + base[k + 1:] for k in range(60)]
+    for step in range(40):
+        near.append([f"x{k}" if k % 40 == step else w for k, w in enumerate(near[-1])])
+    sets = [{tuple(t[k:k + 3]) for k in range(len(t) - 2)} for t in near]
+    want = list(range(len(near)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and want[i] != want[j]:
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(near)], "doc_id long, text string")
+    monkeypatch.setattr(near_dedup, limit, {"BLOCK": 5, "BLOCK_SHINGLES": 1500}[limit])
+    found = rows(near_dedup.near_duplicates(df))
+    assert [found[i][1] for i in range(len(near))] == want
 
 
 @pytest.mark.parametrize("group", [repeats.GROUP, 1])
