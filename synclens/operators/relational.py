@@ -46,25 +46,30 @@ def _sort_parts(df: DataFrame, col: str, direction: str) -> list[Column]:
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]],
-              tie_break: Sequence[str] = ()) -> DataFrame:
+              tie_break: Sequence[str] = (), output: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``keys``: the first under ``order`` (pairs of column and direction),
     then the smallest under ``tie_break`` columns ascending with NULL last.  Exact copies
-    count once.  Output columns and their order are those of ``df``.
+    count once.  Returns the ``output`` columns, or all of ``df``; no others are read than
+    these and the ones that are compared.
 
     Descending keys must be numeric, date or timestamp columns.  Text keys are compared
     ascending only.
     """
     parts: list[Column] = []
-    for col, direction in order:
+    # Where the result finds each column; ascending keys already hold their own value.
+    place = {k: F.col(k) for k in keys}
+    for col, direction in [*order, *((c, ASC_NULLS_LAST) for c in tie_break)]:
         parts += _sort_parts(df, col, direction)
-    for col in tie_break:
-        parts += _sort_parts(df, col, ASC_NULLS_LAST)
-    payload = [c for c in df.columns if c not in keys]
-    ranked = F.struct(*[p.alias(f"_k{i}") for i, p in enumerate(parts)],
-                      F.struct(*payload).alias("_row"))
+        if direction.startswith("asc"):
+            place.setdefault(col, F.col("_best")[f"_k{len(parts) - 1}"])
+    output = list(output or df.columns)
+    for col in output:
+        if col not in place:
+            place[col] = F.col("_best")[f"_k{len(parts)}"]
+            parts.append(F.col(col))
+    ranked = F.struct(*[p.alias(f"_k{i}") for i, p in enumerate(parts)])
     best = df.groupBy(*keys).agg(F.min(ranked).alias("_best"))
-    return best.select(*[F.col(k) for k in keys],
-                       *[F.col("_best._row")[c].alias(c) for c in payload]).select(*df.columns)
+    return best.select(*[place[c].alias(c) for c in output])
 
 
 def latest_by_desc_nulls_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -139,20 +139,20 @@ def star_parents(valid: DataFrame) -> DataFrame:
     return valid.select("record_id", "repository", "user_id", "starred_at")
 
 
-def star_users(valid: DataFrame) -> DataFrame:
-    """The child table of nested user objects: one row per valid record that has one."""
+def star_users(valid: DataFrame, *carried: str) -> DataFrame:
+    """The child table of nested user objects: one row per valid record that has one, with
+    the ``carried`` columns of the record."""
     u = F.col("user")
     return valid.where(u.isNotNull()).select(
         "record_id", J.to_long(u["id"]).alias("user_id"), u["login"].alias("login"),
         u["node_id"].alias("node_id"), u["type"].alias("user_type"),
-        u["site_admin"].try_cast("boolean").alias("site_admin"))
+        u["site_admin"].try_cast("boolean").alias("site_admin"), *carried)
 
 
 def user_table(valid: DataFrame) -> DataFrame:
     """One row per user id from the nested user objects: the object of the most recently
     landed record (ties by record id)."""
-    users = star_users(valid).join(valid.select("record_id", "emitted_at"), "record_id")
-    users = users.where(F.col("user_id").isNotNull())
+    users = star_users(valid, "emitted_at").where(F.col("user_id").isNotNull())
     newest = latest_by(users, ["user_id"], [("emitted_at", DESC_NULLS_LAST)],
                        tie_break=["record_id"])
     return newest.select(F.col("user_id").alias("id"), "login", "user_type", "site_admin",

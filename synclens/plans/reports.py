@@ -8,6 +8,8 @@ through the same connection dimension as ``sync_status``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,22 +32,29 @@ def _connection(scope: Column | str = "scope") -> Column:
 
 # --- newest versions ---------------------------------------------------------------------
 
-def latest_attempt_versions(attempts: DataFrame) -> DataFrame:
+def _newest(df: DataFrame, order: Sequence[tuple[str, str]], columns: Sequence[str]) -> DataFrame:
+    """The newest row per id under ``order``; ties go to the row smallest in its other columns
+    in table order.  Rows equal up to the last of ``columns`` agree in all of them, so later
+    columns are not compared."""
+    timed = [c for c, _ in order]
+    rest = [c for c in df.columns if c != "id" and c not in timed]
+    columns = columns or df.columns
+    compared = max((rest.index(c) + 1 for c in columns if c in rest), default=0)
+    return latest_by(df, ["id"], order, tie_break=rest[:compared], output=columns)
+
+
+def latest_attempt_versions(attempts: DataFrame, *columns: str) -> DataFrame:
     """One row per attempt id: greatest ``updated_at`` (NULL last), then an unfinished
     version, then greatest ``ended_at`` and ``created_at``; remaining ties go to the row
-    smallest in its other columns in table order."""
-    order = [("updated_at", DESC_NULLS_LAST), ("ended_at", DESC_NULLS_FIRST),
-             ("created_at", DESC_NULLS_LAST)]
-    rest = [c for c in attempts.columns if c not in ("id", "updated_at", "ended_at",
-                                                     "created_at")]
-    return latest_by(attempts, ["id"], order, tie_break=rest)
+    smallest in its other columns in table order.  Returns ``columns``, or all."""
+    return _newest(attempts, [("updated_at", DESC_NULLS_LAST), ("ended_at", DESC_NULLS_FIRST),
+                              ("created_at", DESC_NULLS_LAST)], columns)
 
 
-def latest_job_versions(jobs: DataFrame) -> DataFrame:
+def latest_job_versions(jobs: DataFrame, *columns: str) -> DataFrame:
     """One row per job id: greatest ``updated_at`` (NULL last); remaining ties go to the
-    row smallest in its other columns in table order."""
-    rest = [c for c in jobs.columns if c not in ("id", "updated_at")]
-    return latest_by(jobs, ["id"], [("updated_at", DESC_NULLS_LAST)], tie_break=rest)
+    row smallest in its other columns in table order.  Returns ``columns``, or all."""
+    return _newest(jobs, [("updated_at", DESC_NULLS_LAST)], columns)
 
 
 # --- marts over newest versions and per connection ----------------------------------------
@@ -102,10 +111,10 @@ def route_duration_percentiles(jobs: DataFrame, attempts: DataFrame, connections
 def retry_profile(jobs: DataFrame, attempts: DataFrame, connections: DataFrame,
                   actors: DataFrame) -> DataFrame:
     """Jobs per route and number of (newest) attempts they needed."""
-    per_job = latest_attempt_versions(attempts).groupBy("job_id").agg(
+    per_job = latest_attempt_versions(attempts, "job_id").groupBy("job_id").agg(
         F.count(F.lit(1)).alias("_n"))
-    j = latest_job_versions(jobs).select(F.col("id").alias("job_id"), "status",
-                                         _connection().alias("connection_id"))
+    j = latest_job_versions(jobs, "id", "status", "scope").select(
+        F.col("id").alias("job_id"), "status", _connection().alias("connection_id"))
     routes = route_names(connections, actors).select("connection_id", "source2destination_name")
     rows = (j.join(per_job, "job_id", "left").join(routes, "connection_id", "left")
             .withColumn("attempts_per_job", F.coalesce("_n", F.lit(0)).cast("int")))
@@ -121,7 +130,8 @@ def failure_breakdown(attempts: DataFrame, jobs: DataFrame, connections: DataFra
     The failure is the first element of ``failures``, or the summary itself when it is a
     bare failure object.
     """
-    failed = latest_attempt_versions(attempts).where(F.col("status") == "failed")
+    failed = latest_attempt_versions(attempts, "job_id", "status", "failure_summary").where(
+        F.col("status") == "failed")
     # The summary is parsed once; the first failure is then read from the list's own text.
     failed = failed.select("job_id", J.parse("failure_summary", FAILURE_SUMMARY).alias("_fs"))
     doc = F.col("_fs")
@@ -133,8 +143,8 @@ def failure_breakdown(attempts: DataFrame, jobs: DataFrame, connections: DataFra
 
     f = failed.select("job_id", pick("failureOrigin").alias("failure_origin"),
                       pick("failureType").alias("failure_type"))
-    j = latest_job_versions(jobs).select(F.col("id").alias("job_id"),
-                                         _connection().alias("connection_id"))
+    j = latest_job_versions(jobs, "id", "scope").select(
+        F.col("id").alias("job_id"), _connection().alias("connection_id"))
     routes = route_names(connections, actors).select("connection_id", "source2destination_name")
     rows = f.join(j, "job_id", "left").join(routes, "connection_id", "left")
     return rows.groupBy("source2destination_name", "failure_origin", "failure_type").agg(
@@ -183,8 +193,8 @@ def connector_reliability(jobs: DataFrame, attempts: DataFrame, connections: Dat
     """
     a = stage_attempts(latest_attempt_versions(attempts)).select(
         "job_id", "status", "volume_rows", "volume_mb")
-    j = latest_job_versions(jobs).select(F.col("id").alias("job_id"),
-                                         _connection().alias("connection_id"))
+    j = latest_job_versions(jobs, "id", "scope").select(
+        F.col("id").alias("job_id"), _connection().alias("connection_id"))
     acts = actors.select(F.col("id").alias("actor_id"), "actor_definition_id")
     ends = connections.select(F.col("id").alias("connection_id"), F.explode(F.array(
         F.struct(F.lit("source").alias("role"), F.col("source_id").alias("actor_id")),
@@ -227,8 +237,9 @@ def connection_schedules(connections: DataFrame) -> DataFrame:
 
 def schedule_adherence_daily(jobs: DataFrame, connections: DataFrame) -> DataFrame:
     """Sync jobs created per connection and day against the runs its schedule expects."""
-    j = latest_job_versions(jobs).where((F.col("config_type") == "sync")
-                                        & F.col("scope").isNotNull())
+    j = latest_job_versions(jobs, "scope", "config_type", "created_at", "status").where(
+        (F.col("config_type") == "sync")
+        & F.col("scope").isNotNull())
     daily = j.groupBy(_connection().alias("connection_id"), day_of("created_at").alias("day")) \
         .agg(F.count(F.lit(1)).alias("actual_jobs"),
              F.count_if(F.col("status") == "succeeded").alias("succeeded_jobs"))
@@ -265,7 +276,7 @@ def workspace_sync_daily(jobs: DataFrame, attempts: DataFrame, connections: Data
     moved = moved.groupBy("job_id").agg(F.sum("volume_rows").alias("rows"))
     workspaces = connections.select(F.col("id").alias("connection_id"), "source_id").join(
         actors.select(F.col("id").alias("source_id"), "workspace_id"), "source_id")
-    j = latest_job_versions(jobs).select(
+    j = latest_job_versions(jobs, "id", "status", "scope", "updated_at").select(
         F.col("id").alias("job_id"), "status", _connection().alias("connection_id"),
         day_of("updated_at").alias("day"))
     rows = j.join(workspaces.where("workspace_id is not null"), "connection_id").join(
@@ -283,10 +294,10 @@ def stale_connections(connections: DataFrame, jobs: DataFrame, attempts: DataFra
     The as-of time is a scalar subquery over ``attempts``, planned with the query.
     """
     as_of = attempts.select(F.max("updated_at")).scalar()
-    ok = latest_attempt_versions(attempts).where(F.col("status") == "succeeded") \
-        .select("job_id", "ended_at")
-    j = latest_job_versions(jobs).select(F.col("id").alias("job_id"),
-                                         _connection().alias("connection_id"))
+    ok = latest_attempt_versions(attempts, "job_id", "status", "ended_at").where(
+        F.col("status") == "succeeded").select("job_id", "ended_at")
+    j = latest_job_versions(jobs, "id", "scope").select(
+        F.col("id").alias("job_id"), _connection().alias("connection_id"))
     last = ok.join(j, "job_id").groupBy("connection_id").agg(
         F.max("ended_at").alias("last_success_at"))
     active = connections.where(F.col("status") == "active").select(
@@ -300,8 +311,8 @@ def sync_volume_by_connection_daily(jobs: DataFrame, attempts: DataFrame) -> Dat
     """Rows and MiB moved per connection and day of attempt end by successful newest
     attempts of existing newest jobs."""
     a = stage_attempts(latest_attempt_versions(attempts).where(F.col("status") == "succeeded"))
-    j = latest_job_versions(jobs).select(F.col("id").alias("job_id"),
-                                         _connection().alias("connection_id"))
+    j = latest_job_versions(jobs, "id", "scope").select(
+        F.col("id").alias("job_id"), _connection().alias("connection_id"))
     rows = a.join(j, "job_id")
     return rows.groupBy("connection_id", day_of("ended_at").alias("day")).agg(
         F.count(F.lit(1)).alias("attempts"), F.sum("volume_rows").cast("bigint")
@@ -318,8 +329,9 @@ def failure_streaks(jobs: DataFrame) -> DataFrame:
     large share of the jobs is spread over its days, and the fold per connection handles
     one small summary per day.
     """
-    j = latest_job_versions(jobs).where(F.col("status").isin("succeeded", "failed")
-                                        & F.col("scope").isNotNull())
+    j = latest_job_versions(jobs, "id", "scope", "status", "created_at").where(
+        F.col("status").isin("succeeded", "failed")
+        & F.col("scope").isNotNull())
     j = j.select(_connection().alias("connection_id"), "id", "created_at",
                  (F.col("status") == "failed").alias("failed"), "status",
                  day_of("created_at").alias("_day"))

@@ -46,9 +46,10 @@ def star_growth(stars: DataFrame, users: DataFrame) -> DataFrame:
 
     Equivalent to counting the joined rows, but the user table is first reduced to one
     count per id, so the join is many-to-one and the large side is aggregated per
-    (repository, month) right after it.
+    (repository, month) right after it.  Only ids listed more than once change a count, which
+    keeps the joined side small.
     """
-    mult = user_multiplicity(users)
+    mult = user_multiplicity(users).where(F.col("_mult") > 1)
     joined = stars.select("repository", "user_id", month_of("starred_at").alias("starred_at_month")) \
         .join(mult, F.col("user_id") == mult["_uid"], "left")
     monthly = joined.groupBy("repository", "starred_at_month").agg(

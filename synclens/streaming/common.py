@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -24,6 +25,21 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The folder of the newest snapshot ``batch_id=N`` under ``root``, or None.
+
+    With ``before`` only batches ahead of that one count, so a batch that is run again after
+    a failure does not see what it wrote itself.
+    """
+    written = read_if_written(spark, root)
+    if written is None:
+        return None
+    if before is not None:
+        written = written.where(F.col("batch_id") < before)
+    last = written.agg(F.max("batch_id")).first()[0]
+    return None if last is None else f"{root}/batch_id={last}"
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process every file available now in micro-batches with ``handler(batch, batch_id)``
     and stop.  Offsets are logged in ``checkpoint`` before a batch runs, so a restarted

@@ -2,10 +2,10 @@
 
 ``ingest_star_stream`` runs the star load over landed record files as they arrive.  The
 cursors are fixed when the stream first starts (written next to its checkpoint and read
-back on every restart), so each micro-batch is loaded independently: its taken stars go
-to a delta folder named by the batch id, and the history is the base history merged with
-every delta by the same grouped ``max`` as the batch load.  Replayed files and re-run
-batches change nothing.
+back on every restart), so what a micro-batch takes does not depend on the batches before it.
+Each micro-batch is merged into the history by the same grouped ``max`` as the batch load,
+giving a new snapshot named by the batch id; a stream that stops leaves the history with
+every finished batch.  Replayed files and re-run batches change nothing.
 
 ``star_growth_stream`` keeps monthly star counts per repository from stars arriving in any
 order: each micro-batch is reduced to counts per (repository, month), joined first to the
@@ -26,14 +26,15 @@ from synclens.plans import ingest
 from synclens.plans.stars import GROWTH_COLUMNS, growth_from_counts, user_multiplicity
 from synclens.sources.io import replace_table
 from synclens.sources.schemas import RAW_SCHEMAS
-from synclens.streaming.common import file_stream, read_if_written, run_available
+from synclens.streaming.common import (file_stream, newest_snapshot, read_if_written,
+                                       run_available)
 
 
 def ingest_star_stream(spark: SparkSession, landing: str, history: DataFrame,
                        repositories: DataFrame | None, target: str,
                        start: str = ingest.START, files_per_batch: int | None = None) -> str:
     """Load every landed record file available in ``landing`` and return the path of the
-    merged history written under ``target``."""
+    newest history snapshot under ``target``.  ``history`` is read at the first start only."""
     root = target.rstrip("/")
     cursors_path = f"{root}/cursors"
     if read_if_written(spark, cursors_path) is None:
@@ -47,21 +48,31 @@ def ingest_star_stream(spark: SparkSession, landing: str, history: DataFrame,
                 .parquet(listed_path)
         listed = spark.read.parquet(listed_path)
 
+    snapshots, quarantine = f"{root}/stargazers", f"{root}/star_quarantine"
+    if newest_snapshot(spark, snapshots) is None:
+        # The history as it was before the first batch, one row per star.
+        ingest.append_dedup(history, history.limit(0)).write.mode("overwrite").parquet(
+            f"{snapshots}/batch_id=-1")
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         landed = ingest.parse_star_records(batch)
-        ingest.star_quarantine(landed).write.mode("overwrite").parquet(
-            f"{root}/star_quarantine/batch_id={batch_id}")
+        bad = ingest.star_quarantine(landed)
+        known = read_if_written(spark, quarantine)
+        if known is not None:
+            known = known.where(F.col("batch_id") < batch_id).select(F.col("record_id").alias("_known"))
+            bad = bad.join(known, F.col("record_id").eqNullSafe(F.col("_known")), "left_anti")
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        taken_path = f"{root}/taken/batch_id={batch_id}"
         taken = ingest.cursor_increment(ingest.valid_stars(landed), cursors, start, listed)
         taken.select("record_id", "repository", "user_id", "starred_at").write \
-            .mode("overwrite").parquet(f"{root}/taken/batch_id={batch_id}")
+            .mode("overwrite").parquet(taken_path)
+        previous = spark.read.parquet(newest_snapshot(spark, snapshots, batch_id))
+        ingest.merge_into(previous, spark.read.parquet(taken_path)).write.mode("overwrite") \
+            .parquet(f"{snapshots}/batch_id={batch_id}")
 
     stream = file_stream(spark, landing, RAW_SCHEMAS["star_records"], files_per_batch)
     run_available(stream, load_batch, f"{root}/checkpoint")
-    deltas = read_if_written(spark, f"{root}/taken")
-    batch = deltas if deltas is not None else history.limit(0)
-    out = f"{root}/stargazers"
-    replace_table(ingest.append_dedup(history, batch), out)
-    return out
+    return newest_snapshot(spark, snapshots)
 
 
 def star_growth_stream(spark: SparkSession, landing: str, users: DataFrame, target: str,
@@ -83,14 +94,9 @@ def star_growth_stream(spark: SparkSession, landing: str, users: DataFrame, targ
             .join(mult, F.col("user_id") == mult["_uid"], "left")
         monthly = rows.groupBy("repository", "starred_at_month").agg(
             F.sum(F.coalesce("_mult", F.lit(1))).cast("bigint").alias("sum_stars"))
-        previous = read_if_written(spark, totals_root)
+        previous = newest_snapshot(spark, totals_root, batch_id)
         if previous is not None:
-            # The newest totals written by an earlier batch; a partial write of this
-            # batch (before a restart) has this batch's id and is ignored.
-            last = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                monthly = monthly.unionByName(previous.where(F.col("batch_id") == last)
-                                              .drop("batch_id"))
+            monthly = monthly.unionByName(spark.read.parquet(previous))
         totals = monthly.groupBy("repository", "starred_at_month").agg(
             F.sum("sum_stars").cast("bigint").alias("sum_stars"))
         path = f"{totals_root}/batch_id={batch_id}"

@@ -111,3 +111,9 @@ def test_attempt_json_quarantine_edge_documents(spark):
     assert got == [(2, "output", "unparseable"), (3, "output", "unparseable"),
                    (4, "failure_summary", "unparseable"), (4, "output", "unparseable"),
                    (5, "output", "bad_volume")]
+
+
+def test_newest_versions_read_only_what_is_asked_for(spark, small_dir):
+    plan = queries.retry_profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans and not any("output" in s or "failure_summary" in s for s in scans)

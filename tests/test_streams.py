@@ -24,7 +24,8 @@ def test_star_stream_restart_and_replay(spark, tmp_path):
     landing, target = str(tmp_path / "landing"), str(tmp_path / "load")
     schema = RAW_SCHEMAS["star_records"]
     spark.createDataFrame(first, schema).write.mode("append").parquet(landing)
-    stream_stars.ingest_star_stream(spark, landing, history, None, target)
+    path = stream_stars.ingest_star_stream(spark, landing, history, None, target)
+    assert {r.user_id for r in spark.read.parquet(path).collect()} == {1, 2}
     # The stream stops; more files arrive, one of them a replay of an earlier file.
     spark.createDataFrame(second, schema).write.mode("append").parquet(landing)
     spark.createDataFrame(first, schema).write.mode("append").parquet(landing)
@@ -34,6 +35,8 @@ def test_star_stream_restart_and_replay(spark, tmp_path):
         ingest.valid_stars(ingest.parse_star_records(all_records)),
         ingest.repository_cursors(history)))
     assert diff(spark_rows(spark.read.parquet(path)), spark_rows(batch)) is None
+    refused = spark.read.parquet(f"{target}/star_quarantine").collect()
+    assert [(r.record_id, r.reason) for r in refused] == [("k2", "null_payload")]
 
 
 def test_star_growth_stream_late_month(spark, tmp_path):
