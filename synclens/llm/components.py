@@ -24,7 +24,10 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = materialise(edges.filter("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
+    def content() -> tuple:
+        return edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+
+    state = content()
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _nearest(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -32,7 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
         small = near.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             near.select("a", F.col("least").alias("b")))
         edges = materialise(small.filter("a <> b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        now = content()
         if now == state:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
         state = now

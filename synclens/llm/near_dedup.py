@@ -117,7 +117,9 @@ def _links(group: pa.Table) -> pa.Table:
             linked = near[100 * shared >= SIMILAR * (size[i] + size[near] - shared)]
             if len(linked):
                 label[np.isin(label, label[linked])] = label[i]
-    a, b = ids[heads], ids[label[heads]]
+    least = ids.copy()
+    np.minimum.at(least, label, ids)
+    a, b = ids[heads], least[label[heads]]
     return pa.table({"a": a[a != b], "b": b[a != b]})
 
 
@@ -191,8 +193,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "component", "id", "bits", F.col("id").alias("known"), F.lit(0).alias("part"), F.explode(
             F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))).alias("block"))))
     rest = materialise(_unsettled(members, linked), "unsettled")
-    if not rest.isEmpty():
-        linked = components(links(rest).unionByName(
+    more = rest if rest.isEmpty() else materialise(links(rest), "links")
+    if not more.isEmpty():
+        linked = components(more.unionByName(
             linked.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     found = sets.select(*same, "id").join(linked, "id", "left").select(
