@@ -18,6 +18,7 @@ from synclens.llm.text import materialise
 
 WORD = r"[^\x20\x09-\x0D]+"
 LINE_ROWS = 100_000
+OFFSETS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -56,6 +57,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1),
         F.col("shared") * F.col("weight"), limit.cast("double")).alias("target"))
 
 
+def _copies(upto: Column, rate: Column, offset: Column) -> Column:
+    """Whole numbers between the sums before and after a document."""
+    return (F.floor(upto * rate + offset) - F.floor((upto - 1) * rate + offset)).cast("long")
+
+
 def with_copies(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, how often each document is taken.
 
@@ -63,6 +69,9 @@ def with_copies(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
     equal rows are interchangeable.  ``sizes`` has ``source, size, doc_id`` of the same rows.
     A source is lined up in stretches of about ``LINE_ROWS`` rows: by size class, then by a
     hash of the id.  Only the stretches' row counts are added up for the whole source.
+
+    The offset of a source is the one of ``OFFSETS``, spaced evenly from a random start, whose
+    words come closest to the target.  This matters where a source has few documents.
     """
     # Eight classes for every doubling of size, each cut into stretches as its rows demand.
     size_class = F.floor(F.log2(F.col("size") + 1) * 8).cast("int").alias("class")
@@ -77,21 +86,35 @@ def with_copies(docs: DataFrame, sizes: DataFrame, seed: int = 0) -> DataFrame:
 
     lines = placed(sizes).groupBy("source", "class", "part").agg(F.count("*").alias("n"))
     along = Window.partitionBy("source").orderBy("class", "part")
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     lines = lines.withColumn("before", F.sum("n").over(along) - F.col("n")).alias("l").join(
         source_targets(sizes).alias("t"), F.col("l.source").eqNullSafe(F.col("t.source"))).select(
-        "l.*", "t.source_size", "t.target")
+        "l.*", "t.source_size", "t.target", rate.alias("rate"))
     place = F.row_number().over(
         Window.partitionBy("source", "class", "part").orderBy("size", "doc_id"))
-    rows = placed(docs, F.struct(*docs.columns).alias("row")).withColumn("place", place)
     same = (F.col("d.source").eqNullSafe(F.col("l.source"))
             & (F.col("d.class") == F.col("l.class")) & (F.col("d.part") == F.col("l.part")))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # A multiple of 2^-20 stays exact when whole copies are added to it.
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("d.source")), F.lit(1 << 20)) / (1 << 20)
-    upto = F.col("before") + F.col("place")
-    copies = F.floor(upto * rate + offset) - F.floor((upto - 1) * rate + offset)
-    return rows.alias("d").join(lines.alias("l"), same).select(
-        "row.*", "source_size", "target", copies.cast("long").alias("copies"))
+
+    def lined_up(df: DataFrame, *columns: Column) -> DataFrame:
+        return placed(df, *columns).withColumn("place", place).alias("d").join(
+            lines.alias("l"), same).select(
+            "d.*", "source_size", "target", "rate", (F.col("before") + F.col("place")).alias("upto"))
+
+    # Multiples of 2^-20 stay exact when whole copies are added to them.
+    start = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit((1 << 20) // OFFSETS)) / (1 << 20)
+    tried = [start + k / OFFSETS for k in range(OFFSETS)]
+    taken = lined_up(sizes).groupBy("source", "target").agg(*[
+        F.sum(F.col("size") * _copies(F.col("upto"), F.col("rate"), offset)).alias(f"taken_{k}")
+        for k, offset in enumerate(tried)])
+    # One row for each source.
+    offsets = taken.select("source", F.array_min(F.array(*[
+        F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")).alias("miss"), offset.alias("offset"))
+        for k, offset in enumerate(tried)]))["offset"].alias("offset"))
+    rows = lined_up(docs, F.struct(*docs.columns).alias("row"))
+    return rows.alias("r").join(
+        offsets.alias("o"), F.col("r.source").eqNullSafe(F.col("o.source"))).select(
+        "row.*", "source_size", "target",
+        _copies(F.col("upto"), F.col("rate"), F.col("offset")).alias("copies"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
