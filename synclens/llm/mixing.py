@@ -4,7 +4,8 @@ Every source gets a target number of words.  Each of its documents then has the
 expected number of copies (target over size).  Documents are lined up within their source,
 their expected copies are added up, one offset per source shifts the sums, and a document
 is taken once for every whole number its stretch crosses.  Lining them up by size keeps the
-words taken close to the target even where a few documents are very long.
+words taken close to the target even where a few documents are very long; a source of only a
+few documents can still miss it by part of its longest one.
 """
 
 from __future__ import annotations
