@@ -23,8 +23,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
-    dropped = near_dedup.near_duplicates(docs).filter("not kept").select("doc_id")
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Near duplicates share four fifths of their five-word sequences.
+    """
+    dropped = near_dedup.near_duplicates(docs, shingle=5, similar=80).filter("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

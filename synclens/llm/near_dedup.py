@@ -1,16 +1,18 @@
 """Near duplicates of texts by b-bit MinHash.
 
-A text is the set of its three-word sequences.  ``HASHES`` minima stand for the set: groups of
-``ROWS`` of them make ``BANDS`` keys, and two texts that agree on any key are candidates.  Two
-bits of every minimum are packed into a short signature, from whose agreement the similarity of
-candidates is estimated, allowing for chance.  Pairs whose estimate comes near the threshold
-are decided on their full sets.
-
-At the threshold of 0.85 a pair shares no key with a probability of 3 in 10 million.
+A text is the set of its word sequences of one length.  ``HASHES`` minima stand for the set:
+groups of them make keys, and two texts that agree on any key are candidates.  Two bits of every
+minimum are packed into a short signature, from whose agreement the similarity of candidates is
+estimated, allowing for chance.  Pairs whose estimate comes near the threshold are decided on
+their full sets.
+
+The size of the groups follows from the threshold: a pair that just reaches it shares no key with
+a probability of 3 in 10 million, both at 0.8 and at 0.85.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,16 +23,11 @@ from pyspark.sql import functions as F
 from synclens.llm.components import components
 from synclens.llm.text import WordHasher, gram_hashes, in_slices, materialise, text_bytes, word_hasher
 
-SHINGLE = 3
-# Links need 100 * shared >= SIMILAR * all.
-SIMILAR = 85
-BANDS = 32
-ROWS = 6
-HASHES = BANDS * ROWS
+HASHES = 192
+# Probability with which a pair at the threshold may share no key.
+MISSED = 1e-6
 BITS = 2
 CHANCE = 2.0 ** -BITS
-# Five standard errors of the estimate at the threshold.
-MARGIN = 0.16
 # Texts and word sequences of a candidate group that are compared at a time.
 BLOCK = 1000
 BLOCK_SHINGLES = 1 << 21
@@ -40,11 +37,27 @@ WHITE_SPACE = " \t\n\v\f\r"
 MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(hasher: WordHasher, texts: pa.Array) -> list[np.ndarray]:
-    """Sorted distinct hashes of each text's word sequences."""
+def key_layout(similar: int) -> tuple[int, int]:
+    """Number of keys and of minima in each, for a threshold of ``similar`` percent.
+
+    Keys of more minima make fewer candidates, so they have as many as ``MISSED`` allows.
+    """
+    rows = max((r for r in range(1, HASHES + 1)
+                if (1 - (similar / 100) ** r) ** (HASHES // r) <= MISSED), default=1)
+    return HASHES // rows, rows
+
+
+def estimate_margin(similar: int) -> float:
+    """Five standard errors of the estimate at the threshold, rounded up to a hundredth."""
+    agree = CHANCE + (1 - CHANCE) * similar / 100
+    return math.ceil(500 * math.sqrt(agree * (1 - agree) / HASHES) / (1 - CHANCE)) / 100
+
+
+def shingle_sets(hasher: WordHasher, texts: pa.Array, shingle: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's sequences of ``shingle`` words."""
     words, bounds = hasher(*text_bytes(texts))
-    grams = gram_hashes(words, SHINGLE)
-    return [np.unique(grams[a:b - SHINGLE + 1]) if b - a >= SHINGLE else gram_hashes(words[a:b], int(b - a))
+    grams = gram_hashes(words, shingle)
+    return [np.unique(grams[a:b - shingle + 1]) if b - a >= shingle else gram_hashes(words[a:b], int(b - a))
             if b > a else grams[:0] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
@@ -64,15 +77,17 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, similar: int) -> Iterator[pa.RecordBatch]:
     hasher = word_hasher(WHITE_SPACE)
-    weights = MULTIPLIERS[:ROWS]
+    n_keys, n_minima = key_layout(similar)
+    weights = MULTIPLIERS[:n_minima]
     for batch in in_slices(batches):
-        sets = shingle_sets(hasher, batch["text"])
+        sets = shingle_sets(hasher, batch["text"], shingle)
         full = np.flatnonzero([len(s) for s in sets])
         minima = _minima([sets[i] for i in full])
-        keys = (minima.reshape(-1, BANDS, ROWS) * weights).sum(axis=2, dtype=np.uint64)
-        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + np.arange(BANDS, dtype=np.uint64)
+        keys = minima[:, :n_keys * n_minima].reshape(-1, n_keys, n_minima)
+        keys = (keys * weights).sum(axis=2, dtype=np.uint64)
+        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + np.arange(n_keys, dtype=np.uint64)
         # The low bits of a product say little of its size, so they are taken after a shift.
         low = (minima >> np.uint64(20)).astype(np.uint8) & (2**BITS - 1)
         packed = np.packbits(np.stack([low & 1, low >> 1], axis=2).reshape(len(full), -1), axis=1)
@@ -91,9 +106,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "sum_a", "sum_b", "bands", "bits"])
 
 
-def _links(group: pa.Table) -> pa.Table:
+def _links(group: pa.Table, shingle: int, similar: int) -> pa.Table:
     """Links between texts of a block that ``known`` does not connect yet, as few as connect them."""
-    ids, sets = group["id"].to_numpy(), shingle_sets(word_hasher(WHITE_SPACE), group["text"])
+    ids, sets = group["id"].to_numpy(), shingle_sets(word_hasher(WHITE_SPACE), group["text"], shingle)
+    least_estimate = similar / 100 - estimate_margin(similar)
     bits = np.frombuffer(b"".join(group["bits"].to_pylist()), np.uint64).reshape(len(ids), -1)
     size = np.array([len(s) for s in sets])
     starts = np.cumsum(size) - size
@@ -105,7 +121,7 @@ def _links(group: pa.Table) -> pa.Table:
         differ = bits[i + 1:] ^ bits[i]
         differ = np.bitwise_count((differ | (differ >> np.uint64(1))) & low).sum(axis=1)
         estimate = ((1 - differ / HASHES) - CHANCE) / (1 - CHANCE)
-        near = i + 1 + np.flatnonzero(estimate >= SIMILAR / 100 - MARGIN)
+        near = i + 1 + np.flatnonzero(estimate >= least_estimate)
         near = near[label[near] != label[i]]
         if len(near):
             own = np.zeros(len(known), bool)
@@ -114,7 +130,7 @@ def _links(group: pa.Table) -> pa.Table:
                 shared = np.add.reduceat(own[values], starts, dtype=np.int64)[near]
             else:
                 shared = np.array([np.count_nonzero(own[values[starts[j]:starts[j] + size[j]]]) for j in near])
-            linked = near[100 * shared >= SIMILAR * (size[i] + size[near] - shared)]
+            linked = near[100 * shared >= similar * (size[i] + size[near] - shared)]
             if len(linked):
                 label[np.isin(label, label[linked])] = label[i]
     least = ids.copy()
@@ -153,17 +169,21 @@ def _unsettled(members: DataFrame, linked: DataFrame) -> DataFrame:
     return every.unionByName(outside).distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, similar: int = 85) -> DataFrame:
     """Group documents that are linked, directly or through others, by near-equal texts.
 
+    Two texts are linked if they share at least ``similar`` percent of all their sequences of
+    ``shingle`` words.
+
     ``docs`` has ``doc_id`` and ``text``.  Returns per row ``doc_id``; ``n_shingles``, the size of
     its set; ``component_id``, the smallest ``doc_id`` it is linked with, its own included; and
-    ``kept``, whether that is its own.  A text of one or two words is one sequence.  A text without words, or a
-    document without an id, is linked with nothing and kept.  Rows that repeat an id count as
-    one document.
+    ``kept``, whether that is its own.  A text with fewer than ``shingle`` words is one sequence.
+    A text without words, or a document without an id, is linked with nothing and kept.  Rows
+    that repeat an id count as one document.
     """
     rows = materialise(docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>, bits binary"),
+        lambda batches: _signatures(batches, shingle, similar),
+        "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>, bits binary"),
         "signatures")
     same = ["n_shingles", "sum_a", "sum_b"]
     # Texts with equal sets are one node, named by their smallest id.
@@ -184,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     def links(blocks: DataFrame) -> DataFrame:
         return blocks.join(texts, "id").groupBy("component", "part", "block").applyInArrow(
-            _links, "a long, b long")
+            lambda group: _links(group, shingle, similar), "a long, b long")
 
     # A large group is first compared block by block.  The same few members stand in each
     # block, so that what is alike in different blocks is connected through them.

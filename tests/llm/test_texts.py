@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from synclens.llm import decontamination, exact_dedup, language, mixing, near_dedup, repeats
 
 SCHEMA = "doc_id long, text string, source string, extra string"
@@ -96,6 +97,15 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch, limit):
     assert [found[i][1] for i in range(len(near))] == want
 
 
+def test_pipeline_drops_longer_copies_and_keeps_edited_texts(spark):
+    rng = random.Random(4)
+    base, other = sentence(rng, 1000), sentence(rng, 1000).split()
+    edited = " ".join(f"new{k}" if k % 37 == 5 else w for k, w in enumerate(other))
+    found = [base, f"{base} {sentence(rng, 210)}", " ".join(other), edited]
+    df = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    assert sorted(rows(corpus_pipeline.one_of_each(spark, df, ""))) == [0, 2, 3]
+
+
 @pytest.mark.parametrize("group", [repeats.GROUP, 1])
 def test_repeated_passages(texts, docs, monkeypatch, group):
     monkeypatch.setattr(repeats, "GROUP", group)
