@@ -17,8 +17,14 @@ from synclens.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without text or without any letter."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents in no language: those without text or without any letter.
+
+    Where no document is labelled, no language can be learned, and only the letters count.
+    """
+    model = language.train(docs)
+    if not model:
+        return docs.filter(language.has_letters(docs.text))
+    found = language.identify(docs, model)
     return found.filter(found.lang_pred != language.UNKNOWN).select("row.*")
 
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synclens.llm.text import SLICE, text_bytes, worker_state
@@ -138,6 +138,11 @@ class _Scorer:
         return total
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; a null has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Predict the language of each text.
 
@@ -163,7 +168,6 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 [batch["row"], pa.array(names, pa.string()), pa.array(score)],
                 ["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"),
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("worded"))
+    rows = docs.select(F.struct("*").alias("row"), has_letters(F.col("text")).alias("worded"))
     return rows.mapInArrow(run, rows.select("row").schema.add("lang_pred", "string").add(
         "score", "double"))

@@ -192,6 +192,13 @@ def test_languages(spark):
     assert [(r.lang_pred, r.score) for r in unknown.collect()] == [("und", 0.0)]
 
 
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark):
+    df = spark.createDataFrame([(0, "some words", None), (1, "12 ?!", None), (2, None, None)],
+                               "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, df, "")
+    assert kept.columns == df.columns and list(rows(kept)) == [0]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeats.repeated_passages,
