@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from synclens.llm import decontamination, language, mixing, near_dedup, token_files
 from synclens.llm.text import materialise
@@ -31,10 +32,20 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id.
 
-    Near duplicates share four fifths of their five-word sequences.
+    Near duplicates share four fifths of their five-word sequences.  Rows that repeat an id, or
+    have none, are documents of their own.
     """
-    dropped = near_dedup.near_duplicates(docs, shingle=5, similar=80).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    columns, key = docs.columns, "doc_id"
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if not ids.filter("n > 1 or doc_id is null").isEmpty():
+        # Row numbers in the order of the ids, written so that every later read sees the same.
+        key = "row_number"
+        docs = materialise(docs.withColumn("at", F.monotonically_increasing_id()).orderBy(
+            F.col("doc_id").asc_nulls_last(), "at").drop("at").withColumn(
+            key, F.monotonically_increasing_id()), "numbered-documents")
+    found = near_dedup.near_duplicates(docs.select(F.col(key).alias("doc_id"), "text"), shingle=5, similar=80)
+    dropped = found.filter("not kept").select(F.col("doc_id").alias(key))
+    return docs.join(dropped, key, "left_anti").select(columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

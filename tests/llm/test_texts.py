@@ -192,6 +192,15 @@ def test_languages(spark):
     assert [(r.lang_pred, r.score) for r in unknown.collect()] == [("und", 0.0)]
 
 
+def test_pipeline_decides_on_rows_that_share_an_id(spark):
+    rng = random.Random(6)
+    one, two, three = (sentence(rng, 50) for _ in range(3))
+    df = spark.createDataFrame([(5, one), (5, one), (3, one), (5, two), (None, three), (None, three),
+                                (None, two)], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each(spark, df, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, one), (5, two), (None, three)], key=str)
+
+
 def test_pipeline_keeps_texts_when_no_language_is_labelled(spark):
     df = spark.createDataFrame([(0, "some words", None), (1, "12 ?!", None), (2, None, None)],
                                "doc_id long, text string, lang string")
