@@ -2,7 +2,7 @@
 
 The pages of a host are merged into one tree, whose nodes are the tag paths they use.  For
 each node the entropy of its presentation (the tags below it) and of its content (its text)
-over the host's pages tells how much it varies.  Text that sits in a branch of low importance,
+over the host's different pages tells how much it varies.  Text that sits in a branch of low importance,
 the same on page after page, is boilerplate.  Markup that says what a branch is decides before
 statistics do: an article is content, and navigation, adverts or comments are not.
 """
@@ -41,7 +41,7 @@ WORDS = re.compile(r"[a-z]+")
 THRESHOLD = 0.3
 CONTENT = 0.9
 
-PARSED = ("text string, nodes array<struct<path:long,style:long,content:long>>, "
+PARSED = ("digest long, text string, nodes array<struct<path:long,style:long,content:long>>, "
           "blocks array<struct<path:long,text:string>>")
 
 
@@ -118,17 +118,19 @@ def _parse(html: str) -> dict:
         texts.setdefault(path, []).append(text)
     nodes = [{"path": _digest(path), "style": _digest(" ".join(page.tags.get(path, []))),
               "content": _digest("\n".join(texts[path]))} for path in texts]
+    digest = _digest("\n".join(f"{path}\t{text}" for path, _, text in page.blocks))
     if page.article:
-        return {"text": "\n\n".join(t for _, article, t in page.blocks if article), "nodes": nodes,
+        return {"digest": digest, "text": "\n\n".join(t for _, article, t in page.blocks if article), "nodes": nodes,
                 "blocks": []}
-    return {"text": None, "nodes": nodes,
+    return {"digest": digest, "text": None, "nodes": nodes,
             "blocks": [{"path": _digest(path), "text": text} for path, _, text in page.blocks]}
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     node = pa.struct([("path", pa.int64()), ("style", pa.int64()), ("content", pa.int64())])
     block = pa.struct([("path", pa.int64()), ("text", pa.string())])
-    schema = pa.schema([("text", pa.string()), ("nodes", pa.list_(node)), ("blocks", pa.list_(block))])
+    schema = pa.schema([("digest", pa.int64()), ("text", pa.string()), ("nodes", pa.list_(node)),
+                        ("blocks", pa.list_(block))])
     for batch in batches:
         parsed = pa.RecordBatch.from_pylist([_parse(h.as_py() or "") for h in batch["html"]], schema)
         yield pa.RecordBatch.from_arrays([batch["page"], *parsed.columns],
@@ -138,7 +140,7 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def branch_importance(nodes: DataFrame) -> DataFrame:
     """Importance of each node of each host's tree, from 0 (always the same) to 1.
 
-    ``nodes`` has ``host, path, style, content``, a row for each page and node.  A node that
+    ``nodes`` has ``host, path, style, content``, a row for each different page and node.  A node that
     only one page has is fully important.
     """
     def entropy(feature: str) -> DataFrame:
@@ -166,7 +168,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("page.url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     host = F.when(host != "", host).otherwise(F.col("page.row").cast("string"))
     parsed = parsed.withColumn("host", host)
-    nodes = parsed.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
+    # Copies of a page say nothing of what its host repeats.
+    different = parsed.groupBy("host", "digest").agg(F.min("nodes").alias("nodes"))
+    nodes = different.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
     low = branch_importance(nodes).filter(F.col("importance") < THRESHOLD).select("host", "path")
 
     plain = parsed.filter(F.col("text").isNull()).select(
