@@ -2,9 +2,9 @@
 
 The pages of a host are merged into one tree, whose nodes are the tag paths they use.  For
 each node the entropy of its presentation (the tags below it) and of its content (its text)
-over the host's different pages tells how much it varies.  Text that sits in a branch of low importance,
-the same on page after page, is boilerplate.  Markup that says what a branch is decides before
-statistics do: an article is content, and navigation, adverts or comments are not.
+over the host's different pages tells how much it varies.  Text that sits in a branch of low
+importance, the same on page after page, is boilerplate.  Article markup weighs in favour of a
+branch, and markup for navigation, adverts or comments rules it out.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from pyspark.sql.types import StructType
 
 from synclens.llm.text import materialise
 
-# Elements that hold no text of the page, that have no end, and that start a new block.
+# Elements that hold no text of the page, that stand beside its main text, that have no end, and
+# that start a new block.
 HIDDEN = frozenset("script style template noscript head title svg math iframe object select button "
-                   "textarea form nav footer header aside menu dialog".split())
+                   "textarea".split())
+ASIDE = frozenset("nav footer header aside menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset "
                    "figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary "
-                   "table tbody td tfoot th thead tr ul".split()) | HIDDEN
+                   "table tbody td tfoot th thead tr ul form".split()) | HIDDEN | ASIDE
 # A start tag ends an open element of these kinds, up to the nearest container.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
         "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -40,8 +42,10 @@ WORDS = re.compile(r"[a-z]+")
 # Importance below which a branch is boilerplate, and the part of it that content makes up.
 THRESHOLD = 0.3
 CONTENT = 0.9
+# Article markup counts like so many further pages on which the branch is different.
+ARTICLE_PAGES = 3
 
-PARSED = ("digest long, text string, nodes array<struct<path:long,style:long,content:long>>, "
+PARSED = ("digest long, nodes array<struct<path:long,style:long,content:long,article:boolean>>, "
           "blocks array<struct<path:long,text:string>>")
 
 
@@ -55,19 +59,23 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, path, whether boilerplate, whether in an article.
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.blocks: list[tuple[str, bool, str]] = []
+        # Open elements: tag, path, whether hidden, and the innermost marked element and article
+        # around their text, 0 if none.
+        self.open: list[tuple[str, str, bool, int, int]] = [("", "", False, 0, 0)]
+        # The marked element around each marked element, and whether its tag alone marks it.
+        self.around = [0]
+        self.aside = [True]
+        # The innermost marked element at each article.
+        self.articles = [0]
+        self.blocks: list[tuple[str, int, list[tuple[int, str]]]] = []
         self.tags: dict[str, list[str]] = {}
-        self.words: list[str] = []
-        self.article = False
+        self.words: list[tuple[int, str]] = []
 
     def flush(self) -> None:
-        text = " ".join("".join(self.words).split())
-        self.words.clear()
-        if text:
-            _, path, _, article = self.open[-1]
-            self.blocks.append((path, article, text))
+        if self.words:
+            _, path, _, _, article = self.open[-1]
+            self.blocks.append((path, article, self.words))
+            self.words = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -79,19 +87,26 @@ class _Page(HTMLParser):
         if tag in BLOCKS:
             self.flush()
         elif tag == "br":
-            self.words.append(" ")
-        _, path, boilerplate, article = self.open[-1]
+            self.words.append((self.open[-1][3], " "))
+        _, path, hidden, mark, article = self.open[-1]
         self.tags.setdefault(path, []).append(tag)
         if tag in VOID:
             return
         marks = {w for name, value in attrs if name in ("class", "id", "role") and value
                  for w in WORDS.findall(value.lower())}
-        boilerplate = boilerplate or tag in HIDDEN or (tag != "body" and not BOILERPLATE.isdisjoint(marks))
-        article = article or (not boilerplate and (tag in ("article", "main") or "main" in marks))
-        self.article |= article
-        if tag in BLOCKS or boilerplate:
+        hidden = hidden or tag in HIDDEN
+        marked = tag in ASIDE or tag == "form" or (tag != "body" and not BOILERPLATE.isdisjoint(marks))
+        if marked:
+            self.around.append(mark)
+            self.aside.append(tag in ASIDE)
+            mark = len(self.around) - 1
+        starts = tag in ("article", "main") or "main" in marks
+        if starts:
+            self.articles.append(mark)
+            article = len(self.articles) - 1
+        if tag in BLOCKS or marked or starts:
             path = f"{path}/{tag}.{'.'.join(sorted(marks))}"
-        self.open.append((tag, path, boilerplate, article))
+        self.open.append((tag, path, hidden, mark, article))
 
     def _close(self, k: int) -> None:
         if any(tag in BLOCKS for tag, *_ in self.open[k:]):
@@ -104,8 +119,15 @@ class _Page(HTMLParser):
                 return self._close(k)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
-            self.words.append(data)
+        _, _, hidden, mark, _ = self.open[-1]
+        if not hidden:
+            self.words.append((mark, data))
+
+    def texts(self) -> list[tuple[str, bool, str]]:
+        """Path, whether in an article, and text of each block that no mark rules out."""
+        blocks = [(path, article > 0, " ".join("".join(w for mark, w in words if not mark).split()))
+                  for path, article, words in self.blocks]
+        return [block for block in blocks if block[2]]
 
 
 def _parse(html: str) -> dict:
@@ -113,24 +135,22 @@ def _parse(html: str) -> dict:
     page.feed(html)
     page.close()
     page.flush()
-    texts: dict[str, list[str]] = {}
-    for path, _, text in page.blocks:
-        texts.setdefault(path, []).append(text)
+    blocks = page.texts()
+    texts: dict[tuple[str, bool], list[str]] = {}
+    for path, article, text in blocks:
+        texts.setdefault((path, article), []).append(text)
     nodes = [{"path": _digest(path), "style": _digest(" ".join(page.tags.get(path, []))),
-              "content": _digest("\n".join(texts[path]))} for path in texts]
-    digest = _digest("\n".join(f"{path}\t{text}" for path, _, text in page.blocks))
-    if page.article:
-        return {"digest": digest, "text": "\n\n".join(t for _, article, t in page.blocks if article), "nodes": nodes,
-                "blocks": []}
-    return {"digest": digest, "text": None, "nodes": nodes,
-            "blocks": [{"path": _digest(path), "text": text} for path, _, text in page.blocks]}
+              "content": _digest("\n".join(found)), "article": article}
+             for (path, article), found in texts.items()]
+    return {"digest": _digest("\n".join(f"{path}\t{text}" for path, _, text in blocks)), "nodes": nodes,
+            "blocks": [{"path": _digest(path), "text": text} for path, _, text in blocks]}
 
 
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    node = pa.struct([("path", pa.int64()), ("style", pa.int64()), ("content", pa.int64())])
+    node = pa.struct([("path", pa.int64()), ("style", pa.int64()), ("content", pa.int64()),
+                      ("article", pa.bool_())])
     block = pa.struct([("path", pa.int64()), ("text", pa.string())])
-    schema = pa.schema([("digest", pa.int64()), ("text", pa.string()), ("nodes", pa.list_(node)),
-                        ("blocks", pa.list_(block))])
+    schema = pa.schema([("digest", pa.int64()), ("nodes", pa.list_(node)), ("blocks", pa.list_(block))])
     for batch in batches:
         parsed = pa.RecordBatch.from_pylist([_parse(h.as_py() or "") for h in batch["html"]], schema)
         yield pa.RecordBatch.from_arrays([batch["page"], *parsed.columns],
@@ -140,18 +160,21 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def branch_importance(nodes: DataFrame) -> DataFrame:
     """Importance of each node of each host's tree, from 0 (always the same) to 1.
 
-    ``nodes`` has ``host, path, style, content``, a row for each different page and node.  A node that
-    only one page has is fully important.
+    ``nodes`` has ``host, path, style, content, article``, a row for each different page and node.
+    A node that only one page has is fully important.
     """
     def entropy(feature: str) -> DataFrame:
-        seen = nodes.groupBy("host", "path", feature).agg(F.count("*").alias("n"))
+        seen = nodes.groupBy("host", "path", feature).agg(
+            F.count("*").alias("n"), F.max("article").alias("article"))
         pages, bits = F.sum("n"), F.sum(F.col("n") * F.log("n"))
         value = F.when(pages > 1, 1 - bits / (pages * F.log(pages))).otherwise(1.0)
-        return seen.groupBy("host", "path").agg(value.alias(f"{feature}_entropy"))
+        return seen.groupBy("host", "path").agg(
+            value.alias(f"{feature}_entropy"), pages.alias("pages"), F.max("article").alias("article"))
 
-    return entropy("style").join(entropy("content"), ["host", "path"]).select(
-        "host", "path", (F.col("content_entropy") * CONTENT
-                         + F.col("style_entropy") * (1 - CONTENT)).alias("importance"))
+    varied = F.col("content_entropy") * CONTENT + F.col("style_entropy") * (1 - CONTENT)
+    markup = F.when(F.col("article"), ARTICLE_PAGES).otherwise(0)
+    return entropy("style").drop("pages", "article").join(entropy("content"), ["host", "path"]).select(
+        "host", "path", ((varied * F.col("pages") + markup) / (F.col("pages") + markup)).alias("importance"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -167,22 +190,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = materialise(rows.mapInArrow(_parse_pages, schema), "parsed-pages")
     host = F.lower(F.regexp_extract("page.url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     host = F.when(host != "", host).otherwise(F.col("page.row").cast("string"))
-    parsed = parsed.withColumn("host", host)
+    trees = parsed.select("page.row", host.alias("host"), "digest", "nodes")
     # Copies of a page say nothing of what its host repeats.
-    different = parsed.groupBy("host", "digest").agg(F.min("nodes").alias("nodes"))
+    different = trees.groupBy("host", "digest").agg(F.min("nodes").alias("nodes"))
     nodes = different.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
     low = branch_importance(nodes).filter(F.col("importance") < THRESHOLD).select("host", "path")
 
-    plain = parsed.filter(F.col("text").isNull()).select(
-        "page", "host", F.posexplode("blocks").alias("at", "block"))
-    kept = plain.withColumn("path", F.col("block.path")).join(low, ["host", "path"], "left_anti")
-    # A group is one page.
-    joined = kept.groupBy("page.row").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("at", "block.text"))), lambda b: b["text"]), "\n\n")
-        .alias("found"))
-    # Texts that markup settled stay where they are; only the other pages are joined.
-    pages = parsed.filter(F.col("text").isNull()).select("page")
-    others = pages.join(joined, F.col("page.row") == F.col("row"), "left").select(
-        "page", F.coalesce("found", F.lit("")).alias("text"))
-    texts = parsed.filter(F.col("text").isNotNull()).select("page", "text").unionByName(others)
-    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+    # Written first, so that the texts need not move when few pages have boilerplate left.
+    paths = trees.select("row", "host", F.explode("nodes.path").alias("path"))
+    boilerplate = materialise(paths.join(low, ["host", "path"]).groupBy("row").agg(
+        F.collect_set("path").alias("low")), "boilerplate")
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))
+    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
+    return parsed.join(boilerplate, F.col("page.row") == F.col("row"), "left").select(
+        "page.page_id", "page.url", text.alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -21,3 +21,13 @@ def test_copies_of_a_page_are_not_boilerplate(main_texts):
     assert main_texts(copy, copy) == ["The same story"] * 2
     others = [f"<body><div><p>Story {k}</p></div></body>" for k in range(5)]
     assert main_texts(*[copy] * 45, *others) == ["The same story"] * 45 + [f"Story {k}" for k in range(5)]
+
+
+def test_the_tree_decides_on_pages_with_articles(main_texts):
+    pages = [f"<body><div><p>Body {k}</p></div><article>Teaser {k}</article></body>" for k in range(3)]
+    assert main_texts(*pages) == [f"Body {k}\n\nTeaser {k}" for k in range(3)]
+    pages = [f"<article><p>Story {k}</p><div>Read more every day</div></article>" for k in range(12)]
+    assert main_texts(*pages) == [f"Story {k}" for k in range(12)]
+    # Two pages are too few to call a part of an article boilerplate.
+    pages = [f"<p>View {k}</p><article>One story</article>" for k in range(2)]
+    assert main_texts(*pages) == [f"View {k}\n\nOne story" for k in range(2)]
