@@ -4,7 +4,8 @@ The pages of a host are merged into one tree, whose nodes are the tag paths they
 each node the entropy of its presentation (the tags below it) and of its content (its text)
 over the host's different pages tells how much it varies.  Text that sits in a branch of low
 importance, the same on page after page, is boilerplate.  Article markup weighs in favour of a
-branch, and markup for navigation, adverts or comments rules it out.
+branch.  Markup for navigation, adverts or comments rules a branch out, unless the page's article
+is in it: a layout class or a form may well wrap the whole page.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ THRESHOLD = 0.3
 CONTENT = 0.9
 # Article markup counts like so many further pages on which the branch is different.
 ARTICLE_PAGES = 3
+# On a page without an article, a marked branch with so many times the unmarked text wraps the page.
+WRAPPER = 9
 
 PARSED = ("digest long, nodes array<struct<path:long,style:long,content:long,article:boolean>>, "
           "blocks array<struct<path:long,text:string>>")
@@ -123,9 +126,45 @@ class _Page(HTMLParser):
         if not hidden:
             self.words.append((mark, data))
 
+    def _wrappers(self) -> set[int]:
+        """Marked elements that wrap the page's article, with 0 for no element.
+
+        The article is the one with most text of its own.
+        """
+        in_article, own = [0] * len(self.articles), [0] * len(self.around)
+        for _, article, words in self.blocks:
+            for mark, text in words:
+                size = len(text.strip())
+                own[mark] += size
+                in_article[article] += size if article else 0
+        found = {0}
+        if any(in_article):
+            mark = self.articles[in_article.index(max(in_article))]
+            while mark:
+                found.add(mark)
+                mark = self.around[mark]
+            return found
+        size, inside = own.copy(), {}
+        for mark in range(len(own) - 1, 0, -1):
+            if not self.aside[mark]:
+                size[self.around[mark]] += size[mark]
+                inside.setdefault(self.around[mark], []).append(mark)
+        mark, free = 0, own[0]
+        while mark in inside:
+            mark = max(inside[mark], key=size.__getitem__)
+            if size[mark] <= WRAPPER * free:
+                break
+            found.add(mark)
+            free += own[mark]
+        return found
+
     def texts(self) -> list[tuple[str, bool, str]]:
         """Path, whether in an article, and text of each block that no mark rules out."""
-        blocks = [(path, article > 0, " ".join("".join(w for mark, w in words if not mark).split()))
+        wrappers = self._wrappers()
+        kept = [True]
+        for mark in range(1, len(self.around)):
+            kept.append(mark in wrappers and kept[self.around[mark]])
+        blocks = [(path, article > 0, " ".join("".join(w for mark, w in words if kept[mark]).split()))
                   for path, article, words in self.blocks]
         return [block for block in blocks if block[2]]
 

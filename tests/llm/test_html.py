@@ -31,3 +31,15 @@ def test_the_tree_decides_on_pages_with_articles(main_texts):
     # Two pages are too few to call a part of an article boilerplate.
     pages = [f"<p>View {k}</p><article>One story</article>" for k in range(2)]
     assert main_texts(*pages) == [f"View {k}\n\nOne story" for k in range(2)]
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'><article>A long story</article><div class='sidebar'>Links</div></div>",
+    "<form><nav>Home</nav><main><div class='social-page'><article>A long story</article></div></main></form>",
+    "<article class='post category-social'>A long story<p class='share'>Share</p></article>",
+    "<article>A long story</article><div class='comments'><article class='comment'>Nice</article></div>",
+    "<form><div class='has-sidebar'><p>A long story</p><div class='sidebar'>Links</div></div></form>",
+    "<p>A long <span class='ad'>Buy</span>story</p><footer>Imprint</footer>",
+])
+def test_marks_do_not_rule_out_the_article(main_texts, page):
+    assert main_texts(page) == ["A long story"]
