@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclens.llm import (decontamination, exact_dedup, html_text, language, mixing, near_dedup,
-                          personal_data, repeats, secrets)
+from synclens.llm import (collocations, decontamination, exact_dedup, html_text, language, mixing,
+                          near_dedup, personal_data, repeats, resampling, secrets, toxicity)
 from synclens.llm import token_files as token_io
 from synclens.session import new_location
 from synclens.sources.tables import table_path
@@ -77,3 +77,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing long repeated passages takes from each document."""
     return repeats.repeated_passages(_read(spark, folder, "documents", "doc_id", "text"))
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are as frequent as in the benchmark."""
+    return resampling.importance_draw(_read(spark, folder, "documents", "doc_id", "text"),
+                                      _read(spark, folder, "benchmark", "text"), longest=1)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from four fifths of the labelled ones."""
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    model = toxicity.train(docs, _read(spark, folder, "labels", "doc_id", "toxic").filter(fold != 0))
+    return toxicity.toxicity(docs, model).select(
+        "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), F.col("sentences").alias("toxic_sentences"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that are most typical of each language."""
+    return collocations.collocations(_read(spark, folder, "documents", "text", "lang"))

@@ -52,6 +52,27 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[first:last], starts.astype(np.int64) - first
 
 
+def word_lists(texts: pa.Array, separators: str, carry: int = 0) -> Iterator[tuple[int, list[bytes], int]]:
+    """Row, words and carried words of every text, in pieces of about ``SLICE`` bytes.
+
+    Words end at the given ASCII characters, white space among them, and have A-Z in lower case.
+    Each piece starts with the last ``carry`` words of the one before, counted as carried.
+    """
+    table = bytearray(bytes(range(256)).lower())
+    for char in separators.encode("ascii"):
+        table[char] = 32
+    for row, text in enumerate(texts.cast(pa.binary())):
+        data = (text.as_py() or b"").translate(table)
+        at, words = 0, []
+        while at < len(data):
+            end = data.find(b" ", at + SLICE) if len(data) - at > SLICE else -1
+            end = len(data) if end < 0 else end
+            kept = words[len(words) - carry:] if carry and words else []
+            words = kept + data[at:end].split()
+            yield row, words, len(kept)
+            at = end
+
+
 _kept: list = [None, None]
 
 
