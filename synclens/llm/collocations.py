@@ -30,11 +30,13 @@ TRIGGER = 32
 CHUNK_WORDS = 4096
 # Different phrases that a task counts before it hands them on.
 COUNTED = 300_000
+# Parts of a language's phrases that are ordered side by side.
+PARTS = 64
 # Bits of the filter of frequent phrases, of a fixed 16 megabytes.
 FILTER_BITS = 27
 _LETTERS = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
-_LETTERS[list(BREAKS.encode())] = 10
-_LETTERS[9] = 32
+_LETTERS[list(BREAKS.encode())] = ord(".")
+_LETTERS[9] = ord(" ")
 
 
 def _parse(longest: int):
@@ -42,8 +44,8 @@ def _parse(longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             data, rows = text_bytes(batch["text"])
-            data = np.append(_LETTERS[data], np.uint8(10))
-            inside = (data != 32) & (data != 10)
+            data = np.append(_LETTERS[data], np.uint8(ord(" ")))
+            inside = (data != ord(" ")) & (data != ord("."))
             first = inside.copy()
             first[1:] &= ~inside[:-1]
             starts = np.unique(np.concatenate([np.flatnonzero(first), rows[:-1][inside[rows[:-1]]]]))
@@ -81,34 +83,35 @@ def parse(docs: DataFrame, longest: int) -> DataFrame:
 
 
 class _Frequent(dict):
-    """Whether each phrase met so far may be frequent."""
+    """Whether each word met so far may be frequent, and the same test for longer phrases."""
 
     def __init__(self, bits: np.ndarray) -> None:
         super().__init__()
-        self.bits = bits
+        self.bits = bits.tobytes()
 
-    def __missing__(self, phrase: bytes) -> bool:
+    def __missing__(self, word: bytes) -> bool:
         if len(self) > COUNTED:
             self.clear()
-        at = crc32(phrase) & ((1 << FILTER_BITS) - 1)
-        self[phrase] = found = b"\n" not in phrase and bool(self.bits[at >> 3] >> (at & 7) & 1)
+        self[word] = found = word != b"." and bool(self.test([word])[0])
         return found
 
+    def test(self, phrases: list[bytes]) -> list[int]:
+        bits, last = self.bits, (1 << FILTER_BITS) - 1
+        return [bits[(at := crc32(p) & last) >> 3] >> (at & 7) & 1 for p in phrases]
+
 
 def _phrases(chunk: bytes, lead: int, size: int, frequent: _Frequent | None) -> list[bytes]:
     """Phrases of ``size`` words that end after the first ``lead`` bytes, with frequent parts only."""
     if size == 1:
-        return chunk[lead:].split()
-    before = chunk[:lead].replace(b"\n", b" \n ").split(b" ")
-    words = [w for w in before if w]
-    known = len(words)
-    words += [w for w in chunk[lead:].replace(b"\n", b" \n ").split(b" ") if w]
-    parts = words[max(known - size + 1, 0):]
-    for _ in range(size - 2):
-        parts = [a + b" " + b for a, b in zip(parts, words[len(words) - len(parts) + 1:])]
-    fits = [frequent[p] for p in parts]
-    return [a + b" " + b for a, b, x, y in zip(parts, words[len(words) - len(parts) + 1:], fits, fits[1:])
-            if x and y]
+        return chunk[lead:].replace(b".", b" ").split()
+    known = len(chunk[:lead].replace(b".", b" . ").split())
+    words = chunk.replace(b".", b" . ").split()[max(known - size + 1, 0):]
+    parts = words
+    for k in range(1, size - 1):
+        parts = [a + b" " + b for a, b in zip(parts, words[k:])]
+    fits = [frequent[w] for w in words] if size == 2 else frequent.test(parts)
+    return [a + b" " + b for a, b, x, y in zip(parts, words[size - 1:], fits, fits[1:])
+            if x and y and b != b"." and b"." not in a]
 
 
 def _count(size: int, bits):
@@ -198,8 +201,11 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
         "lang", "phrase").agg(F.max("n").alias("longer"))
     best = best.join(longer, ["lang", "phrase"], "left").filter(
         F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+    # The best of each part of a language come first, so that no task orders all of its phrases.
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    for part in (["lang", F.crc32(F.col("phrase").cast("binary")) % PARTS], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+        best = best.filter(F.col("rank") <= most)
     return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r",
         F.col("total").alias("n"), "cut.score")
