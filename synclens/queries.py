@@ -9,8 +9,10 @@ that write tables put them in a fresh folder under the session's work root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from synclens.plans import ingest, links, monitoring, refresh, reports, stars, staging
+from synclens.plans import (ingest, links, monitoring, quality, refresh, related, reports, stars,
+                            staging, trends)
 from synclens.session import new_location
 from synclens.sources import io
 from synclens.sources.io import replace_table
@@ -128,6 +130,10 @@ def repo_distinct_stargazers_approx(spark: SparkSession, location: str) -> DataF
     return stars.repo_distinct_stargazers_approx(*_t(spark, location, "stargazers"))
 
 
+def related_repositories(spark: SparkSession, location: str) -> DataFrame:
+    return related.related_repositories(*_t(spark, location, "stargazers"))
+
+
 # --- links ---------------------------------------------------------------------------------
 
 def extract_links(spark: SparkSession, location: str) -> DataFrame:
@@ -150,6 +156,10 @@ def repository_link_counts(spark: SparkSession, location: str) -> DataFrame:
     return links.repository_link_counts(*_t(spark, location, "web_pages", "link_status"))
 
 
+def repository_authority(spark: SparkSession, location: str) -> DataFrame:
+    return related.repository_authority(live_links(spark, location))
+
+
 def discovered_repository_stars(spark: SparkSession, location: str) -> DataFrame:
     return links.discovered_repository_stars(*_t(spark, location, "web_pages", "link_status",
                                                  "stargazers"))
@@ -160,9 +170,11 @@ def reference_sql() -> dict[str, str]:
 
     Each reads the raw tables as views named after them.
     """
-    from synclens.plans import ingest_sql, links_sql, monitoring_sql, reports_sql, stars_sql
+    from synclens.plans import (ingest_sql, links_sql, monitoring_sql, quality_sql, related_sql,
+                                reports_sql, stars_sql, trends_sql)
     out = {}
-    for module in (monitoring_sql, stars_sql, links_sql, reports_sql, ingest_sql):
+    for module in (monitoring_sql, stars_sql, links_sql, reports_sql, ingest_sql, trends_sql,
+                   quality_sql, related_sql):
         for name, value in vars(module).items():
             if name.isupper() and not name.startswith("_") and name != "PREFIX":
                 out[name.lower()] = value
@@ -264,6 +276,31 @@ def orphan_attempts(spark: SparkSession, location: str) -> DataFrame:
     return reports.orphan_attempts(*_t(spark, location, "attempts", "jobs"))
 
 
+def sync_concurrency_hourly(spark: SparkSession, location: str) -> DataFrame:
+    return trends.sync_concurrency_hourly(*_t(spark, location, "attempts"))
+
+
+def sync_volume_baseline(spark: SparkSession, location: str) -> DataFrame:
+    return trends.sync_volume_baseline(sync_volume_by_connection_daily(spark, location))
+
+
+def volume_change_points(spark: SparkSession, location: str) -> DataFrame:
+    return trends.volume_change_points(sync_volume_by_connection_daily(spark, location))
+
+
+def source_table_checks(spark: SparkSession, location: str) -> DataFrame:
+    tables = {n: read_source(spark, location, n) for n in MONITORING_TABLES}
+    return quality.source_table_checks(tables, new_location(spark, "source_table_checks"))
+
+
+def stream_delivery(spark: SparkSession, location: str) -> DataFrame:
+    return quality.stream_delivery(*_t(spark, location, "jobs", "attempts"))
+
+
+def failure_signatures(spark: SparkSession, location: str) -> DataFrame:
+    return quality.failure_signatures(*_t(spark, location, "attempts"))
+
+
 # --- star loading --------------------------------------------------------------------------
 
 def _listed_repositories(spark: SparkSession, location: str) -> DataFrame:
@@ -344,3 +381,12 @@ def partitioned_attempt_facts(spark: SparkSession, location: str) -> DataFrame:
     path = new_location(spark, "partitioned_attempt_facts")
     io.write_partitioned(facts, path, "dt", ("job_id", "attempt_id"))
     return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
+
+
+def partitioned_sync_status(spark: SparkSession, location: str) -> DataFrame:
+    rows = monitoring.sync_status_with_connection(*_t(spark, location, *_ROUTE_TABLES))
+    rows = rows.select(*monitoring.SYNC_STATUS_COLUMNS, "connection_id",
+                       F.to_date("sync_updated").alias("dt"))
+    path = new_location(spark, "partitioned_sync_status")
+    io.write_partitioned(rows, path, "dt", ("connection_id",))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
