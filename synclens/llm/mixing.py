@@ -137,9 +137,13 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each repeated as often as it is taken.
 
-    ``docs`` has ``doc_id, text, source`` and any other columns, which are kept.
+    ``docs`` has ``doc_id, text, source`` and any other columns, which are kept.  The copies are worked
+    out on a narrow table; the documents are numbered and written first, and join it once.
     """
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source",
-                       word_count(F.col("text")).alias("size"))
-    taken = with_copies(rows, document_sizes(docs)).filter(F.col("copies") > 0)
-    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    rows = materialise(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                       "mix-documents")
+    sizes = materialise(rows.select("row", "doc.doc_id", "doc.source", word_count(F.col("doc.text")).alias("size")),
+                        "mix-sizes")
+    taken = with_copies(sizes, sizes).filter(F.col("copies") > 0).select("row", "copies")
+    return rows.join(taken, "row").select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

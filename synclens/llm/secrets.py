@@ -9,6 +9,8 @@ threshold of its character class, unless the allow list explains it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,23 +44,25 @@ def window_entropy(token: Column, size: int = WINDOW) -> Column:
     def held(window: Column, char: Column) -> Column:
         return F.length(window) - F.length(F.replace(window, char, F.lit("")))
 
-    def weight(count: Column) -> Column:
-        return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
-
-    def enter(so_far: Column, i: Column) -> Column:
-        # The window before character i enters, without the one that leaves.
-        first = F.greatest(i - size + 1, F.lit(1))
-        kept = F.substring(token, first, F.least(i - 1, F.lit(size - 1)))
-        added = held(kept, F.substring(token, i, F.lit(1)))
-        gone = held(kept, F.substring(token, i - size, F.lit(1)))
-        total = so_far["total"] + weight(added + 1) - weight(added) - F.when(
-            i > size, weight(gone + 1) - weight(gone)).otherwise(0.0)
-        return F.struct(total.alias("total"), F.when(i < size, so_far["least"]).otherwise(
-            F.least(so_far["least"], total)).alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.length(token)), start, enter, lambda s: s["least"])
-    return F.log2(F.lit(float(size))) - least / size
+    # How much one more copy of a character adds to the sum, by the copies there are.
+    sums = [c * math.log2(c) if c else 0.0 for c in range(size + 1)]
+    steps = F.array(*[F.lit(b - a) for a, b in zip(sums, sums[1:])])
+
+    def enter(so_far: Column, char: Column) -> Column:
+        # The window before the character enters, without the one that leaves.
+        window = so_far["window"]
+        kept = F.right(window, F.lit(size - 1))
+        leaves = F.when(F.length(window) == size, F.get(steps, held(kept, F.left(window, F.lit(1))))).otherwise(0.0)
+        total = so_far["total"] + F.get(steps, held(kept, char)) - leaves
+        return F.struct(F.concat(kept, char).alias("window"), total.alias("total"), least(so_far).alias("least"))
+
+    def least(so_far: Column) -> Column:
+        return F.when(F.length(so_far["window"]) == size,
+                      F.least(so_far["least"], so_far["total"])).otherwise(so_far["least"])
+
+    start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+    total = F.aggregate(F.split(token, ""), start, enter, least)
+    return F.log2(F.lit(float(size))) - total / size
 
 
 def _has_value(assignment: Column) -> Column:

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start:int,end:int,kind:string,rank:int>>"
+# Matches whose spans are listed together.
+BLOCK = 200
 
 
 def add_matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
@@ -49,9 +50,15 @@ def match_spans(name: str, rank: int, passes: Callable[[Column], Column] | None
         spans = longer if passes is None else F.when(passes(match), longer).otherwise(so_far["spans"])
         return F.struct((start + F.length(match)).alias("at"), spans.alias("spans"))
 
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1),
-                         F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                         lambda done: done["spans"])
+    def block(so_far: Column, first: Column) -> Column:
+        last = F.least(first + BLOCK, F.size(found)) - 1
+        done = F.aggregate(F.sequence(first, last), F.struct(so_far["at"].alias("at"), none.alias("spans")), step)
+        return F.struct(done["at"].alias("at"), F.array_append(so_far["blocks"], done["spans"]).alias("blocks"))
+
+    # An appended array is copied, so the spans are added up in blocks.
+    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1, F.lit(BLOCK)),
+                         F.struct(F.lit(0).alias("at"), F.filter(F.array(none), lambda _: F.lit(False)).alias("blocks")),
+                         block, lambda done: F.flatten(done["blocks"]))
     return F.when(F.size(found) > 0, walked).otherwise(none)
 
 

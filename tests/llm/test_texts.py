@@ -213,3 +213,29 @@ def test_empty_tables(docs):
     for job in (exact_dedup.exact_duplicates, near_dedup.near_duplicates, repeats.repeated_passages,
                 mixing.mix_report, mixing.mix):
         assert job(none).count() == 0
+
+
+def test_pipeline_keeps_every_column(spark, tmp_path):
+    """All stages run on one small corpus whose columns have the names that stages use themselves."""
+    rng = random.Random(12)
+    rows = [(i // 2 if i < 40 else None if i == 40 else i, sentence(rng, rng.randint(30, 90)), "en", "ab"[i % 2], i, i, f"d{i}")
+            for i in range(60)]
+    item = sentence(rng, 40)
+    rows += [(900, rows[0][1], "en", "a", 60, 60, "copy"), (901, item, "en", "a", 61, 61, "item"), (902, "?", "en", "a", 62, 62, "")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, at int, row_number int, "
+                                "doc string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("i", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    want = {r[4]: r for r in rows}
+    kept = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+        found = docs.collect()
+        assert all(tuple(r) == want[r["at"]] for r in found) and found[0].asDict().keys() == dict.fromkeys(
+            ["doc_id", "text", "lang", "source", "at", "row_number", "doc"]).keys()
+        kept.append({r["at"] for r in found})
+    everything = set(range(63))
+    assert kept[0] == everything - {62}
+    assert len(kept[0] - kept[1]) == 1 and kept[0] - kept[1] < {0, 60}
+    assert kept[1] - kept[2] == {61} and kept[3] <= kept[2] and len(kept[3]) > 40
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 40
