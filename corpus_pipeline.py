@@ -35,17 +35,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Near duplicates share four fifths of their five-word sequences.  Rows that repeat an id, or
     have none, are documents of their own.
     """
-    columns, key = docs.columns, "doc_id"
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key"))
     ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
     if not ids.filter("n > 1 or doc_id is null").isEmpty():
         # Row numbers in the order of the ids, written so that every later read sees the same.
-        key = "row_number"
-        docs = materialise(docs.withColumn("at", F.monotonically_increasing_id()).orderBy(
-            F.col("doc_id").asc_nulls_last(), "at").drop("at").withColumn(
-            key, F.monotonically_increasing_id()), "numbered-documents")
-    found = near_dedup.near_duplicates(docs.select(F.col(key).alias("doc_id"), "text"), shingle=5, similar=80)
-    dropped = found.filter("not kept").select(F.col("doc_id").alias(key))
-    return docs.join(dropped, key, "left_anti").select(columns)
+        ordered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("at")).orderBy(
+            F.col("doc.doc_id").asc_nulls_last(), "at")
+        rows = materialise(ordered.select("doc", F.monotonically_increasing_id().alias("key")), "numbered-documents")
+    found = near_dedup.near_duplicates(
+        rows.select(F.col("key").alias("doc_id"), "doc.text"), shingle=5, similar=80)
+    dropped = found.filter("not kept").select(F.col("doc_id").alias("key"))
+    return rows.join(dropped, "key", "left_anti").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
