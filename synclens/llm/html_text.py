@@ -1,16 +1,19 @@
 """Extract the main text of web pages with site style trees.
 
-The pages of a host are merged into one tree, whose nodes are the tag paths they use.  For
-each node the entropy of its presentation (the tags below it) and of its content (its text)
-over the host's different pages tells how much it varies.  Text that sits in a branch of low
-importance, the same on page after page, is boilerplate.  Article markup weighs in favour of a
-branch.  Markup for navigation, adverts or comments rules a branch out, unless the page's article
+The pages of a host are merged into one tree, whose nodes are the containers they use: divisions,
+lists, tables and the like, with their tag path.  For each node the entropy of its presentation (the
+tags below it) and of its content (its text) over the host's different pages tells how much it
+varies.  Text that sits in a branch of low importance, the same on page after page, is boilerplate.
+A heading or paragraph is judged with its container, so that one which recurs in different stories
+stays, and a container with nearly all of a page's text is never taken from it.  Article markup weighs in
+favour of a branch.  Markup for navigation, adverts or comments rules a branch out, unless the page's article
 is in it: a layout class or a form may well wrap the whole page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -31,6 +34,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset "
                    "figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary "
                    "table tbody td tfoot th thead tr ul form".split()) | HIDDEN | ASIDE
+# Blocks that belong to the container around them.
+LEAVES = frozenset("address blockquote caption center dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup li p pre summary "
+                   "tbody td tfoot th thead tr".split())
 # A start tag ends an open element of these kinds, up to the nearest container.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
         "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -45,10 +51,12 @@ THRESHOLD = 0.3
 CONTENT = 0.9
 # Article markup counts like so many further pages on which the branch is different.
 ARTICLE_PAGES = 3
+# A container with more of a page's text than this is never boilerplate there.
+MAIN_SHARE = 0.75
 # On a page without an article, a marked branch with so many times the unmarked text wraps the page.
 WRAPPER = 9
 
-PARSED = ("digest long, nodes array<struct<path:long,style:long,content:long,article:boolean>>, "
+PARSED = ("digest long, main long, nodes array<struct<path:long,style:long,content:long,article:boolean>>, "
           "blocks array<struct<path:long,text:string>>")
 
 
@@ -72,6 +80,8 @@ class _Page(HTMLParser):
         self.articles = [0]
         self.blocks: list[tuple[str, int, list[tuple[int, str]]]] = []
         self.tags: dict[str, list[str]] = {}
+        # How many containers without a class or id each path has so far.
+        self.plain: Counter[str] = Counter()
         self.words: list[tuple[int, str]] = []
 
     def flush(self) -> None:
@@ -107,8 +117,11 @@ class _Page(HTMLParser):
         if starts:
             self.articles.append(mark)
             article = len(self.articles) - 1
-        if tag in BLOCKS or marked or starts:
+        if tag in BLOCKS and tag not in LEAVES or marked or starts:
             path = f"{path}/{tag}.{'.'.join(sorted(marks))}"
+            if not marks:
+                self.plain[path] += 1
+                path += str(self.plain[path])
         self.open.append((tag, path, hidden, mark, article))
 
     def _close(self, k: int) -> None:
@@ -181,7 +194,12 @@ def _parse(html: str) -> dict:
     nodes = [{"path": _digest(path), "style": _digest(" ".join(page.tags.get(path, []))),
               "content": _digest("\n".join(found)), "article": article}
              for (path, article), found in texts.items()]
-    return {"digest": _digest("\n".join(f"{path}\t{text}" for path, _, text in blocks)), "nodes": nodes,
+    size = Counter()
+    for path, _, text in blocks:
+        size[path] += len(text)
+    main = next((path for path, n in size.items() if n > MAIN_SHARE * size.total()), None)
+    return {"digest": _digest("\n".join(f"{path}\t{text}" for path, _, text in blocks)),
+            "main": None if main is None else _digest(main), "nodes": nodes,
             "blocks": [{"path": _digest(path), "text": text} for path, _, text in blocks]}
 
 
@@ -189,7 +207,8 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     node = pa.struct([("path", pa.int64()), ("style", pa.int64()), ("content", pa.int64()),
                       ("article", pa.bool_())])
     block = pa.struct([("path", pa.int64()), ("text", pa.string())])
-    schema = pa.schema([("digest", pa.int64()), ("nodes", pa.list_(node)), ("blocks", pa.list_(block))])
+    schema = pa.schema([("digest", pa.int64()), ("main", pa.int64()), ("nodes", pa.list_(node)),
+                        ("blocks", pa.list_(block))])
     for batch in batches:
         parsed = pa.RecordBatch.from_pylist([_parse(h.as_py() or "") for h in batch["html"]], schema)
         yield pa.RecordBatch.from_arrays([batch["page"], *parsed.columns],
@@ -229,14 +248,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = materialise(rows.mapInArrow(_parse_pages, schema), "parsed-pages")
     host = F.lower(F.regexp_extract("page.url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     host = F.when(host != "", host).otherwise(F.col("page.row").cast("string"))
-    trees = parsed.select("page.row", host.alias("host"), "digest", "nodes")
+    trees = parsed.select("page.row", host.alias("host"), "digest", "main", "nodes")
     # Copies of a page say nothing of what its host repeats.
     different = trees.groupBy("host", "digest").agg(F.min("nodes").alias("nodes"))
     nodes = different.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
     low = branch_importance(nodes).filter(F.col("importance") < THRESHOLD).select("host", "path")
 
     # Written first, so that the texts need not move when few pages have boilerplate left.
-    paths = trees.select("row", "host", F.explode("nodes.path").alias("path"))
+    paths = trees.select("row", "host", F.explode(F.array_remove(
+        "nodes.path", F.coalesce("main", F.lit(0)))).alias("path"))
     boilerplate = materialise(paths.join(low, ["host", "path"]).groupBy("row").agg(
         F.collect_set("path").alias("low")), "boilerplate")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["path"]), F.lit(False)))

@@ -43,3 +43,53 @@ def test_the_tree_decides_on_pages_with_articles(main_texts):
 ])
 def test_marks_do_not_rule_out_the_article(main_texts, page):
     assert main_texts(page) == ["A long story"]
+
+
+def test_stories_and_their_headings_stay(main_texts):
+    """What recurs inside stories is part of them, and a shared story is not boilerplate."""
+    pages = [f"<body><div><p>One long story that two pages share</p></div><div>Views {k}</div></body>" for k in range(2)]
+    assert main_texts(*pages) == [f"One long story that two pages share\n\nViews {k}" for k in range(2)]
+    pages = [f"<body><div><h2>Summary</h2><p>Story {k}</p><h2>Details</h2><p>More of {k}</p></div></body>" for k in range(6)]
+    assert main_texts(*pages) == [f"Summary\n\nStory {k}\n\nDetails\n\nMore of {k}" for k in range(6)]
+
+
+def test_only_the_tree_finds_unmarked_boilerplate(main_texts, monkeypatch):
+    """Menus and notes without any telling tag or class, around stories of one host."""
+    story = "<div class='b7'><h1>Title {k}</h1><p>Story {k}, told at length</p><ul><li>Fact {k}</li></ul></div>"
+    page = ("<body><div><a href='/'>Start</a> <a href='/all'>All stories</a></div>" + story
+            + "<div class='x1'><p>Sign up today</p></div><table><tr><td>Since 1999</td></tr></table></body>")
+    want = [f"Title {k}\n\nStory {k}, told at length\n\nFact {k}" for k in range(9)]
+    pages = [page.replace("{k}", str(k)) for k in range(9)]
+    assert main_texts(*pages) == want
+    monkeypatch.setattr(html_text, "THRESHOLD", -1)
+    assert main_texts(*pages) == [f"Start All stories\n\n{w}\n\nSign up today\n\nSince 1999" for w in want]
+
+
+def test_importance_equals_a_plain_tree(spark):
+    import math
+    import random
+    from collections import Counter, defaultdict
+    rng = random.Random(1)
+    nodes = [(rng.choice("ab"), rng.randrange(4), rng.randrange(3), rng.randrange(5), False) for _ in range(300)]
+    nodes += [("c", 1, 1, 1, False), ("d", 1, 1, 1, True), ("d", 1, 1, 1, True)]
+    groups = defaultdict(list)
+    for host, path, *rest in nodes:
+        groups[host, path].append(rest)
+
+    def entropy(values):
+        n = len(values)
+        return 1.0 if n == 1 else -sum(c / n * math.log(c / n, n) for c in Counter(values).values())
+
+    want = {}
+    for key, seen in groups.items():
+        varied = 0.9 * entropy([c for _, c, _ in seen]) + 0.1 * entropy([s for s, _, _ in seen])
+        extra = 3 if seen[0][2] else 0
+        want[key] = (varied * len(seen) + extra) / (len(seen) + extra)
+    df = spark.createDataFrame(nodes, "host string, path long, style long, content long, article boolean")
+    got = {(r.host, r.path): r.importance for r in html_text.branch_importance(df).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_empty_pages(spark, main_texts):
+    assert main_texts(None, "", "<p> </p>") == [""] * 3
+    assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
