@@ -6,8 +6,9 @@ so equal strings have their anchors at equal places.  A cell is a run of strings
 
 Strings can only be equal where the bytes after their anchors are, which leaves the repeated
 part of the corpus.  There, cells with the same bytes settle all of their strings at once.
-What remains are the cells at the ends of repeated passages.  Their strings are sorted by hash,
-so that equal ones become neighbours.
+What remains are the cells at the ends of repeated passages.  Their strings are put in suffix order,
+so that equal ones become neighbours: a mergesort compares two strings by the length that they have in
+common, which a binary search over polynomial hashes finds, and neighbours are confirmed by their bytes.
 """
 
 from __future__ import annotations
@@ -66,7 +67,10 @@ def _anchors(short: np.ndarray) -> np.ndarray:
 
 
 def _cells(data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row, first start, last start, key and hash of each cell, a slice of bytes at a time."""
+    """Row, first and last start, distance from the first to the anchor, key and hash of each cell.
+
+    The bytes are taken a slice at a time.
+    """
     for at in range(0, len(data), SLICE):
         low = max(0, at - MARGIN)
         part = np.zeros(min(len(data), at + SLICE + MARGIN) - low + MARGIN, np.uint8)
@@ -86,17 +90,18 @@ def _cells(data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...
         own = (anchor[start] >= 0) & (start + low >= at) & (start + low < at + SLICE)
         start, last = start[own], last[own]
         row = np.searchsorted(rows, start + low, side="right") - 1
-        yield (row, start + low - rows[row], last + low - rows[row], _mix(long[anchor[start]]),
+        yield (row, start + low - rows[row], last + low - rows[row], anchor[start] - start, _mix(long[anchor[start]]),
                _string_hashes(long, start, last - start + LENGTH))
 
 
 def _find_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, start, last, key, cell in _cells(*text_bytes(batch["text"])):
+        for row, start, last, near, key, cell in _cells(*text_bytes(batch["text"])):
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"].take(pa.array(row)), pa.array(start.astype(np.int32)),
-                 pa.array(last.astype(np.int32)), pa.array(key.view(np.int64)),
-                 pa.array(cell.view(np.int64))], ["doc", "start", "last", "key", "cell"])
+                 pa.array(last.astype(np.int32)), pa.array(near.astype(np.int32)),
+                 pa.array(key.view(np.int64)), pa.array(cell.view(np.int64))],
+                ["doc", "start", "last", "near", "key", "cell"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,28 +122,104 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc", *fields, "bytes"])
 
 
-def _strings(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every string of the given cells, its cell and its start in the text."""
+def _pieces(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the given cells, the place of every string in them, its cell and its start in the cell."""
     pieces = table["bytes"].to_pylist()
-    size = np.array([len(p) for p in pieces])
-    data = np.frombuffer(b"".join(pieces) + bytes(MARGIN), np.uint8)
+    size = np.array([len(p) for p in pieces], np.int64)
     count = size - LENGTH + 1
     cell = np.repeat(np.arange(len(pieces)), count)
-    place = np.arange(len(cell)) - np.repeat(np.cumsum(count) - count, count)
-    _, long = _hashes(data)
-    hashes = _string_hashes(long, np.repeat(np.cumsum(size) - size, count) + place)
-    return hashes, cell, table["start"].to_numpy()[cell] + place
+    start = np.arange(len(cell)) - np.repeat(np.cumsum(count) - count, count)
+    data = np.frombuffer(b"".join(pieces) + bytes(MARGIN), np.uint8)
+    return data, np.repeat(np.cumsum(size) - size, count) + start, cell, start
+
+
+class _Suffixes:
+    """Compares the strings at given places of some bytes by their longest common extension."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.data = data
+        # Polynomial hashes of 1, 2, 4, ... bytes from each place on.
+        self.hashes = [_BYTE[data]]
+        while 1 << len(self.hashes) <= LENGTH:
+            h, size = self.hashes[-1], 1 << (len(self.hashes) - 1)
+            self.hashes.append(h[:-size] + h[size:] * np.uint64(pow(_BASE, size, 2**64)))
+
+    def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes agree from two places on, at most ``LENGTH``, by binary search."""
+        length = np.zeros(len(a), np.int64)
+        for k in range(len(self.hashes) - 1, -1, -1):
+            same = self.hashes[k][a + length] == self.hashes[k][b + length]
+            length += same.astype(np.int64) << k
+        return np.minimum(length, LENGTH)
+
+    def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the string at ``a`` comes before that at ``b``."""
+        length = self.extension(a, b)
+        return (length < LENGTH) & (self.data[a + length] < self.data[b + length])
+
+    def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the bytes of two strings are the same, with no hash involved."""
+        strings = np.lib.stride_tricks.sliding_window_view(self.data, LENGTH)
+        return np.concatenate([np.zeros(0, bool), *[(strings[a[i:i + 4096]] == strings[b[i:i + 4096]]).all(axis=1)
+                                                    for i in range(0, len(a), 4096)]])
+
+
+def suffix_order(suffixes: _Suffixes, place: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Order of the strings at the given places, by ``part`` and then by their bytes.
+
+    A mergesort whose runs double in every round.  An element's new position is its own in its run
+    plus the number of smaller ones in the neighbouring run, found by binary search for all elements at
+    once.  Parts are sorted side by side and take part only as long as they have several runs.
+    """
+    order = np.argsort(part, kind="stable")
+    _, first, size = np.unique(part[order], return_index=True, return_counts=True)
+    first, size = np.repeat(first, size), np.repeat(size, size)
+    run = 1
+    while len(size) and run < size.max():
+        at = np.flatnonzero(size > run)
+        inner = at - first[at]
+        left = inner // run % 2 == 0
+        begin = np.where(left, inner // run * run + run, inner // run * run - run)
+        low, high = np.minimum(begin, size[at]), np.minimum(begin + run, size[at])
+        other = low.copy()
+        while (open_ := np.flatnonzero(low < high)).size:
+            middle = (low[open_] + high[open_]) // 2
+            mine, its = place[order[at[open_]]], place[order[first[at[open_]] + middle]]
+            # Of equal strings, those of the left run come first.
+            passed = np.where(left[open_], suffixes.before(its, mine), ~suffixes.before(mine, its))
+            low[open_] = np.where(passed, middle + 1, low[open_])
+            high[open_] = np.where(passed, high[open_], middle)
+        moved = order.copy()
+        moved[first[at] + np.minimum(inner // run * run, begin) + inner % run + low - other] = order[at]
+        order, run = moved, run * 2
+    return order
 
 
 def _sort_strings(group: pa.Table) -> pa.Table:
-    """Strings of the cells around one anchor that another of these cells has too."""
+    """Strings of the cells around one anchor that another of these cells has too.
+
+    Equal strings have the anchor at the same distance, so each distance is sorted by itself.
+    """
     group = group.combine_chunks()
-    hashes, cell, start = _strings(group)
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    found = np.zeros(len(hashes), bool)
-    found[order[1:][same]] = found[order[:-1][same]] = True
+    data, place, cell, start = _pieces(group)
+    near = group["near"].to_numpy()[cell] - start
+    suffixes = _Suffixes(data)
+    order = suffix_order(suffixes, place, near)
+    together = near[order[1:]] == near[order[:-1]]
+    alike = np.flatnonzero(together)
+    alike = alike[suffixes.extension(place[order[alike]], place[order[alike + 1]]) == LENGTH]
+    same = suffixes.equal(place[order[alike]], place[order[alike + 1]])
+    if not same.all():
+        # Different strings with one hash may have parted equal ones: sort by the bytes alone.
+        text = data.tobytes()
+        order = np.array(sorted(range(len(place)), key=lambda i: text[place[i]:place[i] + LENGTH]))
+        alike = np.arange(len(order) - 1)
+        same = suffixes.equal(place[order[alike]], place[order[alike + 1]])
+    alike = alike[same]
+    found = np.zeros(len(place), bool)
+    found[order[alike]] = found[order[alike + 1]] = True
     found &= group["single"].to_numpy()[cell]
+    start += group["start"].to_numpy()[cell]
     # Neighbouring starts make one span.
     at = np.flatnonzero(found)
     new = np.append(True, (np.diff(at) > 1) | (np.diff(cell[at]) > 0))[:len(at)]
@@ -149,7 +230,9 @@ def _sort_strings(group: pa.Table) -> pa.Table:
 
 def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, cell, start = _strings(batch)
+        data, place, cell, start = _pieces(batch)
+        hashes = _string_hashes(_hashes(data)[1], place)
+        start += batch["start"].to_numpy()[cell]
         yield pa.RecordBatch.from_arrays(
             [batch["doc"].take(pa.array(cell)), pa.array(start.astype(np.int32)),
              batch["single"].take(pa.array(cell)), pa.array(hashes.view(np.int64))],
@@ -187,22 +270,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc"), "text")
     doc = docs.select("doc").schema["doc"].dataType.simpleString()
     cells = materialise(docs.mapInArrow(
-        _find_cells, f"doc {doc}, start int, last int, key long, cell long"), "cells")
+        _find_cells, f"doc {doc}, start int, last int, near int, key long, cell long"), "cells")
     keys = cells.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     cells = materialise(cells.join(keys, "key", "left_semi"), "repeated-cells")
 
     equal = materialise(cells.groupBy("key", "cell").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "start", "last")).alias("one")), "equal-cells")
+        F.count("*").alias("n"), F.min(F.struct("doc", "start", "last", "near")).alias("one")), "equal-cells")
     # Around these anchors, a cell that occurs once may share strings with a different one.
     mixed = equal.groupBy("key").agg(F.count("*").alias("cells"), F.min("n").alias("least")).filter(
         "cells > 1 and least = 1").select("key", "cells")
     whole = cells.join(equal.filter("n > 1").select("key", "cell"), ["key", "cell"], "left_semi")
     rest = equal.join(mixed, "key").select(
-        "one.doc", F.struct("one.start", "one.last", "key", (F.col("n") == 1).alias("single"),
+        "one.doc", F.struct("one.start", "one.last", "one.near", "key", (F.col("n") == 1).alias("single"),
                             (F.col("cells") > GROUP).alias("many")).alias("of"))
     rest = docs.join(rest.groupBy("doc").agg(F.collect_list("of").alias("cells")), "doc")
     rest = materialise(rest.mapInArrow(
-        _cut, f"doc {doc}, start int, last int, key long, single boolean, many boolean, bytes binary"), "ends")
+        _cut, f"doc {doc}, start int, last int, near int, key long, single boolean, many boolean, bytes binary"), "ends")
 
     span = f"doc {doc}, start int, last int"
     sorted_ = rest.filter("not many").groupBy("key").applyInArrow(_sort_strings, span)

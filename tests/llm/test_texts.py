@@ -239,3 +239,32 @@ def test_pipeline_keeps_every_column(spark, tmp_path):
     assert len(kept[0] - kept[1]) == 1 and kept[0] - kept[1] < {0, 60}
     assert kept[1] - kept[2] == {61} and kept[3] <= kept[2] and len(kept[3]) > 40
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 40
+
+
+def test_suffix_order(monkeypatch):
+    import numpy as np
+    monkeypatch.setattr(repeats, "LENGTH", 30)
+    rng = np.random.default_rng(3)
+    data = np.concatenate([rng.integers(97, 99, 300), np.full(90, 97), rng.integers(97, 99, 90)] * 2).astype(np.uint8)
+    place, text = np.arange(len(data)), data.tobytes() + bytes(100)
+    part = rng.integers(0, 5, len(data))
+    suffixes = repeats._Suffixes(np.append(data, np.zeros(100, np.uint8)))
+    order = repeats.suffix_order(suffixes, place, part)
+    assert [(part[i], text[i:i + 30]) for i in order] == sorted((part[i], text[i:i + 30]) for i in place)
+
+
+def test_repeats_when_hashes_collide(spark, monkeypatch):
+    """With a hash that only counts letters, equal strings are still found by their bytes."""
+    import numpy as np
+    import pyarrow as pa
+    monkeypatch.setattr(repeats, "_BASE", 1)
+    rng = random.Random(9)
+    shared = sentence(rng, 150).encode()[:450]
+    swapped = shared[:200] + shared[201:202] + shared[200:201] + shared[202:]
+    cells = pa.table({"doc": [0, 1, 2], "start": pa.array([5, 6, 7], pa.int32()), "near": pa.array([60] * 3, pa.int32()),
+                      "single": [True] * 3, "bytes": [shared, swapped, shared]})
+    found = repeats._sort_strings(cells).to_pylist()
+    seen = Counter(b[k:k + 400] for b in (shared, swapped, shared) for k in range(51))
+    want = {(d, at + k) for d, at, b in ((0, 5, shared), (1, 6, swapped), (2, 7, shared)) for k in range(51)
+            if seen[b[k:k + 400]] > 1}
+    assert {(r["doc"], k) for r in found for k in range(r["start"], r["last"] + 1)} == want
