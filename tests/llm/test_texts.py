@@ -268,3 +268,17 @@ def test_repeats_when_hashes_collide(spark, monkeypatch):
     want = {(d, at + k) for d, at, b in ((0, 5, shared), (1, 6, swapped), (2, 7, shared)) for k in range(51)
             if seen[b[k:k + 400]] > 1}
     assert {(r["doc"], k) for r in found for k in range(r["start"], r["last"] + 1)} == want
+
+
+def test_a_phrase_of_many_benchmark_items(spark):
+    """Items that share a question's opening: only documents that hold thirteen of its words are hit."""
+    rng = random.Random(10)
+    opening = sentence(rng, 15).split()
+    items = [(f"i{k:04}", " ".join([*opening, sentence(rng, 20)])) for k in range(1000)]
+    docs = [(k, " ".join([sentence(rng, 30), *opening[:5 + k % 11], f"x{k}x", sentence(rng, 30)])) for k in range(220)]
+    docs.append((220, "So: " + items[7][1]))
+    got = rows(decontamination.contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id string, text string")).select("row.doc_id", "n_hit", "n_items"))
+    want = {k: (5 + k % 11, 1000) if k % 11 >= 8 else (0, 0) for k in range(220)}
+    assert got == {**want, 220: (len(items[7][1].split()), 1000)}
