@@ -23,7 +23,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+",
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "number": r"(?<![A-Za-z0-9+.])\(?[0-9]++(?:[\x20()/.-]{1,2}+[0-9]++){1,6}+(?![A-Za-z0-9])",
+    "number": r"(?<![A-Za-z0-9+.])\(?(?:[0-9]++(?:[\x20()/.-]{1,2}+[0-9]++){1,6}+|[0-9]{7,}+)(?![A-Za-z0-9])",
 }
 BASE = ("email", "ip", "card", "phone")
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"

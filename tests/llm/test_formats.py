@@ -81,3 +81,21 @@ def test_personal_data(spark):
                          ["phone:+1 (555) 010-9999"], [], []]
     assert found[6:46] == [[f"email:u{i}@example.org", f"number:555-010-{1000 + i}"] for i in range(40)]
     assert found[46:] == [[]] * 40
+
+
+def test_unbroken_numbers_reach_the_labelers(spark):
+    """Made-up numbers: those after a telling word are personal, those of orders are not."""
+    texts = [f"Ask Ann. Tel {5550000000 + 7919 * k} or come by." for k in range(40)]
+    texts += [f"See order {30000000 + 7919 * k} of the list" for k in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.personal_spans(df).collect()}
+    assert found == {k: "number:13:23" if k < 40 else "" for k in range(100)}
+
+
+def test_estimated_reliabilities_change_a_decision(monkeypatch):
+    """Two labelers call every number personal, so in the end their votes count for little."""
+    plain, grouped, spaced = ("10", "1", ""), ("10", "3", "-"), ("10", "2", " ")
+    counts = [((1, 1, 1, 1), plain, 100), ((0, 0, 1, 1), grouped, 300), ((-1, 0, 1, 1), spaced, 50)]
+    assert personal_data.learn(counts) == {plain}
+    monkeypatch.setattr(personal_data, "ROUNDS", 1)
+    assert personal_data.learn(counts) == {plain, spaced}
