@@ -1,12 +1,12 @@
 """Checks of what arrived: keys and references of the raw tables, streams that were not delivered,
-and recurring error messages."""
+recurring error messages, and connector releases that fail more often than the one before."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synclens.plans.reports import latest_attempt_versions, latest_job_versions
@@ -173,3 +173,41 @@ def failure_signatures(attempts: DataFrame) -> DataFrame:
     return each.groupBy("signature").agg(
         F.sum("failures").alias("failures"), F.count("*").alias("attempts"),
         F.min("created_at").alias("first_seen_at"), F.max("created_at").alias("last_seen_at"))
+
+
+# --- connector releases -----------------------------------------------------------------------
+
+def _version_order(version: Column) -> Column:
+    """Sorts versions of dotted numbers group by group, of any length; missing groups are 0."""
+    groups = F.split(F.regexp_replace(version, r"(\.0+)+\z", ""), r"\.")
+    numbers = F.transform(groups, lambda g: F.ltrim(g, F.lit("0")))
+    return F.transform(numbers, lambda g: F.struct(F.length(g).alias("digits"), g.alias("number")))
+
+
+def connector_release_regressions(jobs: DataFrame) -> DataFrame:
+    """How often the jobs of each connector release fail, against the next lower release.
+
+    A finished job (newest versions, succeeded or failed) counts for its source's and its
+    destination's image.  ``z_score`` measures the change of the failure rate in standard errors.
+    Versions other than dotted numbers are not ordered.  Jobs are reduced to one row per release
+    before any are compared.
+    """
+    j = latest_job_versions(jobs, "id", "status", "config").where("status in ('succeeded', 'failed')").select(
+        "status", F.try_parse_json("config").alias("config"))
+    images = F.array_distinct(F.array_compact(F.array(*[
+        F.nullif(_text(F.col("config"), f"$.sync.{side}DockerImage"), F.lit("")) for side in ("source", "destination")])))
+    tagged = r"(?s)\A(.*):([^:/]*)\z"
+    name = F.col("name")
+    each = j.select("status", F.explode(images).alias("name")).groupBy(
+        F.when(name.rlike(tagged), F.regexp_extract(name, tagged, 1)).otherwise(name).alias("image"),
+        F.when(name.rlike(tagged), F.regexp_extract(name, tagged, 2)).alias("version")).agg(
+        F.count("*").alias("jobs"), F.count_if(F.col("status") == "failed").alias("failed_jobs"))
+    each = each.withColumn("failure_rate", F.col("failed_jobs") / F.col("jobs")).withColumn(
+        "ordered", F.coalesce(F.col("version").rlike(r"\A[0-9]+(\.[0-9]+)*\z"), F.lit(False)))
+    below = Window.partitionBy("image", "ordered").orderBy(_version_order(F.col("version")), "version")
+    before = F.when(F.col("ordered"), F.lag(F.struct("version", "jobs", "failed_jobs", "failure_rate")).over(below))
+    each = each.withColumn("before", before).withColumn("rate_change", F.col("failure_rate") - F.col("before.failure_rate"))
+    joint = (F.col("failed_jobs") + F.col("before.failed_jobs")) / (F.col("jobs") + F.col("before.jobs"))
+    error = F.sqrt(joint * (1 - joint) * (1 / F.col("jobs") + 1 / F.col("before.jobs")))
+    return each.select("image", "version", "jobs", "failed_jobs", "failure_rate", F.col("before.version").alias(
+        "previous_version"), "rate_change", (F.col("rate_change") / F.nullif(error, F.lit(0.0))).alias("z_score"))

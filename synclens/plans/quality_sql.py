@@ -72,3 +72,24 @@ m as (
       '[0-9]+', '#', 'g'), '[ \\t]+', ' ', 'g')) end as signature from f)
 select signature, count(*) as failures, count(distinct id) as attempts, min(created_at) as first_seen_at,
   max(created_at) as last_seen_at from m group by 1"""
+
+_IMAGES = " union ".join(f"""
+select id, status, json_extract_string(config, '$.sync.{side}DockerImage') as name from j
+where json_type(config, '$.sync.{side}DockerImage') = 'VARCHAR'""" for side in ("source", "destination"))
+
+CONNECTOR_RELEASE_REGRESSIONS = f"""
+with j as (select id, status, config from ({LATEST_JOB_VERSIONS})
+           where status in ('succeeded', 'failed') and json_valid(config)),
+i as (select *, regexp_matches(name, ':[^:/]*$') as tagged from ({_IMAGES}) where name <> ''),
+r as (select case when tagged then regexp_replace(name, ':[^:/]*$', '') else name end as image,
+        case when tagged then regexp_extract(name, ':([^:/]*)$', 1) end as version,
+        count(*) as jobs, count(*) filter (where status = 'failed') as failed_jobs from i group by 1, 2),
+o as (select *, coalesce(regexp_full_match(version, '[0-9]+([.][0-9]+)*'), false) as ordered,
+        [lpad(x, 50, '0') for x in string_split(regexp_replace(version, '([.]0+)+$', ''), '.')] as place from r),
+b as (select *, case when ordered then lag(version) over w end as previous_version,
+        case when ordered then lag(jobs) over w end as n, case when ordered then lag(failed_jobs) over w end as f
+      from o window w as (partition by image, ordered order by place, version))
+select image, version, jobs, failed_jobs, failed_jobs / jobs as failure_rate, previous_version,
+  failed_jobs / jobs - f / n as rate_change, (failed_jobs / jobs - f / n) / nullif(sqrt(
+    (failed_jobs + f) / (jobs + n) * (1 - (failed_jobs + f) / (jobs + n)) * (1 / jobs + 1 / n)), 0) as z_score
+from b"""

@@ -301,6 +301,10 @@ def failure_signatures(spark: SparkSession, location: str) -> DataFrame:
     return quality.failure_signatures(*_t(spark, location, "attempts"))
 
 
+def connector_release_regressions(spark: SparkSession, location: str) -> DataFrame:
+    return quality.connector_release_regressions(*_t(spark, location, "jobs"))
+
+
 # --- star loading --------------------------------------------------------------------------
 
 def _listed_repositories(spark: SparkSession, location: str) -> DataFrame:

@@ -177,3 +177,16 @@ def test_sync_status_by_day_and_connection(spark, small_dir):
     plain = queries.sync_status(spark, small_dir)
     assert written.drop("connection_id", "dt").exceptAll(plain).isEmpty() and written.count() == plain.count()
     assert written.where("not dt <=> cast(sync_updated as date)").isEmpty()
+
+
+def test_connector_releases(spark):
+    image = lambda s, d=None: json.dumps({"sync": {"sourceDockerImage": s, "destinationDockerImage": d}})
+    rows = [("failed", "r:5000/a:1.10"), ("succeeded", "r:5000/a:1.10"), ("succeeded", "r:5000/a:1.9.0"),
+            ("succeeded", "r:5000/a:1.9"), ("failed", "r:5000/a:dev"), ("failed", "r:5000/a"), ("running", "r:5000/a:2")]
+    df = jobs(spark, [{"id": i, "status": s, "config": image(n, n if i else 5)} for i, (s, n) in enumerate(rows)]
+              + [{"id": 90, "status": "failed", "config": "{"}, {"id": 91, "status": "failed", "config": image("", None)}])
+    found = {(r.image, r.version): tuple(r)[2:] for r in quality.connector_release_regressions(df).collect()}
+    assert found == {
+        ("r:5000/a", "1.9"): (1, 0, 0.0, None, None, None), ("r:5000/a", "1.9.0"): (1, 0, 0.0, "1.9", 0.0, None),
+        ("r:5000/a", "1.10"): (2, 1, 0.5, "1.9.0", 0.5, pytest.approx(0.5 / math.sqrt(1 / 3 * 2 / 3 * 1.5))),
+        ("r:5000/a", "dev"): (1, 1, 1.0, None, None, None), ("r:5000/a", None): (1, 1, 1.0, None, None, None)}
