@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclens.plans import (ingest, links, monitoring, quality, refresh, related, reports, stars,
-                            staging, trends)
+from synclens.plans import (ingest, links, monitoring, quality, refresh, related, reports, service,
+                            stars, staging, trends)
 from synclens.session import new_location
 from synclens.sources import io
 from synclens.sources.io import replace_table
@@ -156,6 +156,10 @@ def repository_link_counts(spark: SparkSession, location: str) -> DataFrame:
     return links.repository_link_counts(*_t(spark, location, "web_pages", "link_status"))
 
 
+def coordinated_stargazers(spark: SparkSession, location: str) -> DataFrame:
+    return related.coordinated_stargazers(*_t(spark, location, "stargazers"))
+
+
 def repository_authority(spark: SparkSession, location: str) -> DataFrame:
     return related.repository_authority(live_links(spark, location))
 
@@ -171,10 +175,10 @@ def reference_sql() -> dict[str, str]:
     Each reads the raw tables as views named after them.
     """
     from synclens.plans import (ingest_sql, links_sql, monitoring_sql, quality_sql, related_sql,
-                                reports_sql, stars_sql, trends_sql)
+                                reports_sql, service_sql, stars_sql, trends_sql)
     out = {}
     for module in (monitoring_sql, stars_sql, links_sql, reports_sql, ingest_sql, trends_sql,
-                   quality_sql, related_sql):
+                   quality_sql, related_sql, service_sql):
         for name, value in vars(module).items():
             if name.isupper() and not name.startswith("_") and name != "PREFIX":
                 out[name.lower()] = value
@@ -305,6 +309,14 @@ def connector_release_regressions(spark: SparkSession, location: str) -> DataFra
     return quality.connector_release_regressions(*_t(spark, location, "jobs"))
 
 
+def data_freshness_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return service.data_freshness_monthly(*_t(spark, location, "attempts", "jobs", "connections"))
+
+
+def connector_outages(spark: SparkSession, location: str) -> DataFrame:
+    return service.connector_outages(*_t(spark, location, "attempts", "jobs", "connections", "actors"))
+
+
 # --- star loading --------------------------------------------------------------------------
 
 def _listed_repositories(spark: SparkSession, location: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from synclens.session import new_location
+
 
 def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
@@ -22,6 +24,14 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target) if _is_path(target) else spark.read.table(target)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, so that what follows starts from the
+    written rows, also after an executor is lost."""
+    path = new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame | None, target: str, spark: SparkSession | None = None) -> None:
     """Replace ``target`` with ``df``, content and schema.  ``None`` is a no-op; any other
     non-frame value is refused before anything is written.  No index column is added."""
