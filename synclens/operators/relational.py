@@ -46,11 +46,13 @@ def _sort_parts(df: DataFrame, col: str, direction: str) -> list[Column]:
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]],
-              tie_break: Sequence[str] = (), output: Sequence[str] | None = None) -> DataFrame:
+              tie_break: Sequence[str] = (), output: Sequence[str] | None = None,
+              also: Sequence[Column] = ()) -> DataFrame:
     """Keep one row per ``keys``: the first under ``order`` (pairs of column and direction),
     then the smallest under ``tie_break`` columns ascending with NULL last.  Exact copies
     count once.  Returns the ``output`` columns, or all of ``df``; no others are read than
-    these and the ones that are compared.
+    these and the ones that are compared.  ``also`` are named aggregates over all rows of a
+    key, returned after them.
 
     Descending keys must be numeric, date or timestamp columns.  Text keys are compared
     ascending only.
@@ -68,8 +70,9 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str
             place[col] = F.col("_best")[f"_k{len(parts)}"]
             parts.append(F.col(col))
     ranked = F.struct(*[p.alias(f"_k{i}") for i, p in enumerate(parts)])
-    best = df.groupBy(*keys).agg(F.min(ranked).alias("_best"))
-    return best.select(*[place[c].alias(c) for c in output])
+    best = df.groupBy(*keys).agg(F.min(ranked).alias("_best"), *also)
+    return best.select(*[place[c].alias(c) for c in output],
+                       *[c for c in best.columns if c not in keys and c != "_best"])
 
 
 def latest_by_desc_nulls_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],

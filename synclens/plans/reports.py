@@ -21,6 +21,9 @@ from synclens.plans.monitoring import (reliability_measures, route_names,
 from synclens.plans.staging import stage_attempts, stage_connections
 from synclens.sources.schemas import ATTEMPT_OUTPUT, FAILURE_SUMMARY, SYNC_SUMMARY
 
+# Of an attempt's versions, the first in this order is the newest.
+ATTEMPT_ORDER = (("updated_at", DESC_NULLS_LAST), ("ended_at", DESC_NULLS_FIRST),
+                 ("created_at", DESC_NULLS_LAST))
 STALE_DAYS = 7
 LATE_DAYS = 4
 
@@ -47,8 +50,7 @@ def latest_attempt_versions(attempts: DataFrame, *columns: str) -> DataFrame:
     """One row per attempt id: greatest ``updated_at`` (NULL last), then an unfinished
     version, then greatest ``ended_at`` and ``created_at``; remaining ties go to the row
     smallest in its other columns in table order.  Returns ``columns``, or all."""
-    return _newest(attempts, [("updated_at", DESC_NULLS_LAST), ("ended_at", DESC_NULLS_FIRST),
-                              ("created_at", DESC_NULLS_LAST)], columns)
+    return _newest(attempts, ATTEMPT_ORDER, columns)
 
 
 def latest_job_versions(jobs: DataFrame, *columns: str) -> DataFrame:

@@ -40,12 +40,13 @@ def newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     return None if last is None else f"{root}/batch_id={last}"
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Process every file available now in micro-batches with ``handler(batch, batch_id)``
     and stop.  Offsets are logged in ``checkpoint`` before a batch runs, so a restarted
     query re-runs an unfinished batch with the same id and files; handlers write each
     batch's output to a folder named by its id with overwrite, which makes the re-run
-    replace rather than add."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    replace rather than add.  With ``mode`` "update" an aggregated stream hands over the keys
+    that changed."""
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
