@@ -106,6 +106,16 @@ def test_related_repositories(spark, block):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_most_active_users_are_not_paired(spark, monkeypatch):
+    counted, count = [], related._shared_users
+    monkeypatch.setattr(related, "_shared_users", lambda *a: counted.append(count(*a).count()) or count(*a))
+    stars = [(f"o/{i:02}", 1, None) for i in range(60)] + [("o/00", 2, None), ("o/59", 2, None)]
+    found = related.related_repositories(spark.createDataFrame(stars, RAW_SCHEMAS["stargazers"]), block=20).collect()
+    assert counted == [1] and len(found) == 600
+    best = {r.repository: (r.related_repository, r.shared_stargazers) for r in found if r.rank == 1}
+    assert best["o/00"] == ("o/59", 2) and best["o/30"] == ("o/01", 1)
+
+
 def test_repository_authority(spark):
     rng = random.Random(6)
     links = [(p, f"o/{min(int(rng.expovariate(0.1)), 40)}") for p in range(30) for _ in range(rng.randint(1, 9))]
