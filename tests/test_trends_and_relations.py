@@ -116,6 +116,17 @@ def test_most_active_users_are_not_paired(spark, monkeypatch):
     assert best["o/00"] == ("o/59", 2) and best["o/30"] == ("o/01", 1)
 
 
+def test_authority_steps_broadcast_nothing(spark, monkeypatch):
+    plans, write = [], related.written
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+    monkeypatch.setattr(related, "written", watched)
+    related.repository_authority(spark.createDataFrame([(1, "o/a"), (1, "o/b"), (2, "o/b")], "page_id long, repository string"))
+    assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
 def test_repository_authority(spark):
     rng = random.Random(6)
     links = [(p, f"o/{min(int(rng.expovariate(0.1)), 40)}") for p in range(30) for _ in range(rng.randint(1, 9))]
