@@ -18,6 +18,7 @@ from synclens.functions.expressions import epoch_micros
 from synclens.operators.relational import latest_by
 from synclens.plans.reports import ATTEMPT_ORDER, latest_job_versions
 from synclens.plans.service import TOO_LONG, usual_durations
+from synclens.session import new_location
 from synclens.sources.io import write_partitioned, written
 from synclens.sources.schemas import RAW_SCHEMAS
 from synclens.streaming.common import file_stream, newest_snapshot, run_available
@@ -39,6 +40,11 @@ def stuck_attempts_stream(spark: SparkSession, landing: str, jobs: DataFrame, ta
         F.col("id").alias("seen_job"), F.lower("scope").alias("connection_id")), "job-connections")
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
+        # A stream with state runs without adaptive execution, and each of its tasks would write a file
+        # for every part.  Read back in the caller's session, the rows of a part come together.
+        path = new_location(spark, "changed-attempts")
+        changed.write.parquet(path)
+        changed = spark.read.schema(changed.schema).parquet(path)
         # An attempt whose versions name several jobs leaves the connections of the earlier ones.
         rows = changed.withColumn("seen_job", F.explode("jobs")).join(connections, "seen_job", "left").select(
             "connection_id", (F.col("seen_job") == F.col("job_id")).alias("current"), *VERSION,

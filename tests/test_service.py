@@ -106,6 +106,18 @@ def test_stuck_attempts_in_any_order_with_a_restart(spark, tmp_path):
     assert {r.still_running for r in found} == {True, False}
 
 
+def test_attempts_of_a_part_are_logged_together(spark, tmp_path):
+    names = RAW_SCHEMAS["attempts"].names
+    rows = [{"id": i, "job_id": i % 5, "status": "succeeded", "updated_at": at(1)} for i in range(200)]
+    landing, target = str(tmp_path / "landing"), tmp_path / "stuck"
+    spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], RAW_SCHEMAS["attempts"]).write.parquet(landing)
+    names = RAW_SCHEMAS["jobs"].names
+    jobs = [tuple({"id": i, "scope": f"c{i}", "updated_at": at(1)}.get(n) for n in names) for i in range(5)]
+    stuck.stuck_attempts_stream(spark, landing, spark.createDataFrame(jobs, RAW_SCHEMAS["jobs"]), str(target))
+    parts = list(target.glob("attempts/batch_id=0/part=*"))
+    assert parts and all(len(list(p.glob("*.parquet"))) == 1 for p in parts)
+
+
 def plain_groups(edges):
     group = {n: n for e in edges for n in e}
     for _ in group:
