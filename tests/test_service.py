@@ -155,3 +155,17 @@ def test_coordinated_stargazers(spark):
     assert (100, 100, 2, 1) in expect and len(expect) > 10
     found = related.coordinated_stargazers(spark.createDataFrame(stars, RAW_SCHEMAS["stargazers"])).collect()
     assert {tuple(r) for r in found} == expect and len(found) == len(expect)
+
+
+def test_partners_across_blocks(spark, monkeypatch):
+    # Everyone meets at the popular repository; the counting of two blocks takes several turns.
+    monkeypatch.setattr(related, "MEETINGS", 50)
+    rng = random.Random(5)
+    stars = {(u, r): rng.randrange(40) for u in range(90) for r in ["popular", *rng.sample("abcdefghij", rng.randrange(6))]}
+    expect = {(a, b) for a in range(90) for b in range(a + 1, 90) if sum(
+        abs(stars[a, r] - stars[b, r]) <= 7 for r in ["popular", *"abcdefghij"] if (a, r) in stars and (b, r) in stars) >= 3}
+    table = spark.createDataFrame([(u, r, at) for (u, r), at in stars.items()], "user_id long, repository string, at long")
+    found = related._partners(table, 3, 7, block=20)
+    assert len(expect) > 20 and sorted(map(tuple, found.collect())) == sorted(expect)
+    # Only the search by blocks brings users together: no join makes their pairs.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
