@@ -82,7 +82,8 @@ def star_growth_stream(spark: SparkSession, landing: str, users: DataFrame, targ
     root = target.rstrip("/")
     mult_path = f"{root}/user_multiplicity"
     if read_if_written(spark, mult_path) is None:
-        user_multiplicity(users).write.mode("overwrite").parquet(mult_path)
+        # Only ids listed more than once change a count, which keeps the joined side small.
+        user_multiplicity(users).where(F.col("_mult") > 1).write.mode("overwrite").parquet(mult_path)
     mult = spark.read.parquet(mult_path)
     growth_path = f"{root}/star_growth"
 

@@ -54,6 +54,15 @@ def test_star_growth_stream_late_month(spark, tmp_path):
     assert diff(spark_rows(spark.read.parquet(path)), spark_rows(expect)) is None
 
 
+def test_star_growth_stream_joins_repeated_users_only(spark, tmp_path):
+    users = spark.createDataFrame([(n, "u", "User", False) for n in (1, 1, 2, 3)], RAW_SCHEMAS["stargazer_users"])
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "growth")
+    spark.createDataFrame([("a/x", n, dt.datetime(2024, 3, 1)) for n in (1, 2, 9)], RAW_SCHEMAS["stargazers"]).write.parquet(landing)
+    path = stream_stars.star_growth_stream(spark, landing, users, target)
+    assert [r.sum_stars for r in spark.read.parquet(path).collect()] == [4]
+    assert [tuple(r) for r in spark.read.parquet(f"{target}/user_multiplicity").collect()] == [(1, 2)]
+
+
 def test_daily_success_stream_restart_equals_batch(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 
