@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from synclens.functions.expressions import month_of
 from synclens.plans import ingest
 from synclens.plans.stars import GROWTH_COLUMNS, growth_from_counts, user_multiplicity
-from synclens.sources.io import replace_table
+from synclens.sources.io import replace_table, written
 from synclens.sources.schemas import RAW_SCHEMAS
 from synclens.streaming.common import (file_stream, newest_snapshot, read_if_written,
                                        run_available)
@@ -55,7 +55,8 @@ def ingest_star_stream(spark: SparkSession, landing: str, history: DataFrame,
             f"{snapshots}/batch_id=-1")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        landed = ingest.parse_star_records(batch)
+        # Written once, so that the payloads are parsed for both tables together.
+        landed = written(ingest.parse_star_records(batch).drop("user"), "landed")
         bad = ingest.star_quarantine(landed)
         known = read_if_written(spark, quarantine)
         if known is not None:

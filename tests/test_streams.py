@@ -63,6 +63,17 @@ def test_star_growth_stream_joins_repeated_users_only(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{target}/user_multiplicity").collect()] == [(1, 2)]
 
 
+def test_star_stream_parses_records_once(spark, tmp_path, monkeypatch):
+    files = []
+    quarantine = ingest.star_quarantine
+    monkeypatch.setattr(ingest, "star_quarantine", lambda landed: files.extend(landed.inputFiles()) or quarantine(landed))
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([("k1", dt.datetime(2025, 1, 1), _payload("a/x", 2, "2024-06-01T00:00:00Z"))],
+                          RAW_SCHEMAS["star_records"]).write.parquet(landing)
+    stream_stars.ingest_star_stream(spark, landing, spark.createDataFrame([], RAW_SCHEMAS["stargazers"]), None, str(tmp_path / "load"))
+    assert files and all("/landed-" in f for f in files)
+
+
 def test_daily_success_stream_restart_equals_batch(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 
