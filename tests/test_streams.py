@@ -131,3 +131,40 @@ def test_daily_success_stream_shared_attempt_id(spark, tmp_path):
         spark.createDataFrame(attempts, RAW_SCHEMAS["attempts"]), connections, actors)
     got = stream_monitoring.read_daily_mart(spark, path)
     assert diff(spark_rows(got), spark_rows(expect)) is None
+
+
+def test_daily_success_stream_keeps_no_documents(spark, tmp_path):
+    import random
+    from pathlib import Path
+
+    from synclens.plans import monitoring
+    from synclens.streaming import monitoring as stream_monitoring
+
+    # Made-up documents that do not compress.
+    text = random.Random(3)
+    document = [f'{{"sync":{{"state":"{text.randbytes(100_000).hex()}"}}}}' for _ in range(4)]
+    conn = "c1000000-0000-0000-0000-000000000001"
+    actors = spark.createDataFrame([("a1", "src", False, "source", None, None, None)], RAW_SCHEMAS["actors"])
+    connections = spark.createDataFrame(
+        [(conn, "c", False, None, "active", None, None, "a1", "a1", None, None, None)], RAW_SCHEMAS["connections"])
+    t = [dt.datetime(2024, 1, n) for n in (10, 11, 12)]
+    jobs = [[(1, conn, "succeeded", "sync", document[0], t[0], t[0]), (2, conn, "failed", "sync", None, t[0], t[0])],
+            # The same version but for its document, and a job of the same day as one from before.
+            [(1, conn, "succeeded", "sync", document[1], t[0], t[0]), (3, conn, "failed", "sync", None, t[0], t[0])]]
+    attempts = [[(10, 1, 0, "succeeded", document[2], None, "log", "w", t[0], t[1], t[1]),
+                 (20, 2, 0, "failed", None, None, "log", "w", t[0], t[1], t[1])],
+                [(10, 1, 0, "succeeded", document[3], None, "log", "w", t[0], t[1], t[1]),
+                 (10, 1, 0, "succeeded", document[3], None, "moved", "w", t[0], t[1], t[1])]]
+    jl, al, target = (str(tmp_path / name) for name in ("jobs", "attempts", "mart"))
+    for new_jobs, new_attempts in zip(jobs, attempts):
+        spark.createDataFrame(new_jobs, RAW_SCHEMAS["jobs"]).write.mode("append").parquet(jl)
+        spark.createDataFrame(new_attempts, RAW_SCHEMAS["attempts"]).write.mode("append").parquet(al)
+        path = stream_monitoring.daily_success_stream(spark, jl, al, connections, actors, target)
+    expect = monitoring.sync_success_daily(
+        spark.createDataFrame(sum(jobs, []), RAW_SCHEMAS["jobs"]),
+        spark.createDataFrame(sum(attempts, []), RAW_SCHEMAS["attempts"]), connections, actors)
+    assert diff(spark_rows(stream_monitoring.read_daily_mart(spark, path)), spark_rows(expect)) is None
+    assert max(f.stat().st_size for f in Path(target).rglob("*.parquet") if f.is_file()) < 50_000
+    # The second batch leaves the job alone that it does not touch.
+    again = spark.read.parquet(f"{target}/status").where("batch_id = 1").select("owner").distinct().collect()
+    assert {r.owner for r in again} == {1, 3}
