@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -34,9 +33,9 @@ def newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     written = read_if_written(spark, root)
     if written is None:
         return None
-    if before is not None:
-        written = written.where(F.col("batch_id") < before)
-    last = written.agg(F.max("batch_id")).first()[0]
+    # Told by the files, since a snapshot may have no rows.
+    batches = {int(f.rsplit("/batch_id=", 1)[1].split("/")[0]) for f in written.inputFiles()}
+    last = max((b for b in batches if before is None or b < before), default=None)
     return None if last is None else f"{root}/batch_id={last}"
 
 

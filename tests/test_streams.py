@@ -63,6 +63,18 @@ def test_star_growth_stream_joins_repeated_users_only(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{target}/user_multiplicity").collect()] == [(1, 2)]
 
 
+def test_newest_snapshot_may_be_empty(spark, tmp_path):
+    from synclens.streaming.common import newest_snapshot
+
+    root = str(tmp_path / "snapshots")
+    assert newest_snapshot(spark, root) is None
+    for batch_id, rows in ((-1, 0), (9, 1), (10, 0)):
+        spark.range(rows).write.parquet(f"{root}/batch_id={batch_id}")
+    assert newest_snapshot(spark, root) == f"{root}/batch_id=10"
+    assert newest_snapshot(spark, root, before=9) == f"{root}/batch_id=-1"
+    assert newest_snapshot(spark, root, before=-1) is None
+
+
 def test_star_stream_parses_records_once(spark, tmp_path, monkeypatch):
     files = []
     quarantine = ingest.star_quarantine
