@@ -9,6 +9,7 @@ import string
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from synclens.llm import decontamination, exact_dedup, language, mixing, near_dedup, repeats
@@ -123,6 +124,27 @@ def test_repeated_passages(texts, docs, monkeypatch, group):
     assert rows(repeats.repeated_passages(docs)) == want
 
 
+def test_rows_of_a_common_passage_are_dealt_over_tasks(spark, docs, monkeypatch):
+    want = rows(repeats.repeated_passages(docs))
+    monkeypatch.setattr(repeats, "SHARE", 2)
+    monkeypatch.setattr(repeats, "GROUP", 1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "20"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert rows(repeats.repeated_passages(docs)) == want
+        cells = spark.createDataFrame([(k, max(0, k - 900)) for k in range(1000)], "start long, key long")
+        keys = cells.groupBy("key").count().filter("key < 50")
+        found = repeats._having(cells, keys, ["key"], "count").select("start", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(start for start, _ in found) == list(range(950))
+    assert max(Counter(task for _, task in found).values()) < 200
+
+
 def test_contamination(spark, texts, docs):
     items = {"long": " ".join(texts[11].split()[20:40]), "short": "AA aa", "none": "?!", "other": "not there"}
     benchmark = spark.createDataFrame([*items.items(), (None, None), ("long", items["long"])],
