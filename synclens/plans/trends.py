volume_change_points: split histories as Arrow tables

Symptom: a run spends most of its CPU time in the Python workers, although each connection has only a few hundred small rows at most.
Evidence: profiled on 12,000 connections, building pandas frames took nearly all of about 27 s and the search for the cheapest split 0.3 s.
Fix: each connection's days go to the same split as an Arrow table, and its periods come back as one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 406 s, shuffle 0.75 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 210 -> 143 MB; at 6 GB of input CPU 4001 -> 1058 s, shuffle 4.54 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.33 GB, longest task 288 -> 49 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 846 -> 414 s, shuffle 0.73 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 52 -> 15 s, peak JVM execution memory of a task 210 -> 143 MB.

@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,26 +119,27 @@ def steady_periods(y: np.ndarray, least: int = LEAST_ROWS) -> list[int]:
     return best[n][2]
 
 
-def _periods(days: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("day", ignore_index=True)
-    y = np.log1p(days["volume_rows"].clip(lower=0).to_numpy(float))
+def _periods(connection: tuple[pa.Scalar, ...], days: pa.Table) -> pa.Table:
+    days = days.sort_by("day")
+    y = np.log1p(np.maximum(days["volume_rows"].to_numpy().astype(float), 0))
     starts = steady_periods(y)
     ends = [*starts[1:], len(y)]
     typical = [float(np.expm1(y[a:b].mean())) for a, b in zip(starts, ends)]
     change = [None] + [b / a if a else None for a, b in zip(typical, typical[1:])]
-    return pd.DataFrame({
-        "connection_id": days["connection_id"][0], "from_day": days["day"][starts].to_numpy(),
-        "to_day": days["day"][[e - 1 for e in ends]].to_numpy(), "days": np.subtract(ends, starts),
-        "typical_rows": typical, "change": pd.Series(change, dtype="float64")})
+    return pa.table({
+        "connection_id": pa.repeat(connection[0], len(starts)), "from_day": days["day"].take(starts),
+        "to_day": days["day"].take([e - 1 for e in ends]), "days": np.subtract(ends, starts),
+        "typical_rows": typical, "change": pa.array(change, pa.float64())})
 
 
 def volume_change_points(volumes: DataFrame) -> DataFrame:
     """Each connection's periods of steady daily volume, with the change from one to the next.
 
     ``volumes`` is as for ``sync_volume_baseline``.  A connection has one small row per day, and all
-    of its days are split together in one task.
+    of its days are split together in one task.  They are handed over as an Arrow table, since building
+    pandas frames for each connection takes longer than splitting its days.
     """
     v = volumes.where("connection_id is not null and day is not null").select(
         "connection_id", "day", F.coalesce("volume_rows", F.lit(0)).alias("volume_rows"))
-    return v.groupBy("connection_id").applyInPandas(
+    return v.groupBy("connection_id").applyInArrow(
         _periods, "connection_id string, from_day date, to_day date, days bigint, typical_rows double, change double")

@@ -77,6 +77,20 @@ def test_volume_change_points(spark):
     assert found[0].change is None and found[2].typical_rows == 0
 
 
+def test_change_points_of_odd_histories(spark):
+    """No volume counts as 0 rows, a period after an empty one has no change, and no table has no periods."""
+    day = lambda i: DAY.date() + dt.timedelta(days=i)
+    rows = [("", day(i), None if i % 2 else -3) for i in range(10)] + [("", day(i), 500) for i in range(10, 20)]
+    v = spark.createDataFrame(random.Random(1).sample(rows, len(rows)) + [("one", day(3), None)],
+                              "connection_id string, day date, volume_rows long")
+    found = trends.volume_change_points(v)
+    assert sorted((r[0], r[1], r[2], r[3], round(r[4], 6), r[5]) for r in found.collect()) == [
+        ("", day(0), day(9), 10, 0.0, None), ("", day(10), day(19), 10, 500.0, None), ("one", day(3), day(3), 1, 0.0, None)]
+    assert trends.volume_change_points(v.where("false")).collect() == []
+    # A pandas frame for each connection costs more than all else.
+    assert "InPandas" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_baseline_reads_only_days_before(spark):
     days = [(0, 10), (1, 20), (3, 60), (28, 5), (29, 0), (60, 7)]
     v = spark.createDataFrame([("c", DAY.date() + dt.timedelta(days=d), n) for d, n in days],
