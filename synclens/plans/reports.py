volume_change_points: leave paths and failure texts out of the shuffle

Symptom: finding each attempt's newest version moves log paths, workflow ids and failure texts, although daily volumes do not depend on them.
Evidence: the shuffle of attempts by id wrote 55 of the query's 74 MB (0.04 GB of jobs and attempts).
Fix: sync_volume_by_connection_daily asks for the columns it needs; only these are read, compared and moved. Its result is the same, ties included.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 406 s, shuffle 0.75 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 210 -> 143 MB; at 6 GB of input CPU 4001 -> 1058 s, shuffle 4.54 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.33 GB, longest task 288 -> 49 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 846 -> 414 s, shuffle 0.73 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 52 -> 15 s, peak JVM execution memory of a task 210 -> 143 MB.

@@ -312,7 +312,11 @@ def stale_connections(connections: DataFrame, jobs: DataFrame, attempts: DataFra
 def sync_volume_by_connection_daily(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
     """Rows and MiB moved per connection and day of attempt end by successful newest
     attempts of existing newest jobs."""
-    a = stage_attempts(latest_attempt_versions(attempts).where(F.col("status") == "succeeded"))
+    needed = ("id", "job_id", "status", "output", "ended_at")
+    a = latest_attempt_versions(attempts, *needed).where(F.col("status") == "succeeded")
+    # Staging asks for the other columns too.  Volumes do not depend on them, so they are not shuffled.
+    a = stage_attempts(a.withColumns({
+        f.name: F.lit(None).cast(f.dataType) for f in attempts.schema if f.name not in needed}))
     j = latest_job_versions(jobs, "id", "scope").select(
         F.col("id").alias("job_id"), _connection().alias("connection_id"))
     rows = a.join(j, "job_id")

@@ -117,3 +117,20 @@ def test_newest_versions_read_only_what_is_asked_for(spark, small_dir):
     plan = queries.retry_profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scans and not any("output" in s or "failure_summary" in s for s in scans)
+
+
+def test_daily_volumes_leave_other_columns_unread(spark, small_dir):
+    plan = queries.sync_volume_by_connection_daily(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans and not any(c in s for s in scans for c in ("failure_summary", "log_path", "temporal_workflow_id"))
+
+
+def test_daily_volumes_of_tied_versions(spark):
+    """Made-up versions of one attempt: of equal times, the one smallest in its other columns counts."""
+    t = dt.datetime(2024, 1, 1)
+    output = lambda n: f'{{"sync":{{"standardSyncSummary":{{"recordsSynced":{n},"bytesSynced":1048576}}}}}}'
+    rows = [(1, 1, 0, "succeeded", output(n), f, f, None, t, t, t) for n, f in ((7, "a"), (5, "z"), (5, None), (5, "z"))]
+    rows += [(2, 1, 1, "succeeded", None, None, None, None, None, None, None), (3, 9, 0, "succeeded", output(1), *[None] * 6)]
+    jobs = spark.createDataFrame([(1, None, "succeeded", "sync", None, t, t)], RAW_SCHEMAS["jobs"])
+    found = reports.sync_volume_by_connection_daily(jobs, spark.createDataFrame(rows, RAW_SCHEMAS["attempts"]))
+    assert {tuple(r) for r in found.collect()} == {(None, t.date(), 1, 5, 1.0), (None, None, 1, 0, 0.0)}
