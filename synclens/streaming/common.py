star_stream_ingest: merge batches into recent stars, not the whole history

Symptom: each micro-batch reads the whole star history twice and writes it again, so the cost grows with history times batches.
Evidence: on 306,039 stars and 30,843 landed records, 2.6 of 3.5 million rows read were history snapshots.
Fix: batches are merged into the stars loaded since the last full history, and these into a new full history once per run. star_history reads the history after a stream that stopped early.
Effect: at 1 GB of input CPU 891 -> 958 s, shuffle 1.30 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 3.16 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4116 -> 3418 s, shuffle 41.22 -> 18.18 GB, spill 0.00 -> 0.00 GB, read 40.47 -> 22.30 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 830 -> 783 s, shuffle 1.11 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 2.87 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 275 MB.

@@ -24,6 +24,11 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def batch_of(path: str) -> int:
+    """The batch id that a snapshot's folder or file is named by."""
+    return int(path.rsplit("/batch_id=", 1)[1].split("/")[0])
+
+
 def newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """The folder of the newest snapshot ``batch_id=N`` under ``root``, or None.
 
@@ -34,7 +39,7 @@ def newest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     if written is None:
         return None
     # Told by the files, since a snapshot may have no rows.
-    batches = {int(f.rsplit("/batch_id=", 1)[1].split("/")[0]) for f in written.inputFiles()}
+    batches = {batch_of(f) for f in written.inputFiles()}
     last = max((b for b in batches if before is None or b < before), default=None)
     return None if last is None else f"{root}/batch_id={last}"
 

@@ -3,9 +3,12 @@
 ``ingest_star_stream`` runs the star load over landed record files as they arrive.  The
 cursors are fixed when the stream first starts (written next to its checkpoint and read
 back on every restart), so what a micro-batch takes does not depend on the batches before it.
-Each micro-batch is merged into the history by the same grouped ``max`` as the batch load,
-giving a new snapshot named by the batch id; a stream that stops leaves the history with
-every finished batch.  Replayed files and re-run batches change nothing.
+The history is its newest full snapshot together with the recent stars, those loaded since.  Each
+micro-batch is merged into the recent stars by the same grouped ``max`` as the batch load, so its
+cost does not depend on how long the history is.  Once all files are processed, the recent
+stars are merged into a new full snapshot.  Both are named by the batch id.  A stream that stops
+leaves every finished batch: ``star_history`` reads the history as it is then, and the next start
+goes on from it.  Replayed files and re-run batches change nothing.
 
 ``star_growth_stream`` keeps monthly star counts per repository from stars arriving in any
 order: each micro-batch is reduced to counts per (repository, month), joined first to the
@@ -26,10 +29,40 @@ from synclens.plans import ingest
 from synclens.plans.stars import GROWTH_COLUMNS, growth_from_counts, user_multiplicity
 from synclens.sources.io import replace_table, written
 from synclens.sources.schemas import RAW_SCHEMAS
-from synclens.streaming.common import (file_stream, newest_snapshot, read_if_written,
+from synclens.streaming.common import (batch_of, file_stream, newest_snapshot, read_if_written,
                                        run_available)
 
 
+def _unmerged(spark: SparkSession, root: str) -> str | None:
+    """The folder of the recent stars that no full snapshot has yet, or None.
+
+    A full snapshot counts only once the recent stars of its batch are emptied, so one that was
+    stopped while it was written is written again.
+    """
+    recent, full = (newest_snapshot(spark, f"{root}/{t}") for t in ("recent_stars", "stargazers"))
+    if recent is None or batch_of(recent) < batch_of(full) or spark.read.parquet(recent).isEmpty():
+        return None
+    return recent
+
+
+def star_history(spark: SparkSession, target: str) -> DataFrame:
+    """The history under ``target`` with every finished batch, also after a stream that stopped early."""
+    root = target.rstrip("/")
+    recent = _unmerged(spark, root)
+    full = newest_snapshot(spark, f"{root}/stargazers", None if recent is None else batch_of(recent))
+    history = spark.read.parquet(full)
+    return history if recent is None else ingest.merge_into(history, spark.read.parquet(recent))
+
+
+def _merge_recent(spark: SparkSession, root: str) -> None:
+    """Write the history as a new full snapshot, if there are recent stars, and empty these."""
+    recent = _unmerged(spark, root)
+    if recent is not None:
+        full = f"{root}/stargazers/batch_id={batch_of(recent)}"
+        star_history(spark, root).write.mode("overwrite").parquet(full)
+        spark.read.parquet(full).limit(0).write.mode("overwrite").parquet(recent)
+
+
 def ingest_star_stream(spark: SparkSession, landing: str, history: DataFrame,
                        repositories: DataFrame | None, target: str,
                        start: str = ingest.START, files_per_batch: int | None = None) -> str:
@@ -48,11 +81,13 @@ def ingest_star_stream(spark: SparkSession, landing: str, history: DataFrame,
                 .parquet(listed_path)
         listed = spark.read.parquet(listed_path)
 
-    snapshots, quarantine = f"{root}/stargazers", f"{root}/star_quarantine"
+    snapshots, recent, quarantine = (f"{root}/{t}" for t in ("stargazers", "recent_stars", "star_quarantine"))
     if newest_snapshot(spark, snapshots) is None:
         # The history as it was before the first batch, one row per star.
         ingest.append_dedup(history, history.limit(0)).write.mode("overwrite").parquet(
             f"{snapshots}/batch_id=-1")
+    # What a run that stopped early has left.
+    _merge_recent(spark, root)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Written once, so that the payloads are parsed for both tables together.
@@ -67,12 +102,15 @@ def ingest_star_stream(spark: SparkSession, landing: str, history: DataFrame,
         taken = ingest.cursor_increment(ingest.valid_stars(landed), cursors, start, listed)
         taken.select("record_id", "repository", "user_id", "starred_at").write \
             .mode("overwrite").parquet(taken_path)
-        previous = spark.read.parquet(newest_snapshot(spark, snapshots, batch_id))
-        ingest.merge_into(previous, spark.read.parquet(taken_path)).write.mode("overwrite") \
-            .parquet(f"{snapshots}/batch_id={batch_id}")
+        taken = spark.read.parquet(taken_path)
+        previous = newest_snapshot(spark, recent, batch_id)
+        merged = ingest.append_dedup(taken, taken.limit(0)) if previous is None else ingest.merge_into(
+            spark.read.parquet(previous), taken)
+        merged.write.mode("overwrite").parquet(f"{recent}/batch_id={batch_id}")
 
     stream = file_stream(spark, landing, RAW_SCHEMAS["star_records"], files_per_batch)
     run_available(stream, load_batch, f"{root}/checkpoint")
+    _merge_recent(spark, root)
     return newest_snapshot(spark, snapshots)
 
 

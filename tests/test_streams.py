@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from compare import diff, spark_rows
 from synclens.plans import ingest, stars
 from synclens.sources.schemas import RAW_SCHEMAS
@@ -39,6 +40,36 @@ def test_star_stream_restart_and_replay(spark, tmp_path):
     assert [(r.record_id, r.reason) for r in refused] == [("k2", "null_payload")]
 
 
+def test_star_stream_stopped_between_batches(spark, tmp_path, monkeypatch):
+    """Finished batches stay readable, and the whole history is written once for all batches of a run."""
+    t, landing, target = dt.datetime(2025, 1, 1), str(tmp_path / "landing"), str(tmp_path / "load")
+    history = spark.createDataFrame([("a/x", 1, t.replace(2024)), ("a/x", 1, None), (None, 7, None)], RAW_SCHEMAS["stargazers"])
+    # The star that is landed last is older than one before it.
+    for i, (user, day) in enumerate([(1, 5), (2, 9), (3, 4), (2, 6)]):
+        spark.createDataFrame([(f"k{i}", t, _payload("a/x", user, f"2025-01-0{day}T00:00:00Z"))],
+                              RAW_SCHEMAS["star_records"]).coalesce(1).write.mode("append").parquet(landing)
+    run = lambda: stream_stars.ingest_star_stream(spark, landing, history, None, target, files_per_batch=1)
+    stars = lambda df: {(r.repository, r.user_id, r.starred_at and r.starred_at.day) for r in df.collect()}
+    calls, valid = [], ingest.valid_stars
+
+    def stops(landed):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped for the test")
+        return valid(landed)
+
+    with monkeypatch.context() as m, pytest.raises(Exception, match="stopped for the test"):
+        m.setattr(ingest, "valid_stars", stops)
+        run()
+    assert stars(stream_stars.star_history(spark, target)) == {(None, 7, None), ("a/x", 1, 5), ("a/x", 2, 9)}
+    path = run()
+    want = {(None, 7, None), ("a/x", 1, 5), ("a/x", 2, 9), ("a/x", 3, 4)}
+    assert stars(spark.read.parquet(path)) == stars(stream_stars.star_history(spark, target)) == want
+    assert spark.read.parquet(path).count() == 4 and run() == path
+    # Before the first batch, at the restart and at the end.
+    assert len([*(tmp_path / "load/stargazers").glob("batch_id=*")]) == 3
+
+
 def test_star_growth_stream_late_month(spark, tmp_path):
     users = spark.createDataFrame([(1, "u", "User", False), (1, "u", "User", False)],
                                   RAW_SCHEMAS["stargazer_users"])
