@@ -18,7 +18,7 @@ Job rows are never removed, so an affected day never becomes empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,10 +71,12 @@ def _as_staged(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def _shared_attempts(attempts: DataFrame) -> DataFrame:
     """Attempt ids that stand under more than one job, with these jobs."""
-    pairs = attempts.select("sync_unique_key", "job_id").repartition("sync_unique_key")
-    several = pairs.groupBy("sync_unique_key").agg(
-        F.min("job_id").alias("first"), F.max("job_id").alias("last")).where("first < last")
-    return pairs.join(several, "sync_unique_key", "left_semi").distinct()
+    pairs = attempts.where("sync_unique_key is not null").select("sync_unique_key", "job_id").repartition(
+        "sync_unique_key").distinct()
+    # The history is read and shuffled once; a join with the ids found would take both twice.
+    same = Window.partitionBy("sync_unique_key")
+    several = F.min("job_id").over(same) < F.max("job_id").over(same)
+    return pairs.withColumn("several", several).where("several").drop("several")
 
 
 def _with_sharing(jobs: DataFrame, shared: DataFrame) -> DataFrame:

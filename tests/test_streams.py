@@ -176,6 +176,16 @@ def test_daily_success_stream_shared_attempt_id(spark, tmp_path):
     assert diff(spark_rows(got), spark_rows(expect)) is None
 
 
+def test_shared_attempts_are_found_in_one_scan(spark, tmp_path):
+    from synclens.streaming.monitoring import _shared_attempts
+
+    rows = [("a", 1), ("a", 1), ("b", 1), ("b", 2), ("b", 2), ("b", None), (None, 1), (None, 2), ("c", None), ("c", 3)]
+    spark.createDataFrame(rows, "sync_unique_key string, job_id long").write.parquet(str(tmp_path / "attempts"))
+    found = _shared_attempts(spark.read.parquet(str(tmp_path / "attempts")))
+    assert sorted(map(tuple, found.collect()), key=str) == [("b", 1), ("b", 2), ("b", None)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_daily_success_stream_keeps_no_documents(spark, tmp_path):
     import random
     from pathlib import Path
